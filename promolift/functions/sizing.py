@@ -1,0 +1,20 @@
+"""Size-checked broadcast: hint a join side only when it is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dimension or parameter table is shipped to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
+    large the table is; beyond the bound the join is left to the planner
+    (sort-merge, or a runtime broadcast chosen by adaptive execution).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

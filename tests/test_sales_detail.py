@@ -1,0 +1,22 @@
+from pyspark.sql import functions as F
+
+from conftest import assert_same_rows
+from promolift.plans import daily
+
+
+def test_load_sales_detail_matches_sql(spark, root):
+    df = daily.load_sales_detail(spark, root)
+    assert_same_rows(df, root, daily.SALES_DETAIL_SQL)
+
+
+def test_sales_detail_conserves_quantity(spark, root):
+    from promolift.plans.common import Inputs
+
+    inp = Inputs(spark, root)
+    sd = inp.sales_detail()
+    distinct_lines = inp.t.purchases.dropDuplicates()
+    assert sd.agg(F.sum("number_of_items")).first()[0] == distinct_lines.agg(F.sum("number_of_items")).first()[0]
+
+
+def test_load_row_counts_matches_sql(spark, root):
+    assert_same_rows(daily.load_row_counts(spark, root), root, daily.LOAD_ROW_COUNTS_SQL)
