@@ -20,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # A single machine lists a few thousand day folders faster by itself than
     # through a listing job; clusters on object stores keep Spark's default.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

@@ -13,24 +13,18 @@ from __future__ import annotations
 import datetime as _dt
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> None:
-    """Create an empty partitioned table at ``path`` if nothing is there yet."""
-    if not _exists(spark, path, schema):
-        spark.createDataFrame([], schema).write.partitionBy(partition_col).parquet(path)
+    """Create the partitioned table folder at ``path`` if it is missing.
+
+    Appending no rows creates the folder when needed and changes nothing
+    when the table is already there.
+    """
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
