@@ -131,3 +131,167 @@ SELECT d.date, CAST(count(sd.date) AS BIGINT) AS rows
 FROM days d LEFT JOIN sd ON sd.date = d.date
 GROUP BY d.date
 """
+
+
+# Reference SQL pieces (DuckDB) for the campaign side of the warehouse, as
+# common table expressions that other reference queries build on.
+AD_CHANNEL_LABELS = [
+    ("search", "online-search"), ("display", "online-displays"), ("event", "online-event"),
+    ("retargeting", "retargeting-ads"), ("email", "email-ads"),
+]
+OFFLINE_LABELS = [
+    ("cost_in_store", "In-store Setup"), ("cost_flyer", "Flyer Launch"),
+    ("cost_community", "Local Community Events"), ("cost_loyalty", "Loyalty Program"),
+    ("cost_push", "Digital Push"),
+]
+
+
+def _ad_measure_sql() -> str:
+    parts = []
+    for m, typ in (("cost", "DOUBLE"), ("impressions", "BIGINT"), ("clicks", "BIGINT"), ("conversions", "BIGINT")):
+        parts.append(f"CAST(sum({m}) AS {typ}) AS {m}_ad_total")
+        for suffix, label in AD_CHANNEL_LABELS:
+            parts.append(f"CAST(sum(CASE WHEN ads_campaign_type = '{label}' THEN {m} ELSE 0 END) AS {typ}) AS {m}_ad_{suffix}")
+    return ",\n       ".join(parts)
+
+
+AD_METRIC_NAMES = ", ".join(
+    f"{m}_ad_{s}" for m in ("cost", "impressions", "clicks", "conversions")
+    for s in ["total", *[x for x, _ in AD_CHANNEL_LABELS]]
+)
+OFFLINE_NAMES = ", ".join(n for n, _ in OFFLINE_LABELS)
+CAMPAIGN_ATTRS = (
+    "campaign_id, campaign_name, campaign_type, start_date, end_date, estimated_budget, "
+    "approved_budget, real_spent_budget, discount, estimated_sales_increase, count_product"
+)
+
+CAMPAIGN_PRODUCTS_CTE = """
+spend AS (SELECT campaign_id, CAST(sum(spent) AS BIGINT) AS spent FROM (SELECT DISTINCT * FROM budget_log) GROUP BY campaign_id),
+paired AS (
+  SELECT *, unnest(generate_series(1, len(product_ids))) AS i FROM campaigns
+  WHERE len(product_ids) = len(discounts)
+),
+campaign_products AS (
+  SELECT p.campaign_id, p.campaign_name, p.campaign_type, p.start_date, p.end_date, p.estimated_budget,
+         p.approved_budget, CAST(coalesce(s.spent, 0) AS BIGINT) AS real_spent_budget,
+         p.product_ids[p.i] AS product_id, p.discounts[p.i] AS discount, p.estimated_sales_increase
+  FROM paired p LEFT JOIN spend s ON s.campaign_id = p.campaign_id
+),
+campaign_counts AS (
+  SELECT campaign_id, count(DISTINCT product_id) AS count_product FROM campaign_products GROUP BY campaign_id
+)"""
+
+BUDGET_ROWS_CTE = """
+budget_rows AS (
+  SELECT date, campaign_id, activity, spent,
+         unnest(CASE WHEN product_id_list IS NULL OR len(product_id_list) = 0 THEN [NULL::BIGINT]
+                     ELSE product_id_list END) AS product_id,
+         product_list_len, agency_or_specialist
+  FROM (SELECT DISTINCT * FROM budget_log)
+)"""
+
+
+def allocate_sql(exact: bool) -> str:
+    if exact:
+        cols = ",\n         ".join(
+            f"coalesce(sum(CASE WHEN activity = '{label}' AND product_list_len <> 0 "
+            f"THEN spent / product_list_len END), 0.0) AS {name}"
+            for name, label in OFFLINE_LABELS
+        )
+    else:
+        cols = ",\n         ".join(
+            f"CASE WHEN avg(product_list_len) <> 0 THEN coalesce(sum(CASE WHEN activity = '{label}' "
+            f"THEN spent END), 0) / avg(product_list_len) END AS {name}"
+            for name, label in OFFLINE_LABELS
+        )
+    return f"""
+SELECT date, campaign_id, agency_or_specialist, product_id,
+         {cols}
+FROM budget_rows
+GROUP BY date, campaign_id, agency_or_specialist, product_id"""
+
+
+ALLOC_CTE = "alloc AS (" + allocate_sql(False) + ")"
+
+ADS_CTE = f"""
+ads AS (
+  SELECT date, campaign_id, ad_group, product_id, agency_or_specialist,
+       {_ad_measure_sql()}
+  FROM (SELECT DISTINCT * FROM ad_placements)
+  GROUP BY date, campaign_id, ad_group, product_id, agency_or_specialist
+)"""
+
+# ``cc_span`` (lo, hi) must be defined by the query using this piece.
+CAMPAIGN_COST_CTE = f"""
+live AS (
+  SELECT CAST(unnest(generate_series(greatest(cp.start_date, cc_span.lo), least(cp.end_date, cc_span.hi),
+                                     INTERVAL 1 DAY)) AS DATE) AS date,
+         cp.*, cc.count_product
+  FROM campaign_products cp, cc_span, campaign_counts cc
+  WHERE cc.campaign_id = cp.campaign_id
+),
+campaign_cost AS (
+  SELECT l.date, l.campaign_id, l.product_id, l.campaign_name, l.campaign_type, l.start_date, l.end_date,
+         l.estimated_budget, l.approved_budget, l.real_spent_budget, l.discount, l.estimated_sales_increase,
+         l.count_product, b.agency_or_specialist, b.cost_in_store, b.cost_flyer, b.cost_community,
+         b.cost_loyalty, b.cost_push, a.ad_group, {", ".join("a." + c.strip() for c in AD_METRIC_NAMES.split(","))}
+  FROM live l
+  LEFT JOIN alloc b ON b.date = l.date AND b.campaign_id = l.campaign_id AND b.product_id = l.product_id
+  LEFT JOIN ads a ON a.date = l.date AND a.campaign_id = l.campaign_id AND a.product_id = l.product_id
+                  AND a.agency_or_specialist = b.agency_or_specialist
+)"""
+
+# ``pd_span`` (lo, hi) must be defined by the query using this piece, and ``sd``
+# and ``campaign_cost`` must be in scope.
+PRODUCT_DAILY_CTE = f"""
+pd_days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM pd_span),
+spine AS (
+  SELECT d.date, p.product_id, p.product_name, p.category, p.brand, p.retail_price AS list_price, p.cost AS list_cost
+  FROM products p CROSS JOIN pd_days d
+),
+day_sales AS (
+  SELECT date, product_id, purchase_type, CAST(sum(number_of_items) AS BIGINT) AS number_of_items,
+         avg(retail_price) AS retail_price, avg(retail_cost) AS retail_cost,
+         sum(total_price) AS total_price, sum(total_cost) AS total_cost, 1 AS sold
+  FROM sd GROUP BY date, product_id, purchase_type, product_name, category, brand
+),
+day_costs AS (
+  SELECT date, product_id, {CAMPAIGN_ATTRS},
+         {", ".join(f"sum({c.strip()}) AS {c.strip()}" for c in OFFLINE_NAMES.split(","))},
+         {", ".join(f"CAST(sum({c.strip()}) AS {'DOUBLE' if c.strip().startswith('cost') else 'BIGINT'}) AS {c.strip()}" for c in AD_METRIC_NAMES.split(","))}
+  FROM campaign_cost GROUP BY date, product_id, {CAMPAIGN_ATTRS}
+),
+pd_base AS (
+  SELECT s.date, s.product_id, x.purchase_type, s.product_name, s.category, s.brand,
+         CASE WHEN x.sold IS NULL THEN 0 ELSE x.number_of_items END AS number_of_items,
+         CASE WHEN x.sold IS NULL THEN s.list_price ELSE x.retail_price END AS retail_price,
+         CASE WHEN x.sold IS NULL THEN s.list_cost ELSE x.retail_cost END AS retail_cost,
+         CASE WHEN x.sold IS NULL THEN 0.0 ELSE x.total_price END AS total_price,
+         CASE WHEN x.sold IS NULL THEN 0.0 ELSE x.total_cost END AS total_cost,
+         {", ".join("c." + a.strip() for a in CAMPAIGN_ATTRS.split(","))},
+         {", ".join("c." + a.strip() for a in OFFLINE_NAMES.split(","))},
+         {", ".join("c." + a.strip() for a in AD_METRIC_NAMES.split(","))}
+  FROM spine s
+  LEFT JOIN day_sales x ON x.date = s.date AND x.product_id = s.product_id
+  LEFT JOIN day_costs c ON c.date = s.date AND c.product_id = s.product_id
+),
+pd AS (
+  SELECT *, retail_price * (1 - discount) AS retail_discount_price, total_price * (1 - discount) AS total_discount_price
+  FROM pd_base
+)"""
+
+SALES_DETAIL_CTE = "sd AS (" + SALES_DETAIL_SQL + ")"
+
+CAMPAIGN_COST_SQL = (
+    "WITH cc_span AS (SELECT min(start_date) AS lo, max(end_date) AS hi FROM campaigns),"
+    + CAMPAIGN_PRODUCTS_CTE + "," + BUDGET_ROWS_CTE + "," + ALLOC_CTE + "," + ADS_CTE + "," + CAMPAIGN_COST_CTE
+    + "\nSELECT * FROM campaign_cost"
+)
+
+PRODUCT_DAILY_SQL = (
+    "WITH cc_span AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM purchases),"
+    "\npd_span AS (SELECT * FROM cc_span),"
+    + SALES_DETAIL_CTE + "," + CAMPAIGN_PRODUCTS_CTE + "," + BUDGET_ROWS_CTE + "," + ALLOC_CTE + "," + ADS_CTE
+    + "," + CAMPAIGN_COST_CTE + "," + PRODUCT_DAILY_CTE
+    + "\nSELECT * FROM pd"
+)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from promolift.operators import campaigns as C
 from promolift.operators import warehouse
+from promolift.plans import daily as _d
 from promolift.plans.common import Inputs
 from promolift.session import run_dir
 from promolift.sources.sinks import Written, replace_partitions
@@ -138,3 +139,232 @@ def campaign_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     windows = C.campaign_windows(inp.t.campaigns)
     span = windows.agg(F.min("baseline_start"), F.max("post_end")).first()
     return C.campaign_daily_trend(inp.sales_detail(span[0], span[1]), inp.t.campaigns, windows)
+
+
+# Reference SQL (DuckDB) for the campaign reports, built on the warehouse pieces.
+
+SIX = "cost_in_store, cost_flyer, cost_community, cost_loyalty, cost_push, cost_ad_total"
+_SIX = [c.strip() for c in SIX.split(",")]
+
+WINDOWS_SQL = """
+SELECT campaign_id,
+       CAST(date_diff('day', start_date, end_date) + 1 AS BIGINT) AS campaign_length,
+       start_date AS campaign_start, end_date AS campaign_end,
+       start_date AS post_start, CAST(end_date + 6 AS DATE) AS post_end,
+       CAST(start_date - CAST(date_diff('day', start_date, end_date) + 8 AS INTEGER) AS DATE) AS baseline_start,
+       CAST(start_date - 1 AS DATE) AS baseline_end
+FROM campaigns"""
+
+_REPORT_BASE = (
+    "WITH w AS (" + WINDOWS_SQL + "),"
+    """
+cc_span AS (
+  SELECT least((SELECT min(sale_date) FROM purchases), min(baseline_start)) AS lo,
+         greatest((SELECT max(sale_date) FROM purchases), max(post_end)) AS hi FROM w
+),
+pd_span AS (SELECT * FROM cc_span),"""
+    + _d.SALES_DETAIL_CTE + "," + _d.CAMPAIGN_PRODUCTS_CTE + "," + _d.BUDGET_ROWS_CTE + "," + _d.ALLOC_CTE
+    + "," + _d.ADS_CTE + "," + _d.CAMPAIGN_COST_CTE + "," + _d.PRODUCT_DAILY_CTE + ","
+    """
+wd AS (
+  SELECT campaign_id AS rc, 'baseline' AS period,
+         CAST(unnest(generate_series(baseline_start, baseline_end, INTERVAL 1 DAY)) AS DATE) AS date FROM w
+  UNION ALL
+  SELECT campaign_id, 'post', CAST(unnest(generate_series(post_start, post_end, INTERVAL 1 DAY)) AS DATE) FROM w
+  UNION ALL
+  SELECT campaign_id, 'campaign', CAST(unnest(generate_series(campaign_start, campaign_end, INTERVAL 1 DAY)) AS DATE) FROM w
+),
+ps_rows AS (
+  SELECT wd.rc, wd.period, pd.* FROM pd JOIN wd ON pd.date = wd.date
+  WHERE wd.period IN ('baseline', 'post') AND pd.purchase_type = 'instore'
+),
+ps AS (
+  SELECT rc AS report_campaign_id, period, product_id, CAST(sum(number_of_items) AS BIGINT) AS number_of_items,
+         sum(total_price) AS total_price, sum(total_cost) AS total_cost, sum(total_discount_price) AS total_discount_price,
+         avg(retail_price) AS retail_price, avg(retail_cost) AS retail_cost, avg(retail_discount_price) AS retail_discount_price
+  FROM ps_rows GROUP BY rc, period, product_id
+),
+ps_own AS (
+  SELECT rc AS report_campaign_id, period, product_id, sum(total_price) AS total_price, sum(total_cost) AS total_cost,
+         sum(total_discount_price) AS total_discount_price
+  FROM ps_rows WHERE period = 'post' AND (campaign_id IS NULL OR campaign_id = rc)
+  GROUP BY rc, period, product_id
+)"""
+)
+
+
+def _product_cost_cte(name: str, period: str) -> str:
+    return f"""
+{name}_rows AS (
+  SELECT DISTINCT wd.rc, pd.date, pd.product_id, pd.product_name, pd.brand, pd.category, pd.campaign_id,
+         pd.campaign_name, pd.campaign_type, pd.start_date, pd.end_date, pd.estimated_budget, pd.approved_budget,
+         pd.real_spent_budget, pd.discount, pd.estimated_sales_increase, pd.count_product, {", ".join("pd." + c for c in _SIX)}
+  FROM pd JOIN wd ON pd.date = wd.date AND wd.period = '{period}'
+),
+{name} AS (
+  SELECT rc AS report_campaign_id, product_id, product_name, brand, category,
+         CAST(CASE WHEN campaign_id IS NOT NULL THEN 1 ELSE 0 END AS BIGINT) AS is_included_in_campaign,
+         campaign_id, campaign_name, campaign_type, start_date, end_date, estimated_budget, approved_budget,
+         real_spent_budget, discount, estimated_sales_increase, CAST(avg(count_product) AS BIGINT) AS count_product,
+         {", ".join(f"sum({c}) AS {c}" for c in _SIX)}
+  FROM {name}_rows
+  GROUP BY rc, product_id, product_name, brand, category, campaign_id, campaign_name, campaign_type, start_date,
+           end_date, estimated_budget, approved_budget, real_spent_budget, discount, estimated_sales_increase
+)"""
+
+
+def _flags_cte(name: str, pc: str) -> str:
+    return f"""
+{name} AS (
+  SELECT b.report_campaign_id, b.product_id, b.brand, b.category,
+         CAST(CASE WHEN EXISTS (SELECT 1 FROM {pc} p WHERE p.report_campaign_id = b.report_campaign_id
+                                AND p.campaign_id IS NOT NULL AND p.brand = b.brand) THEN 1 ELSE 0 END AS BIGINT)
+           AS is_brand_halo_effect,
+         CAST(CASE WHEN EXISTS (SELECT 1 FROM {pc} p WHERE p.report_campaign_id = b.report_campaign_id
+                                AND p.campaign_id IS NOT NULL AND p.category = b.category) THEN 1 ELSE 0 END AS BIGINT)
+           AS is_category_halo_effect
+  FROM (SELECT DISTINCT report_campaign_id, product_id, brand, category FROM {pc}) b
+)"""
+
+
+def _revenue_cte(name: str, pc: str, post: str) -> str:
+    rev = "CASE WHEN r.campaign_id IS NOT NULL THEN p.total_discount_price ELSE p.total_price END"
+    return f"""
+{name} AS (
+  SELECT r.*, b.total_price AS baseline_revenue, b.total_cost AS baseline_cost, {rev} AS campaign_revenue,
+         p.total_cost AS campaign_cost, r.estimated_sales_increase / 100 * b.total_price AS estimated_revenue,
+         {rev} - b.total_price AS incremental_revenue
+  FROM {pc} r
+  LEFT JOIN ps b ON b.report_campaign_id = r.report_campaign_id AND b.product_id = r.product_id AND b.period = 'baseline'
+  LEFT JOIN {post} p ON p.report_campaign_id = r.report_campaign_id AND p.product_id = r.product_id AND p.period = 'post'
+)"""
+
+
+HALO_COST_CTE = """
+hc AS (
+  SELECT report_campaign_id, brand, category,
+         """ + ",\n         ".join(
+    f"avg(CASE WHEN campaign_id IS NOT NULL AND brand IS NOT NULL AND category IS NOT NULL THEN {c} END) AS halo_{c}"
+    for c in _SIX
+) + """
+  FROM pc GROUP BY report_campaign_id, brand, category
+)"""
+
+_REPORT_CTES = (
+    _REPORT_BASE + "," + _product_cost_cte("pc", "campaign") + "," + _flags_cte("flags", "pc") + "," + HALO_COST_CTE
+    + "," + _revenue_cte("rev", "pc", "ps")
+)
+
+REVENUE_NAMES = "baseline_revenue, baseline_cost, campaign_revenue, campaign_cost, estimated_revenue, incremental_revenue"
+HALO_NAMES = ", ".join(f"halo_{c}" for c in _SIX)
+
+
+def _product_report_select(fill: bool) -> str:
+    def v(c: str, src: str) -> str:
+        return f"coalesce({src}.{c}, 0) AS {c}" if fill else f"{src}.{c}"
+
+    measures = [v(c, "r") for c in _SIX] + [v(c.strip(), "r") for c in REVENUE_NAMES.split(",")]
+    halos = [v(f"halo_{c}", "h") for c in _SIX]
+    return f"""
+SELECT r.report_campaign_id, r.product_id, r.product_name, r.brand, f.is_brand_halo_effect, r.category,
+       f.is_category_halo_effect, r.is_included_in_campaign, coalesce(r.campaign_id, r.report_campaign_id) AS campaign_id,
+       r.campaign_name, r.campaign_type, r.start_date, r.end_date, r.estimated_budget, r.approved_budget,
+       r.real_spent_budget, r.discount, r.count_product, {", ".join(measures)}, {", ".join(halos)}
+FROM rev r
+LEFT JOIN flags f ON f.report_campaign_id = r.report_campaign_id AND f.product_id = r.product_id
+LEFT JOIN hc h ON h.report_campaign_id = r.report_campaign_id AND h.brand = r.brand AND h.category = r.category"""
+
+
+PRODUCT_REPORT_SQL = _REPORT_CTES + _product_report_select(False)
+PRODUCT_REPORT_FILLED_SQL = _REPORT_CTES + _product_report_select(True)
+CAMPAIGN_WINDOWS_SQL = WINDOWS_SQL
+PERIOD_SALES_SQL = _REPORT_CTES + "\nSELECT * FROM ps"
+PRODUCT_CAMPAIGN_COST_SQL = _REPORT_CTES + "\nSELECT * FROM pc"
+HALO_FLAGS_SQL = _REPORT_CTES + "\nSELECT * FROM flags"
+HALO_COST_SQL = _REPORT_CTES + "\nSELECT * FROM hc"
+PRODUCT_INCREMENTAL_REVENUE_SQL = (
+    _REPORT_CTES + "\nSELECT report_campaign_id, product_id, campaign_id, is_included_in_campaign, discount, "
+    + REVENUE_NAMES + " FROM rev"
+)
+TOP_PRODUCTS_BY_LIFT_SQL = (
+    "WITH report AS (" + PRODUCT_REPORT_SQL + """),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY report_campaign_id ORDER BY incremental_revenue DESC,
+                 product_id ASC, is_included_in_campaign DESC, discount ASC NULLS FIRST) AS BIGINT) AS rank
+  FROM report WHERE incremental_revenue IS NOT NULL
+)
+SELECT report_campaign_id, rank, product_id, product_name, is_included_in_campaign, baseline_revenue,
+       campaign_revenue, incremental_revenue
+FROM ranked WHERE rank <= 10"""
+)
+
+
+def _summary_sql(period: str) -> str:
+    sums = ", ".join(f"sum({c}) AS {c}" for c in _SIX)
+    header = (
+        "campaign_id, campaign_name, campaign_type, start_date, end_date, estimated_budget, approved_budget, "
+        "real_spent_budget, count_product"
+    )
+    return (
+        _REPORT_BASE + "," + _product_cost_cte("rc_cost", period) + "," + _flags_cte("rc_flags", "rc_cost")
+        + "," + _revenue_cte("rc_rev", "rc_cost", "ps_own") + f""",
+rows AS (
+  SELECT r.*, f.is_brand_halo_effect, f.is_category_halo_effect FROM rc_rev r
+  JOIN rc_flags f ON f.report_campaign_id = r.report_campaign_id AND f.product_id = r.product_id
+),
+scoped AS (
+  SELECT '0' AS is_halo_effect, * FROM rows WHERE campaign_id = report_campaign_id
+  UNION ALL SELECT '1', * FROM rows WHERE is_brand_halo_effect = 1 OR is_category_halo_effect = 1
+  UNION ALL SELECT 'all', * FROM rows
+),
+agg AS (
+  SELECT report_campaign_id, is_halo_effect, avg(discount) AS discount_avg, {sums},
+         sum(baseline_revenue) AS baseline_revenue, sum(baseline_cost) AS baseline_cost,
+         sum(campaign_revenue) AS campaign_revenue, sum(campaign_cost) AS campaign_product_cost,
+         sum(estimated_revenue) AS estimated_incremental_revenue, sum(incremental_revenue) AS incremental_revenue
+  FROM scoped GROUP BY report_campaign_id, is_halo_effect
+),
+header AS (
+  SELECT report_campaign_id, {", ".join(f"max({c.strip()}) AS {c.strip()}" for c in header.split(","))}
+  FROM rc_cost WHERE campaign_id = report_campaign_id GROUP BY report_campaign_id
+)
+SELECT a.report_campaign_id, a.is_halo_effect, {", ".join("h." + c.strip() for c in header.split(","))},
+       a.discount_avg, {", ".join("a." + c for c in _SIX)}, a.baseline_revenue, a.baseline_cost, a.campaign_revenue,
+       a.campaign_product_cost, a.estimated_incremental_revenue, a.incremental_revenue
+FROM agg a JOIN header h ON h.report_campaign_id = a.report_campaign_id"""
+    )
+
+
+CAMPAIGN_SUMMARY_SQL = _summary_sql("post")
+CAMPAIGN_SUMMARY_PER_PRODUCT_SQL = _summary_sql("campaign")
+
+CAMPAIGN_ROI_SQL = (
+    "WITH s AS (" + CAMPAIGN_SUMMARY_SQL + """),
+own AS (SELECT * FROM s WHERE is_halo_effect = '0'),
+halo AS (SELECT report_campaign_id, incremental_revenue FROM s WHERE is_halo_effect = '1')
+SELECT o.report_campaign_id AS campaign_id, o.approved_budget, o.real_spent_budget,
+       """ + " + ".join(f"coalesce(o.{c}, 0)" for c in _SIX) + """ AS marketing_spend,
+       o.incremental_revenue AS own_incremental_revenue, h.incremental_revenue AS halo_incremental_revenue,
+       CASE WHEN (""" + " + ".join(f"coalesce(o.{c}, 0)" for c in _SIX) + """) <> 0
+            THEN o.incremental_revenue / (""" + " + ".join(f"coalesce(o.{c}, 0)" for c in _SIX) + """) END AS roi
+FROM own o LEFT JOIN halo h ON h.report_campaign_id = o.report_campaign_id"""
+)
+
+CAMPAIGN_DAILY_TREND_SQL = (
+    "WITH w AS (" + WINDOWS_SQL + "),"
+    + _d.SALES_DETAIL_CTE + """,
+days AS (
+  SELECT campaign_id AS rc, campaign_start, campaign_end,
+         CAST(unnest(generate_series(baseline_start, post_end, INTERVAL 1 DAY)) AS DATE) AS date FROM w
+),
+promoted AS (SELECT DISTINCT campaign_id AS rc, unnest(product_ids) AS product_id FROM campaigns)
+SELECT d.rc AS report_campaign_id, d.date,
+       CASE WHEN d.date < d.campaign_start THEN 'baseline' WHEN d.date <= d.campaign_end THEN 'campaign' ELSE 'post' END AS period,
+       CAST(coalesce((SELECT sum(s.number_of_items) FROM sd s WHERE s.date = d.date AND s.purchase_type = 'instore'
+                      AND s.product_id IN (SELECT product_id FROM promoted p WHERE p.rc = d.rc AND p.product_id IS NOT NULL)), 0) AS BIGINT) AS promoted_items,
+       coalesce((SELECT sum(s.total_price) FROM sd s WHERE s.date = d.date AND s.purchase_type = 'instore'
+                 AND s.product_id IN (SELECT product_id FROM promoted p WHERE p.rc = d.rc AND p.product_id IS NOT NULL)), 0.0) AS promoted_revenue,
+       coalesce((SELECT sum(s.total_price) FROM sd s WHERE s.date = d.date AND s.purchase_type = 'instore'
+                 AND s.product_id NOT IN (SELECT product_id FROM promoted p WHERE p.rc = d.rc AND p.product_id IS NOT NULL)), 0.0) AS other_revenue
+FROM days d"""
+)
