@@ -295,3 +295,30 @@ PRODUCT_DAILY_SQL = (
     + "," + CAMPAIGN_COST_CTE + "," + PRODUCT_DAILY_CTE
     + "\nSELECT * FROM pd"
 )
+
+RUN_DAILY_LAYERS_SQL = (
+    "WITH cc_span AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM purchases),"
+    "\npd_span AS (SELECT * FROM cc_span)," + SALES_DETAIL_CTE + "," + CAMPAIGN_PRODUCTS_CTE + "," + BUDGET_ROWS_CTE
+    + "," + ALLOC_CTE + "," + ADS_CTE + "," + CAMPAIGN_COST_CTE + "," + PRODUCT_DAILY_CTE + """,
+days AS (SELECT date FROM pd_days)
+SELECT 'sales_detail' AS layer, d.date, CAST((SELECT count(*) FROM sd WHERE sd.date = d.date) AS BIGINT) AS rows FROM days d
+UNION ALL
+SELECT 'campaign_cost', d.date, CAST((SELECT count(*) FROM campaign_cost c WHERE c.date = d.date) AS BIGINT) FROM days d
+UNION ALL
+SELECT 'product_daily', d.date, CAST((SELECT count(*) FROM pd WHERE pd.date = d.date) AS BIGINT) FROM days d"""
+)
+
+STREAM_WEB_DAILY_TRAFFIC_SQL = """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, traffic_source, count(*) AS events,
+       count(DISTINCT user_id) AS visitors, count(DISTINCT session_id) AS sessions,
+       count(*) FILTER (WHERE event_type = 'product') AS product_views
+FROM web_events GROUP BY ALL"""
+
+STREAM_CAMPAIGN_SPEND_SQL = """
+SELECT c.campaign_id,
+       CAST(coalesce((SELECT sum(b.spent) FROM (SELECT DISTINCT * FROM budget_log) b WHERE b.campaign_id = c.campaign_id), 0) AS BIGINT)
+         AS real_spent_budget,
+       (SELECT max(b.date) FROM budget_log b WHERE b.campaign_id = c.campaign_id) AS last_date,
+       CAST(c.approved_budget - coalesce((SELECT sum(b.spent) FROM (SELECT DISTINCT * FROM budget_log) b
+                                          WHERE b.campaign_id = c.campaign_id), 0) AS BIGINT) AS remaining
+FROM campaigns c"""

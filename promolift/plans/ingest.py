@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.operators import ingest as I
+from promolift.plans import daily as _d
 from promolift.plans.common import Inputs
 from promolift.session import run_dir
 from promolift.sources.csv_io import csv_export, csv_load, text_schema
@@ -71,3 +72,29 @@ def export_table_csv(spark: SparkSession, root: str, out_dir: str | None = None)
     path = f"{out_dir or run_dir(spark, 'export_csv')}/campaigns_csv"
     csv_export(t.campaigns, path)
     return csv_load(spark, path, text_schema(SCHEMAS["campaigns"]))
+
+
+# Reference SQL (DuckDB) for the ingestion jobs.
+
+INGEST_PURCHASES_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM purchases) l
+WHERE l.product_id IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+  AND l.number_of_items >= 1
+  AND l.purchase_type IN ('instore', 'online')
+  AND NOT (l.purchase_type = 'instore'
+           AND (l.store_id IS NULL OR l.store_id NOT IN (SELECT store_id FROM stores WHERE store_id IS NOT NULL)))"""
+
+INGEST_CAMPAIGNS_SQL = "WITH" + _d.CAMPAIGN_PRODUCTS_CTE + "\nSELECT * FROM campaign_products"
+
+INGEST_BUDGET_LOG_SQL = "WITH" + _d.BUDGET_ROWS_CTE + "\nSELECT * FROM budget_rows"
+
+INGEST_AD_PLACEMENTS_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM ad_placements)
+WHERE campaign_id IN (SELECT campaign_id FROM campaigns WHERE campaign_id IS NOT NULL)
+  AND NOT coalesce(clicks > impressions, false)"""
+
+CAMPAIGN_ACTUAL_SPEND_SQL = """
+SELECT c.campaign_id, c.campaign_name, c.estimated_budget, c.approved_budget,
+       CAST(coalesce((SELECT sum(b.spent) FROM (SELECT DISTINCT * FROM budget_log) b
+                      WHERE b.campaign_id = c.campaign_id), 0) AS BIGINT) AS real_spent_budget
+FROM campaigns c"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from promolift.functions.columns import utc_date
 from promolift.operators import approx, dashboards, planning, quality, traffic, warehouse
+from promolift.plans import daily as _d
 from promolift.plans.common import Inputs, resolve
 from promolift.sources.sinks import day_list
 
@@ -270,3 +271,343 @@ def web_sales_attribution(spark: SparkSession, root: str) -> DataFrame:
 def load_span_days(spark: SparkSession, root: str) -> list[_dt.date]:
     """Every calendar day of the sales span."""
     return day_list(*Inputs(spark, root).sales_span())
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_SD = "WITH " + _d.SALES_DETAIL_CTE
+_UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
+_AGE_BAND = """CASE WHEN age <= 19 THEN '<19' WHEN age <= 29 THEN '20 - 29' WHEN age <= 39 THEN '30 - 39'
+            WHEN age <= 59 THEN '40 - 59' WHEN age >= 60 THEN '60+' END"""
+
+STORE_DAILY_SALES_SQL = _SD + """
+SELECT date, store_id, purchase_type, max(store_name) AS store_name, max(city) AS city, max(province) AS province,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS shoppers,
+       CAST(sum(number_of_items) AS BIGINT) AS items, sum(total_price) AS revenue, sum(total_cost) AS goods_cost,
+       sum(total_price) - sum(total_cost) AS margin
+FROM sd GROUP BY date, store_id, purchase_type"""
+
+CITY_DAILY_SALES_SQL = _SD + """
+SELECT date, city, province, purchase_type, max(city_lat) AS city_lat, max(city_long) AS city_long,
+       count(DISTINCT store_id) AS stores, count(DISTINCT customer_id) AS shoppers,
+       CAST(sum(number_of_items) AS BIGINT) AS items, sum(total_price) AS revenue
+FROM sd GROUP BY date, city, province, purchase_type"""
+
+CATEGORY_BRAND_DAILY_SALES_SQL = _SD + """
+SELECT date, category, brand, purchase_type, count(DISTINCT product_id) AS products_sold,
+       CAST(sum(number_of_items) AS BIGINT) AS items, sum(total_price) AS revenue, sum(total_cost) AS goods_cost
+FROM sd GROUP BY date, category, brand, purchase_type"""
+
+SHOPPER_PROFILE_SALES_SQL = _SD + f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, {_AGE_BAND} AS age_group, gender, is_vip_membership,
+       family_size, occupation, purchase_type, count(DISTINCT customer_id) AS shoppers,
+       count(DISTINCT CAST(date AS VARCHAR) || '#' || CAST(order_id AS VARCHAR)) AS orders,
+       CAST(sum(number_of_items) AS BIGINT) AS items, sum(total_price) AS revenue,
+       sum(total_price) / count(DISTINCT CAST(date AS VARCHAR) || '#' || CAST(order_id AS VARCHAR)) AS avg_order_revenue
+FROM sd GROUP BY ALL"""
+
+CAMPAIGN_CHANNEL_PERFORMANCE_SQL = """
+SELECT campaign_id, ads_campaign_type, count(*) AS placements, count(DISTINCT date) AS days, sum(cost) AS cost,
+       CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CAST(sum(conversions) AS BIGINT) AS conversions,
+       CASE WHEN sum(impressions) <> 0 THEN sum(clicks) / sum(impressions) END AS ctr,
+       CASE WHEN sum(clicks) <> 0 THEN sum(cost) / sum(clicks) END AS cpc,
+       CASE WHEN sum(conversions) <> 0 THEN sum(cost) / sum(conversions) END AS cost_per_conversion
+FROM (SELECT DISTINCT * FROM ad_placements) GROUP BY campaign_id, ads_campaign_type"""
+
+AGENCY_SPEND_SUMMARY_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM budget_log),
+base AS (
+  SELECT campaign_id, agency_or_specialist, activity, count(DISTINCT date) AS days,
+         CAST(sum(spent) AS BIGINT) AS spent, min(date) AS first_date, max(date) AS last_date
+  FROM rows GROUP BY ALL
+),
+covered AS (
+  SELECT campaign_id, agency_or_specialist, activity, count(DISTINCT pid) AS n
+  FROM (SELECT campaign_id, agency_or_specialist, activity, unnest(product_id_list) AS pid FROM rows)
+  GROUP BY ALL
+)
+SELECT b.campaign_id, b.agency_or_specialist, b.activity, b.days, b.spent,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS products_covered, b.first_date, b.last_date
+FROM base b LEFT JOIN covered c
+  ON c.campaign_id IS NOT DISTINCT FROM b.campaign_id
+ AND c.agency_or_specialist IS NOT DISTINCT FROM b.agency_or_specialist
+ AND c.activity IS NOT DISTINCT FROM b.activity"""
+
+_CAMPAIGN_SIDE = _d.CAMPAIGN_PRODUCTS_CTE + "," + _d.BUDGET_ROWS_CTE + "," + _d.ALLOC_CTE + "," + _d.ADS_CTE
+
+ACTIVE_CAMPAIGNS_SQL = (
+    "WITH cc_span AS (SELECT min(start_date) AS lo, max(end_date) AS hi FROM campaigns)," + _CAMPAIGN_SIDE + ","
+    + _d.CAMPAIGN_COST_CTE + """
+SELECT date, campaign_id, product_id, campaign_name, campaign_type, start_date, end_date, estimated_budget,
+       approved_budget, real_spent_budget, discount, estimated_sales_increase, count_product
+FROM live"""
+)
+
+ALLOCATE_BUDGET_SQL = "WITH" + _d.BUDGET_ROWS_CTE + _d.allocate_sql(False)
+ALLOCATE_BUDGET_EXACT_SQL = "WITH" + _d.BUDGET_ROWS_CTE + _d.allocate_sql(True)
+AD_CHANNEL_METRICS_SQL = "WITH" + _d.ADS_CTE + "\nSELECT * FROM ads"
+
+_TRAILING_MEASURES = _d.AD_METRIC_NAMES
+CAMPAIGN_COST_TRAILING_SQL = (
+    "WITH" + _CAMPAIGN_SIDE + f""",
+ends AS (SELECT DISTINCT end_date AS date, CAST(end_date - 7 AS DATE) AS lo FROM campaigns WHERE end_date IS NOT NULL),
+live_t AS (
+  SELECT e.date, cp.*, cc.count_product FROM campaign_products cp JOIN campaign_counts cc USING (campaign_id), ends e
+  WHERE (e.lo BETWEEN cp.start_date AND cp.end_date) OR (e.date BETWEEN cp.start_date AND cp.end_date)
+),
+b_t AS (
+  SELECT e.date, a.campaign_id, a.agency_or_specialist, a.product_id,
+         {", ".join(f"sum(a.{c.strip()}) AS {c.strip()}" for c in _d.OFFLINE_NAMES.split(","))}
+  FROM alloc a JOIN ends e ON a.date BETWEEN e.lo AND e.date
+  GROUP BY e.date, a.campaign_id, a.agency_or_specialist, a.product_id
+),
+a_t AS (
+  SELECT e.date, x.campaign_id, x.ad_group, x.product_id, x.agency_or_specialist,
+         {", ".join(f"CAST(sum(x.{c.strip()}) AS {'DOUBLE' if c.strip().startswith('cost') else 'BIGINT'}) AS {c.strip()}" for c in _TRAILING_MEASURES.split(","))}
+  FROM ads x JOIN ends e ON x.date BETWEEN e.lo AND e.date
+  GROUP BY e.date, x.campaign_id, x.ad_group, x.product_id, x.agency_or_specialist
+)
+SELECT l.date, l.campaign_id, l.product_id, l.campaign_name, l.campaign_type, l.start_date, l.end_date,
+       l.estimated_budget, l.approved_budget, l.real_spent_budget, l.discount, l.estimated_sales_increase,
+       l.count_product, b.agency_or_specialist, {", ".join("b." + c.strip() for c in _d.OFFLINE_NAMES.split(","))},
+       a.ad_group, {", ".join("a." + c.strip() for c in _TRAILING_MEASURES.split(","))}
+FROM live_t l
+LEFT JOIN b_t b ON b.date = l.date AND b.campaign_id = l.campaign_id AND b.product_id = l.product_id
+LEFT JOIN a_t a ON a.date = l.date AND a.campaign_id = l.campaign_id AND a.product_id = l.product_id
+               AND a.agency_or_specialist = b.agency_or_specialist"""
+)
+
+PRODUCT_DAY_SALES_SQL = _SD + """
+SELECT date, product_id, purchase_type, product_name, category, brand, CAST(sum(number_of_items) AS BIGINT) AS number_of_items,
+       avg(retail_price) AS retail_price, avg(retail_cost) AS retail_cost, sum(total_price) AS total_price,
+       sum(total_cost) AS total_cost
+FROM sd GROUP BY date, product_id, purchase_type, product_name, category, brand"""
+
+PRODUCT_DAY_COSTS_SQL = (
+    "WITH cc_span AS (SELECT min(start_date) AS lo, max(end_date) AS hi FROM campaigns)," + _CAMPAIGN_SIDE + ","
+    + _d.CAMPAIGN_COST_CTE + f"""
+SELECT date, product_id, {_d.CAMPAIGN_ATTRS},
+       {", ".join(f"sum({c.strip()}) AS {c.strip()}" for c in _d.OFFLINE_NAMES.split(","))},
+       {", ".join(f"CAST(sum({c.strip()}) AS {'DOUBLE' if c.strip().startswith('cost') else 'BIGINT'}) AS {c.strip()}" for c in _d.AD_METRIC_NAMES.split(","))}
+FROM campaign_cost GROUP BY date, product_id, {_d.CAMPAIGN_ATTRS}"""
+)
+
+RECONCILE_REVENUE_SQL = (
+    "WITH cc_span AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM purchases),"
+    "\npd_span AS (SELECT * FROM cc_span)," + _d.SALES_DETAIL_CTE + "," + _CAMPAIGN_SIDE + ","
+    + _d.CAMPAIGN_COST_CTE + "," + _d.PRODUCT_DAILY_CTE + """,
+p AS (SELECT date, sum(coalesce(total_discount_price, 0)) AS discount_revenue, sum(total_price) AS revenue FROM pd GROUP BY date),
+s AS (SELECT date, sum(total_price) AS revenue_sale FROM sd GROUP BY date)
+SELECT p.date, p.discount_revenue, p.revenue, s.revenue_sale, p.revenue - s.revenue_sale AS difference,
+       abs(p.revenue - s.revenue_sale) <= 0.01 AS agrees
+FROM p LEFT JOIN s ON s.date = p.date ORDER BY p.date"""
+)
+
+OVERLAPPING_CAMPAIGNS_SQL = """
+SELECT a.campaign_id AS first_campaign_id, b.campaign_id AS second_campaign_id,
+       greatest(a.start_date, b.start_date) AS overlap_start, least(a.end_date, b.end_date) AS overlap_end,
+       CAST(date_diff('day', greatest(a.start_date, b.start_date), least(a.end_date, b.end_date)) + 1 AS BIGINT) AS overlap_days,
+       CAST((SELECT count(DISTINCT x) FROM (SELECT unnest(a.product_ids) AS x) WHERE x IS NOT NULL
+             AND list_contains(b.product_ids, x)) AS BIGINT) AS shared_products
+FROM campaigns a JOIN campaigns b ON a.campaign_id < b.campaign_id
+ AND a.start_date <= b.end_date AND b.start_date <= a.end_date
+ AND a.start_date <= a.end_date AND b.start_date <= b.end_date"""
+
+DUPLICATE_CAMPAIGN_PRODUCTS_SQL = """
+WITH items AS (
+  SELECT campaign_id, product_ids[i] AS product_id, discounts[i] AS discount
+  FROM (SELECT *, unnest(generate_series(1, len(product_ids))) AS i FROM campaigns)
+)
+SELECT campaign_id, product_id, count(*) AS occurrences, count(DISTINCT discount) AS distinct_discounts
+FROM items WHERE product_id IS NOT NULL GROUP BY campaign_id, product_id HAVING count(*) > 1"""
+
+DUPLICATE_PURCHASE_LINES_SQL = """
+SELECT sale_date, customer_id, order_id, store_id, product_id, number_of_items, purchase_type, ingested_at,
+       count(*) AS copies
+FROM purchases GROUP BY ALL HAVING count(*) > 1"""
+
+DUPLICATE_PRODUCT_SKUS_SQL = """
+SELECT sku, count(*) AS products, list(product_id ORDER BY product_id) AS product_ids
+FROM products WHERE sku IS NOT NULL GROUP BY sku HAVING count(*) >= 2"""
+
+ORPHAN_PURCHASE_KEYS_SQL = """
+WITH l AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, product_id, store_id, customer_id FROM purchases)
+SELECT month, 'product' AS key_kind, product_id AS key_value, count(*) AS lines FROM l
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+GROUP BY ALL
+UNION ALL
+SELECT month, 'store', store_id, count(*) FROM l
+WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM stores WHERE store_id IS NOT NULL) GROUP BY ALL
+UNION ALL
+SELECT month, 'customer', customer_id, count(*) FROM l
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL)
+GROUP BY ALL"""
+
+LATE_ARRIVAL_DAYS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM purchases),
+d AS (SELECT *, date_diff('day', sale_date, """ + _UTC_DAY.format(c="ingested_at") + """) AS delay FROM l)
+SELECT sale_date, count(*) AS lines, count(*) FILTER (WHERE delay > 1) AS late_lines,
+       CAST(max(delay) AS BIGINT) AS max_delay_days, max(ingested_at) AS last_ingested_at
+FROM d GROUP BY sale_date"""
+
+BUDGET_BURNDOWN_SQL = """
+WITH r AS (SELECT DISTINCT * FROM budget_log),
+daily AS (SELECT campaign_id, activity, date, CAST(coalesce(sum(spent), 0) AS BIGINT) AS spent FROM r GROUP BY ALL),
+labels AS (SELECT campaign_id, count(DISTINCT activity) AS n FROM r GROUP BY campaign_id),
+share AS (
+  SELECT c.campaign_id, CAST(floor(c.estimated_budget / l.n) AS BIGINT) AS activity_share
+  FROM campaigns c JOIN labels l ON l.campaign_id = c.campaign_id
+)
+SELECT d.campaign_id, d.activity, d.date, s.activity_share, d.spent,
+       CAST((SELECT sum(x.spent) FROM daily x WHERE x.campaign_id = d.campaign_id AND x.activity = d.activity
+             AND x.date <= d.date) AS BIGINT) AS cumulative_spent,
+       CAST(greatest(s.activity_share - (SELECT sum(x.spent) FROM daily x WHERE x.campaign_id = d.campaign_id
+             AND x.activity = d.activity AND x.date <= d.date), 0) AS BIGINT) AS left_budget
+FROM daily d JOIN share s ON s.campaign_id = d.campaign_id"""
+
+AD_UNIT_METRICS_SQL = """
+SELECT *, round_even(clicks * cpc, 2) AS expected_cost,
+       CASE WHEN impressions <> 0 THEN clicks / impressions END AS ctr,
+       CAST(CASE WHEN cpc <> 0 THEN round_even(cost / cpc, 0) END AS BIGINT) AS implied_clicks,
+       cost = round_even(clicks * cpc, 2) AS cost_matches
+FROM (SELECT DISTINCT date, ad_group, product_id, impressions, clicks, cpc, conversions, cost, campaign_id,
+                      ads_campaign_type, agency_or_specialist FROM ad_placements)"""
+
+ACTIVE_DISCOUNT_SQL = "WITH" + _d.CAMPAIGN_PRODUCTS_CTE + """
+SELECT p.sale_date, p.customer_id, p.order_id, p.store_id, p.product_id, p.number_of_items, p.purchase_type,
+       p.ingested_at, c.campaign_id, c.discount
+FROM purchases p LEFT JOIN campaign_products c
+  ON c.product_id = p.product_id AND p.sale_date BETWEEN c.start_date AND c.end_date"""
+
+INVENTORY_POSITION_SQL = """
+WITH span AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM purchases),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
+grid AS (SELECT d.date, s.store_id, p.product_id FROM days d, (SELECT DISTINCT store_id FROM stores) s, products p),
+sold AS (
+  SELECT sale_date AS date, store_id, product_id, sum(number_of_items) AS sold
+  FROM (SELECT DISTINCT * FROM purchases) WHERE purchase_type = 'instore' GROUP BY ALL
+)
+SELECT g.date, g.store_id, g.product_id, CAST(50 + (g.product_id + g.store_id) % 51 AS BIGINT) AS opening,
+       CAST(CASE WHEN dayofweek(g.date) = 3 THEN 50 ELSE 0 END AS BIGINT) AS restock,
+       CAST(coalesce(s.sold, 0) AS BIGINT) AS sold,
+       CAST(greatest(0, 50 + (g.product_id + g.store_id) % 51 + CASE WHEN dayofweek(g.date) = 3 THEN 50 ELSE 0 END
+                        - coalesce(s.sold, 0)) AS BIGINT) AS closing
+FROM grid g LEFT JOIN sold s ON s.date = g.date AND s.store_id = g.store_id AND s.product_id = g.product_id"""
+
+CAP_AD_SPEND_SQL = """
+WITH budget AS (
+  SELECT date, campaign_id, CAST(sum(spent) AS DOUBLE) AS budget FROM (SELECT DISTINCT * FROM budget_log)
+  WHERE activity = 'Online Ads' GROUP BY date, campaign_id HAVING sum(spent) IS NOT NULL
+),
+req AS (
+  SELECT r.date, r.campaign_id, r.product_id, r.ad_group, r.cost AS requested, b.budget,
+         coalesce(sum(r.cost) OVER (PARTITION BY r.date, r.campaign_id ORDER BY r.product_id, r.ad_group, r.cost
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior,
+         row_number() OVER (PARTITION BY r.date, r.campaign_id ORDER BY r.product_id, r.ad_group, r.cost) AS n,
+         count(*) OVER (PARTITION BY r.date, r.campaign_id) AS cnt,
+         sum(r.cost) OVER (PARTITION BY r.date, r.campaign_id) AS total
+  FROM (SELECT DISTINCT * FROM ad_placements) r JOIN budget b ON b.date = r.date AND b.campaign_id = r.campaign_id
+)
+SELECT date, campaign_id, product_id, ad_group, requested, least(requested, budget - prior) AS funded, false AS is_remainder
+FROM req WHERE prior < budget
+UNION ALL
+SELECT date, campaign_id, product_id, ad_group, NULL::DOUBLE, budget - total, true
+FROM req WHERE n = cnt AND budget > total"""
+
+TRADING_CALENDAR_SQL = """
+WITH span AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM purchases),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
+lines AS (SELECT sale_date AS date, count(*) AS n FROM purchases GROUP BY sale_date)
+SELECT d.date,
+       CASE WHEN d.date IN ('2024-01-01', '2024-02-19', '2024-03-29', '2024-05-20', '2024-07-01', '2024-09-02',
+                            '2024-10-14', '2024-12-25', '2024-12-26', '2025-01-01', '2025-02-17', '2025-04-18')
+            THEN 'holiday' WHEN isodow(d.date) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_class,
+       CAST(isodow(d.date) AS BIGINT) AS weekday, CAST(coalesce(l.n, 0) AS BIGINT) AS lines
+FROM days d LEFT JOIN lines l ON l.date = d.date"""
+
+PREVIEW_ROWS_SQL = "SELECT * FROM products ORDER BY product_id LIMIT 5"
+
+USER_ACQUISITION_SQL = """
+SELECT """ + _UTC_DAY.format(c="created_at") + """ AS traffic_day, id AS user_id, traffic_source, age, gender,
+       country, state, city, user_geom
+FROM web_users WHERE created_at IS NOT NULL"""
+
+PRODUCT_PAGE_VIEWS_SQL = """
+SELECT """ + _UTC_DAY.format(c="created_at") + """ AS event_day, id AS event_id, user_id, traffic_source, event_type,
+       uri, string_split(uri, '/')[3] AS product_id
+FROM web_events WHERE event_type = 'product'"""
+
+COMPLETED_ORDER_REVENUE_SQL = """
+WITH span AS (
+  SELECT least((SELECT min(""" + _UTC_DAY.format(c="created_at") + """) FROM web_orders),
+               (SELECT min(""" + _UTC_DAY.format(c="created_at") + """) FROM web_order_items)) AS lo,
+         greatest((SELECT max(""" + _UTC_DAY.format(c="created_at") + """) FROM web_orders),
+                  (SELECT max(""" + _UTC_DAY.format(c="created_at") + """) FROM web_order_items)) AS hi
+),
+o AS (SELECT order_id, user_id, """ + _UTC_DAY.format(c="created_at") + """ AS order_day FROM web_orders, span
+      WHERE """ + _UTC_DAY.format(c="created_at") + """ BETWEEN lo AND hi),
+i AS (SELECT order_id, user_id, product_id, sale_price FROM web_order_items, span
+      WHERE status = 'Complete' AND """ + _UTC_DAY.format(c="created_at") + """ BETWEEN lo AND hi)
+SELECT o.order_day, i.product_id, o.user_id, sum(i.sale_price) AS revenue
+FROM o LEFT JOIN i ON i.order_id = o.order_id AND i.user_id = o.user_id
+GROUP BY o.order_day, i.product_id, o.user_id"""
+
+USER_ACTIVITY_TRACE_SQL = """
+WITH u AS (
+  SELECT user_id FROM web_order_items WHERE user_id IS NOT NULL GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1
+),
+p AS (
+  SELECT product_id FROM web_order_items WHERE user_id = (SELECT user_id FROM u)
+  GROUP BY product_id ORDER BY count(*) DESC, product_id LIMIT 1
+)
+SELECT 'event' AS source, id AS record_id, created_at, event_type AS detail, uri, NULL::BIGINT AS order_id,
+       NULL::DOUBLE AS sale_price FROM web_events WHERE user_id = (SELECT user_id FROM u)
+UNION ALL
+SELECT 'item', id, created_at, status, NULL, order_id, sale_price FROM web_order_items
+WHERE user_id = (SELECT user_id FROM u) AND product_id = (SELECT product_id FROM p)
+UNION ALL
+SELECT 'order', order_id, created_at, status, NULL, order_id, NULL FROM web_orders WHERE user_id = (SELECT user_id FROM u)
+ORDER BY created_at, record_id"""
+
+WEB_DAILY_TRAFFIC_SQL = """
+WITH ev AS (
+  SELECT """ + _UTC_DAY.format(c="created_at") + """ AS day, traffic_source, count(*) AS events,
+         count(DISTINCT user_id) AS visitors, count(DISTINCT session_id) AS sessions,
+         count(*) FILTER (WHERE event_type = 'product') AS product_views
+  FROM web_events GROUP BY ALL
+),
+nu AS (SELECT """ + _UTC_DAY.format(c="created_at") + """ AS day, traffic_source, count(*) AS new_users FROM web_users GROUP BY ALL),
+rev AS (
+  SELECT """ + _UTC_DAY.format(c="i.created_at") + """ AS day, u.traffic_source, sum(i.sale_price) AS revenue
+  FROM web_order_items i LEFT JOIN web_users u ON u.id = i.user_id WHERE i.status = 'Complete' GROUP BY ALL
+),
+keys AS (SELECT day, traffic_source FROM ev UNION SELECT day, traffic_source FROM nu UNION SELECT day, traffic_source FROM rev)
+SELECT k.day, k.traffic_source, CAST(coalesce(ev.events, 0) AS BIGINT) AS events,
+       CAST(coalesce(ev.visitors, 0) AS BIGINT) AS visitors, CAST(coalesce(ev.sessions, 0) AS BIGINT) AS sessions,
+       CAST(coalesce(ev.product_views, 0) AS BIGINT) AS product_views, CAST(coalesce(nu.new_users, 0) AS BIGINT) AS new_users,
+       coalesce(rev.revenue, 0.0) AS completed_revenue
+FROM keys k
+LEFT JOIN ev ON ev.day = k.day AND ev.traffic_source IS NOT DISTINCT FROM k.traffic_source
+LEFT JOIN nu ON nu.day = k.day AND nu.traffic_source IS NOT DISTINCT FROM k.traffic_source
+LEFT JOIN rev ON rev.day = k.day AND rev.traffic_source IS NOT DISTINCT FROM k.traffic_source"""
+
+PRODUCT_VIEW_CONVERSION_SQL = """
+WITH v AS (
+  SELECT CAST(regexp_extract(uri, '^/product/([0-9]+)$', 1) AS BIGINT) AS product_id,
+         CAST(date_trunc('month', """ + _UTC_DAY.format(c="created_at") + """) AS DATE) AS month, user_id
+  FROM web_events WHERE event_type = 'product' AND regexp_matches(uri, '^/product/[0-9]+$')
+),
+va AS (SELECT product_id, month, count(*) AS views, count(DISTINCT user_id) AS viewers FROM v GROUP BY ALL),
+ia AS (
+  SELECT product_id, CAST(date_trunc('month', """ + _UTC_DAY.format(c="created_at") + """) AS DATE) AS month,
+         count(*) AS units, sum(sale_price) AS revenue
+  FROM web_order_items WHERE status = 'Complete' GROUP BY ALL
+),
+k AS (SELECT product_id, month FROM va UNION SELECT product_id, month FROM ia)
+SELECT k.product_id, k.month, CAST(coalesce(va.views, 0) AS BIGINT) AS views,
+       CAST(coalesce(va.viewers, 0) AS BIGINT) AS viewers, CAST(coalesce(ia.units, 0) AS BIGINT) AS units,
+       coalesce(ia.revenue, 0.0) AS revenue,
+       CASE WHEN coalesce(va.views, 0) <> 0 THEN coalesce(ia.units, 0) / va.views END AS conversion
+FROM k LEFT JOIN va USING (product_id, month) LEFT JOIN ia USING (product_id, month)
+WHERE k.product_id IN (SELECT product_id FROM products)"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from promolift.operators import segments as S
 from promolift.operators.campaigns import RC
+from promolift.plans import reports as _r
 from promolift.plans.reports import ReportInputs
 from promolift.session import run_dir
 
@@ -58,3 +59,24 @@ def score_segments(spark: SparkSession, root: str, model_path: str | None = None
     path = f"{out_dir or run_dir(spark, 'scored_segments')}/scored_segments"
     scored.write.partitionBy(RC).parquet(path)
     return spark.read.schema(scored.schema).parquet(path).select(*scored.columns)
+
+
+# Reference SQL (DuckDB): in-store sales per campaign, period, product and segment.
+SEGMENT_PERIOD_SALES_SQL = (
+    _r._REPORT_BASE + """,
+disc AS (SELECT DISTINCT date, product_id, campaign_id, discount FROM pd WHERE campaign_id IS NOT NULL),
+s AS (
+  SELECT wd.rc, wd.period, sd.*, coalesce(disc.discount, 0) AS d,
+         CASE WHEN age <= 19 THEN '<19' WHEN age <= 29 THEN '20 - 29' WHEN age <= 39 THEN '30 - 39'
+              WHEN age <= 59 THEN '40 - 59' WHEN age >= 60 THEN '60+' END AS age_group
+  FROM sd JOIN wd ON wd.date = sd.date AND wd.period IN ('baseline', 'post')
+  LEFT JOIN disc ON disc.date = sd.date AND disc.product_id = sd.product_id
+  WHERE sd.purchase_type = 'instore'
+)
+SELECT rc AS report_campaign_id, period, product_id, age_group, is_vip_membership, family_size, occupation,
+       CAST(sum(number_of_items) AS BIGINT) AS number_of_items, sum(total_price) AS total_price,
+       sum(total_cost) AS total_cost, sum(total_price * (1 - d)) AS total_discount_price,
+       avg(retail_price) AS retail_price, avg(retail_cost) AS retail_cost,
+       avg(retail_price * (1 - d)) AS retail_discount_price
+FROM s GROUP BY rc, period, product_id, age_group, is_vip_membership, family_size, occupation"""
+)
