@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolift.functions.sizing import broadcast_if_small
 
 PURCHASE_COLUMNS = [
     "sale_date", "customer_id", "order_id", "store_id", "product_id",
@@ -45,12 +44,8 @@ def _reasons(*checks: tuple) -> F.Column:
 def _purchase_checks(purchases: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Distinct till lines with a ``reasons`` array (empty for a good line)."""
     lines = purchases.select(*PURCHASE_COLUMNS).dropDuplicates()
-    known_products = broadcast_if_small(
-        products.select(F.col("product_id").alias("_known_product")).where("_known_product IS NOT NULL").distinct()
-    )
-    known_stores = broadcast_if_small(
-        stores.select(F.col("store_id").alias("_known_store")).where("_known_store IS NOT NULL").distinct()
-    )
+    known_products = products.select(F.col("product_id").alias("_known_product")).where("_known_product IS NOT NULL").distinct()
+    known_stores = stores.select(F.col("store_id").alias("_known_store")).where("_known_store IS NOT NULL").distinct()
     checked = (
         lines.join(known_products, lines.product_id == known_products._known_product, "left")
         .join(known_stores, lines.store_id == known_stores._known_store, "left")
@@ -152,9 +147,7 @@ def budget_rows(budget_log: DataFrame) -> DataFrame:
 
 def _ad_checks(ad_placements: DataFrame, campaigns: DataFrame) -> DataFrame:
     ads = ad_placements.select(*AD_COLUMNS).dropDuplicates()
-    known = broadcast_if_small(
-        campaigns.select(F.col("campaign_id").alias("_known_campaign")).where("_known_campaign IS NOT NULL").distinct()
-    )
+    known = campaigns.select(F.col("campaign_id").alias("_known_campaign")).where("_known_campaign IS NOT NULL").distinct()
     checked = ads.join(known, ads.campaign_id == known._known_campaign, "left")
     reasons = _reasons(
         ("unknown_campaign", F.col("_known_campaign").isNull()),

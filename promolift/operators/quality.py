@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolift.functions.columns import month_start, utc_date
-from promolift.functions.sizing import broadcast_if_small
 from promolift.operators.ingest import PURCHASE_COLUMNS
 
 REVENUE_TOLERANCE = 0.01
@@ -97,10 +96,10 @@ def orphan_purchase_keys(purchases: DataFrame, products: DataFrame, stores: Data
     """
     lines = purchases.select(month_start("sale_date").alias("month"), "product_id", "store_id", "customer_id")
     parts = []
-    for kind, col, dim, dim_col, bounded in (
-        ("product", "product_id", products, "product_id", True),
-        ("store", "store_id", stores, "store_id", True),
-        ("customer", "customer_id", shoppers, "customer_id", False),
+    for kind, col, dim, dim_col in (
+        ("product", "product_id", products, "product_id"),
+        ("store", "store_id", stores, "store_id"),
+        ("customer", "customer_id", shoppers, "customer_id"),
     ):
         counted = (
             lines.where(F.col(col).isNotNull())
@@ -108,8 +107,6 @@ def orphan_purchase_keys(purchases: DataFrame, products: DataFrame, stores: Data
             .agg(F.count(F.lit(1)).alias("lines"))
         )
         keys = dim.select(F.col(dim_col).alias("key_value")).where(F.col("key_value").isNotNull()).distinct()
-        if bounded:
-            keys = broadcast_if_small(keys)
         parts.append(
             counted.join(keys, "key_value", "left_anti").select(
                 "month", F.lit(kind).alias("key_kind"), "key_value", "lines"

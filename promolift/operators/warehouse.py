@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolift.functions.sizing import broadcast_if_small
 from promolift.operators.ingest import PURCHASE_COLUMNS
 
 SALES_KEYS = ["sale_date", "product_id", "customer_id", "store_id", "order_id", "purchase_type"]
@@ -92,6 +91,39 @@ def in_range(col: str, start=None, end=None) -> Column:
 # --------------------------------------------------------------------------- sales
 
 
+def summed_lines(purchases: DataFrame, start=None, end=None) -> DataFrame:
+    """Distinct till lines with quantities summed per (day, product, shopper, store, order, channel)."""
+    lines = purchases.where(in_range("sale_date", start, end)).select(*PURCHASE_COLUMNS)
+    # One shuffle on the six grouping keys serves both the duplicate removal
+    # (a finer key) and the quantity sum.
+    return (
+        lines.repartition(*SALES_KEYS)
+        .dropDuplicates(PURCHASE_COLUMNS)
+        .groupBy(*SALES_KEYS)
+        .agg(F.sum("number_of_items").alias("number_of_items"))
+    )
+
+
+def product_sales_lines(purchases: DataFrame, products: DataFrame, start=None, end=None) -> DataFrame:
+    """The product and quantity columns of the sales detail, without the shopper and store lookups.
+
+    Same rows as :func:`sales_detail` for these columns; jobs that roll sales
+    up to products use it so no shuffle join with the shopper table is paid.
+    """
+    summed = summed_lines(purchases, start, end)
+    prod = products.select(
+        F.col("product_id").alias("_pid"), "product_name", "category", "brand", "retail_price",
+        F.col("cost").alias("retail_cost"),
+    )
+    return summed.join(prod, summed.product_id == prod._pid, "left").select(
+        F.col("sale_date").alias("date"), "product_id", "purchase_type", "product_name", "category", "brand",
+        "order_id", "number_of_items", "retail_price", "retail_cost",
+        (F.col("number_of_items") * F.col("retail_price")).alias("total_price"),
+        (F.col("number_of_items") * F.col("retail_cost")).alias("total_cost"),
+        "customer_id", "store_id",
+    )
+
+
 def sales_detail(
     purchases: DataFrame,
     products: DataFrame,
@@ -104,29 +136,21 @@ def sales_detail(
     """Till quantities per (day, product, shopper, store, order, channel) with dimension attributes.
 
     Identical till lines count once; quantities are summed per key with nulls
-    grouping together. Product, store and city lookups are bounded catalogues
-    and are broadcast after a size check; the shopper table grows with the
-    data and is joined by shuffle (adaptive execution splits a hot key such as
-    guest lines). Unmatched keys keep the row with null attributes.
+    grouping together, before any lookup. The lookups carry no join hints:
+    the product, store and city catalogues are small and fall under Spark's
+    size-checked broadcast threshold, while the shopper table grows with the
+    data and is joined by shuffle beyond it (adaptive execution splits a hot
+    key such as guest lines). Unmatched keys keep the row with null
+    attributes.
     """
-    lines = purchases.where(in_range("sale_date", start, end)).select(*PURCHASE_COLUMNS)
-    # One shuffle on the six grouping keys serves both the duplicate removal
-    # (a finer key) and the quantity sum.
-    summed = (
-        lines.repartition(*SALES_KEYS)
-        .dropDuplicates(PURCHASE_COLUMNS)
-        .groupBy(*SALES_KEYS)
-        .agg(F.sum("number_of_items").alias("number_of_items"))
-    )
-    prod = broadcast_if_small(
-        products.select(
-            F.col("product_id").alias("_pid"), "product_name", "category", "brand", "retail_price",
-            F.col("cost").alias("retail_cost"),
-        )
+    summed = summed_lines(purchases, start, end)
+    prod = products.select(
+        F.col("product_id").alias("_pid"), "product_name", "category", "brand", "retail_price",
+        F.col("cost").alias("retail_cost"),
     )
-    store_dim = broadcast_if_small(
+    store_dim = (
         stores.alias("s")
-        .join(broadcast_if_small(cities.alias("c")), F.col("s.city") == F.col("c.city"), "left")
+        .join(cities.alias("c"), F.col("s.city") == F.col("c.city"), "left")
         .select(
             F.col("s.store_id").alias("_sid"), "s.store_name", F.col("s.address").alias("store_address"),
             F.col("s.city").alias("city"), "s.province", F.col("s.lat").alias("store_lat"),
@@ -134,13 +158,10 @@ def sales_detail(
             F.col("c.lat").alias("city_lat"), F.col("c.long").alias("city_long"),
         )
     )
-    shop = broadcast_if_small(
-        shoppers.select(
-            F.col("customer_id").alias("_cid"), "home_address", F.col("longitude").alias("customer_long"),
-            F.col("latitude").alias("customer_lat"), "email", "age", "gender", "account_created_date",
-            "is_vip_membership", "family_size", "occupation", "annual_salary_estimate", "ad_group",
-        ),
-        max_rows=200_000,
+    shop = shoppers.select(
+        F.col("customer_id").alias("_cid"), "home_address", F.col("longitude").alias("customer_long"),
+        F.col("latitude").alias("customer_lat"), "email", "age", "gender", "account_created_date",
+        "is_vip_membership", "family_size", "occupation", "annual_salary_estimate", "ad_group",
     )
     joined = (
         summed.join(prod, summed.product_id == prod._pid, "left")

@@ -29,6 +29,11 @@ class Inputs:
         t = self.t
         return warehouse.sales_detail(t.purchases, t.products, t.shoppers, t.stores, t.cities, start, end)
 
+    def product_sales(self, start=None, end=None) -> DataFrame:
+        """Sales detail rows with product columns only, for product-level rollups."""
+        t = self.t
+        return warehouse.product_sales_lines(t.purchases, t.products, start, end)
+
     def campaign_cost(self, start, end) -> DataFrame:
         return warehouse.campaign_cost(self.campaign_products(), self.budget_rows(), self.t.ad_placements, start, end)
 

@@ -60,7 +60,7 @@ def load_product_daily(spark: SparkSession, root: str, start=None, end=None, pat
     inp = Inputs(spark, root)
     start, end = resolve(inp.sales_span(), start, end)
     path = path or f"{run_dir(spark, 'product_daily')}/product_daily"
-    sd = inp.sales_detail(start, end)
+    sd = inp.product_sales(start, end)
     cc = inp.campaign_cost(start, end)
     return _in(build_product_daily(inp, path, start, end, sd, cc), start, end)
 

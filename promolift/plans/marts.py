@@ -103,7 +103,7 @@ def campaign_cost_trailing(spark: SparkSession, root: str, as_of: list | None =
 
 def product_day_sales(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Sales detail rolled up to day, product and channel."""
-    return warehouse.product_day_sales(Inputs(spark, root).sales_detail(start, end))
+    return warehouse.product_day_sales(Inputs(spark, root).product_sales(start, end))
 
 
 def product_day_costs(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
@@ -120,7 +120,7 @@ def reconcile_revenue(spark: SparkSession, root: str, start=None, end=None) -> D
     """Per day, product-daily revenue against sales-detail revenue (default: every sale day)."""
     inp = Inputs(spark, root)
     start, end = resolve(inp.sales_span(), start, end)
-    sd = inp.sales_detail(start, end)
+    sd = inp.product_sales(start, end)
     pd = warehouse.product_daily(inp.t.products, sd, inp.campaign_cost(start, end), [(start, end)])
     return quality.reconcile_revenue(pd, sd)
 

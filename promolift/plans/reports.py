@@ -34,9 +34,15 @@ def merge_ranges(ranges: list[tuple[_dt.date, _dt.date]]) -> list[tuple[_dt.date
 
 
 class ReportInputs:
-    """Campaign windows and the product-day table restricted to the days they cover."""
+    """Campaign windows and the product-day table restricted to the days they cover.
 
-    def __init__(self, spark: SparkSession, root: str, window_len: int = C.WINDOW_LEN):
+    The product-day table feeds several branches of every report (cost rows,
+    period sales, halo cells), so it is written once to the shared folder and
+    read back: the report plans start from that table instead of repeating
+    the sales and cost joins, and a lost executor recomputes from the files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, window_len: int = C.WINDOW_LEN, staging: str | None = None):
         self.inp = Inputs(spark, root)
         t = self.inp.t
         self.windows = C.campaign_windows(t.campaigns, window_len)
@@ -47,7 +53,10 @@ class ReportInputs:
         hi = max(r[1] for r in self.ranges)
         self.sales_detail = self.inp.sales_detail(lo, hi)
         self.campaign_cost = self.inp.campaign_cost(lo, hi)
-        self.product_daily = warehouse.product_daily(t.products, self.sales_detail, self.campaign_cost, self.ranges)
+        daily = warehouse.product_daily(t.products, self.inp.product_sales(lo, hi), self.campaign_cost, self.ranges)
+        path = f"{staging or run_dir(spark, 'report_inputs')}/product_daily"
+        daily.write.parquet(path)
+        self.product_daily = spark.read.schema(daily.schema).parquet(path)
 
 
 def write_report(df: DataFrame, path: str, campaign_ids: list) -> Written:
