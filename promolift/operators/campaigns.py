@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.functions.sizing import broadcast_if_small
+from promolift.session import materialize
 from promolift.operators.warehouse import OFFLINE_COSTS
 
 WINDOW_LEN = 7
@@ -207,7 +208,8 @@ def product_report(product_daily: DataFrame, windows: DataFrame, fill_nulls: boo
     original test. ``fill_nulls`` shows missing measures as zero, after the
     increment is computed.
     """
-    pc = product_campaign_cost(product_daily, windows, "campaign")
+    # Cost rows feed the flags, the halo cells and the revenues: checkpoint them once.
+    pc = materialize(product_campaign_cost(product_daily, windows, "campaign"))
     flags = halo_flags(pc).drop("brand", "category")
     cells = halo_cost(pc)
     rev = with_revenues(pc, period_sales(product_daily, windows))
@@ -237,7 +239,7 @@ def campaign_summary(product_daily: DataFrame, windows: DataFrame, one_row_per_p
     halo), so each row is exploded to its labels and summed in one pass.
     """
     period = "campaign" if one_row_per_product else "post"
-    rows_cost = product_campaign_cost(product_daily, windows, period)
+    rows_cost = materialize(product_campaign_cost(product_daily, windows, period))
     flags = halo_flags(rows_cost).drop("brand", "category")
     rev = with_revenues(
         rows_cost,

@@ -17,6 +17,7 @@ from promolift.functions.columns import age_band
 from promolift.functions.sizing import broadcast_if_small
 from promolift.operators.campaigns import RC, product_campaign_cost, window_days
 from promolift.operators.warehouse import OFFLINE_COSTS
+from promolift.session import materialize
 
 SEGMENT = ["age_group", "is_vip_membership", "family_size", "occupation"]
 FEATURE_COLUMNS = [
@@ -74,7 +75,8 @@ def segment_features(sales_detail: DataFrame, product_daily: DataFrame, windows:
     default to 0; revenues stay null when missing.
     """
     pc = product_campaign_cost(product_daily, windows, "campaign")
-    sps = segment_period_sales(sales_detail, product_daily, windows)
+    # Segment sales feed both the baseline and the post side: checkpoint them once.
+    sps = materialize(segment_period_sales(sales_detail, product_daily, windows))
     base = sps.where(F.col("period") == "baseline").select(
         RC, "product_id", *SEGMENT, F.col("total_price").alias("_b_rev")
     )

@@ -51,7 +51,11 @@ class ReportInputs:
         self.ranges = merge_ranges([(r[0], r[1]) for r in spans])
         lo = min(r[0] for r in self.ranges)
         hi = max(r[1] for r in self.ranges)
-        self.sales_detail = self.inp.sales_detail(lo, hi)
+        # Only window days are read; the predicate reaches the till-line scan.
+        in_windows = F.lit(False)
+        for a, b in self.ranges:
+            in_windows = in_windows | F.col("date").between(F.lit(a), F.lit(b))
+        self.sales_detail = self.inp.sales_detail(lo, hi).where(in_windows)
         self.campaign_cost = self.inp.campaign_cost(lo, hi)
         daily = warehouse.product_daily(t.products, self.inp.product_sales(lo, hi), self.campaign_cost, self.ranges)
         path = f"{staging or run_dir(spark, 'report_inputs')}/product_daily"

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,6 +52,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate result that several branches read.
+
+    The rows are written once to the shared checkpoint folder, so the
+    branches start from them instead of recomputing the lineage, and a lost
+    executor rereads the files.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
