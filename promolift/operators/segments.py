@@ -110,9 +110,17 @@ def _stable(features: DataFrame) -> DataFrame:
     return features.repartitionByRange(TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys)
 
 
-def segment_pipeline(k: int = K, seed: int = SEED) -> Pipeline:
-    """Encoding, mean imputation, scaling and k-means as one pipeline."""
-    casts = ", ".join(f"CAST({c} AS DOUBLE) AS _num_{c}" for c in NUMERIC_FEATURES)
+def segment_pipeline(k: int = K, seed: int = SEED, empty_columns: tuple[str, ...] = ()) -> Pipeline:
+    """Encoding, mean imputation, scaling and k-means as one pipeline.
+
+    ``empty_columns`` are numeric features with no value at all in the
+    training rows; having no mean, they are filled with 0, which scaling
+    turns into a constant 0 feature.
+    """
+    casts = ", ".join(
+        f"CAST(coalesce({c}, 0) AS DOUBLE) AS _num_{c}" if c in empty_columns else f"CAST({c} AS DOUBLE) AS _num_{c}"
+        for c in NUMERIC_FEATURES
+    )
     nums = [f"_num_{c}" for c in NUMERIC_FEATURES]
     imputed = [f"_imp_{c}" for c in NUMERIC_FEATURES]
     return Pipeline(stages=[
@@ -143,7 +151,9 @@ def assign_clusters(model: PipelineModel, features: DataFrame) -> DataFrame:
 def train_segments(features: DataFrame, model_path: str, k: int = K, seed: int = SEED) -> tuple[PipelineModel, DataFrame]:
     """Fit the segment model on one campaign's features, save it under ``model_path``, return it and the labels."""
     stable = _stable(features.select(*FEATURE_COLUMNS)).persist()
-    model = segment_pipeline(k, seed).fit(stable)
+    present = stable.agg(*[F.count(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in NUMERIC_FEATURES]).first()
+    empty = tuple(c for c in NUMERIC_FEATURES if present[c] == 0)
+    model = segment_pipeline(k, seed, empty).fit(stable)
     model.write().save(model_path)
     labels = assign_clusters(model, stable)
     return model, labels

@@ -76,3 +76,11 @@ def test_stream_restart_gives_the_same_table(spark, tmp_path):
     batch = jobs.daily_traffic_counts(events.withColumn("day", F.to_date("created_at")))
     assert restarted.exceptAll(single).count() == 0 and single.exceptAll(restarted).count() == 0
     assert single.exceptAll(batch).count() == 0 and batch.exceptAll(single).count() == 0
+
+
+def test_training_survives_a_feature_with_no_values(spark, tmp_path):
+    from promolift.plans import segments as plan
+
+    labels = plan.train_segment_model(spark, data_root("sf0.001"), model_path=str(tmp_path / "m"))
+    rows = labels.collect()
+    assert rows and {r.centroid_id for r in rows} <= set(range(1, 6))
