@@ -15,7 +15,6 @@ from promolift.functions.columns import utc_date
 from promolift.operators import approx, dashboards, planning, quality, traffic, warehouse
 from promolift.plans import daily as _d
 from promolift.plans.common import Inputs, resolve
-from promolift.sources.sinks import day_list
 
 
 # --------------------------------------------------------------------------- sales marts
@@ -268,10 +267,6 @@ def web_sales_attribution(spark: SparkSession, root: str) -> DataFrame:
     return traffic.web_sales_attribution(t.web_users, t.web_events, t.web_order_items)
 
 
-def load_span_days(spark: SparkSession, root: str) -> list[_dt.date]:
-    """Every calendar day of the sales span."""
-    return day_list(*Inputs(spark, root).sales_span())
-
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 

@@ -1,5 +1,8 @@
 """Physical plans: filters reach the scan, no Python in the hot path, no unplanned pair products."""
 
+import contextlib
+import io
+
 from conftest import data_root
 from promolift.operators import campaigns as C
 from promolift.plans.common import Inputs
@@ -7,7 +10,10 @@ from promolift.plans.reports import ReportInputs
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_date_range_reaches_the_scan(spark):
