@@ -350,3 +350,44 @@ def campaign_daily_trend(sales_detail: DataFrame, campaigns: DataFrame, windows:
         F.coalesce("_pr", F.lit(0.0)).alias("promoted_revenue"),
         F.coalesce("_or", F.lit(0.0)).alias("other_revenue"),
     )
+
+
+def promoted_channel_mix(product_sales: DataFrame, campaigns: DataFrame, windows: DataFrame) -> DataFrame:
+    """In-store and online units and list-price revenue of each campaign's promoted products, per period.
+
+    Periods split each campaign's baseline-to-post span into 'baseline'
+    (before the start), 'campaign' and 'post' (after the end). Sales are
+    summed per (day, product, channel) before meeting the bounded window and
+    promoted-product tables, so the hot flagship store never gathers in a task.
+    """
+    days = broadcast_if_small(
+        windows.select(
+            F.col("campaign_id").alias(RC), "campaign_start", "campaign_end",
+            F.explode(F.sequence("baseline_start", "post_end")).alias("date"),
+        ).select(
+            RC, "date",
+            F.when(F.col("date") < F.col("campaign_start"), "baseline")
+            .when(F.col("date") <= F.col("campaign_end"), "campaign")
+            .otherwise("post").alias("period"),
+        )
+    )
+    promoted = broadcast_if_small(
+        campaigns.select(F.col("campaign_id").alias(RC), F.explode("product_ids").alias("product_id"))
+        .where(F.col("product_id").isNotNull())
+        .distinct()
+    )
+    daily = (
+        product_sales.where(F.col("purchase_type").isin("instore", "online"))
+        .groupBy("date", "product_id", "purchase_type")
+        .agg(F.sum("number_of_items").alias("_items"), F.sum("total_price").alias("_revenue"))
+    )
+    rows = daily.join(days, "date").join(promoted, [RC, "product_id"])
+    instore = F.col("purchase_type") == "instore"
+    sums = rows.groupBy(RC, "period").agg(
+        F.coalesce(F.sum(F.when(instore, F.col("_items"))), F.lit(0)).cast("long").alias("instore_items"),
+        F.coalesce(F.sum(F.when(~instore, F.col("_items"))), F.lit(0)).cast("long").alias("online_items"),
+        F.coalesce(F.sum(F.when(instore, F.col("_revenue"))), F.lit(0.0)).alias("instore_revenue"),
+        F.coalesce(F.sum(F.when(~instore, F.col("_revenue"))), F.lit(0.0)).alias("online_revenue"),
+    )
+    total = F.col("instore_revenue") + F.col("online_revenue")
+    return sums.withColumn("online_share", F.when(total != 0, F.col("online_revenue") / total))

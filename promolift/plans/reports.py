@@ -154,6 +154,14 @@ def campaign_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return C.campaign_daily_trend(inp.sales_detail(span[0], span[1]), inp.t.campaigns, windows)
 
 
+def promoted_channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    """In-store against online sales of each campaign's promoted products before, during and after it."""
+    inp = Inputs(spark, root)
+    windows = C.campaign_windows(inp.t.campaigns)
+    span = windows.agg(F.min("baseline_start"), F.max("post_end")).first()
+    return C.promoted_channel_mix(inp.product_sales(span[0], span[1]), inp.t.campaigns, windows)
+
+
 # Reference SQL (DuckDB) for the campaign reports, built on the warehouse pieces.
 
 SIX = "cost_in_store, cost_flyer, cost_community, cost_loyalty, cost_push, cost_ad_total"
@@ -381,3 +389,34 @@ SELECT d.rc AS report_campaign_id, d.date,
                  AND s.product_id NOT IN (SELECT product_id FROM promoted p WHERE p.rc = d.rc AND p.product_id IS NOT NULL)), 0.0) AS other_revenue
 FROM days d"""
 )
+
+PROMOTED_CHANNEL_MIX_SQL = (
+    "WITH w AS (" + WINDOWS_SQL + "),"
+    + _d.SALES_DETAIL_CTE + """,
+days AS (
+  SELECT campaign_id AS rc, campaign_start, campaign_end,
+         CAST(unnest(generate_series(baseline_start, post_end, INTERVAL 1 DAY)) AS DATE) AS date FROM w
+),
+labelled AS (
+  SELECT rc, date, CASE WHEN date < campaign_start THEN 'baseline' WHEN date <= campaign_end THEN 'campaign'
+                        ELSE 'post' END AS period FROM days
+),
+promoted AS (SELECT DISTINCT campaign_id AS rc, unnest(product_ids) AS product_id FROM campaigns),
+rows AS (
+  SELECT l.rc, l.period, s.purchase_type, s.number_of_items, s.total_price
+  FROM sd s JOIN labelled l ON l.date = s.date
+  JOIN promoted p ON p.rc = l.rc AND p.product_id = s.product_id
+  WHERE s.purchase_type IN ('instore', 'online')
+),
+sums AS (
+  SELECT rc AS report_campaign_id, period,
+         CAST(coalesce(sum(number_of_items) FILTER (WHERE purchase_type = 'instore'), 0) AS BIGINT) AS instore_items,
+         CAST(coalesce(sum(number_of_items) FILTER (WHERE purchase_type = 'online'), 0) AS BIGINT) AS online_items,
+         coalesce(sum(total_price) FILTER (WHERE purchase_type = 'instore'), 0.0) AS instore_revenue,
+         coalesce(sum(total_price) FILTER (WHERE purchase_type = 'online'), 0.0) AS online_revenue
+  FROM rows GROUP BY rc, period
+)
+SELECT *, CASE WHEN instore_revenue + online_revenue <> 0
+               THEN online_revenue / (instore_revenue + online_revenue) END AS online_share
+FROM sums"""
+)

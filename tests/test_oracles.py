@@ -25,6 +25,7 @@ CASES = [
     (reports.campaign_summary_per_product, reports.CAMPAIGN_SUMMARY_PER_PRODUCT_SQL),
     (reports.campaign_roi, reports.CAMPAIGN_ROI_SQL),
     (reports.campaign_daily_trend, reports.CAMPAIGN_DAILY_TREND_SQL),
+    (reports.promoted_channel_mix, reports.PROMOTED_CHANNEL_MIX_SQL),
     (segments.segment_period_sales, segments.SEGMENT_PERIOD_SALES_SQL),
     (ingest.ingest_purchases, ingest.INGEST_PURCHASES_SQL),
     (ingest.ingest_campaigns, ingest.INGEST_CAMPAIGNS_SQL),
