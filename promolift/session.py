@@ -39,17 +39,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh local one only when none is set."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
+    """The cluster's shared checkpoint folder; a fresh local one only when none is set.
+
+    Also makes sure ``DataFrame.checkpoint`` writes there.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="promolift-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="promolift-"))
+    return (configured or sc.getCheckpointDir()).rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
