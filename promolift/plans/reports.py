@@ -151,7 +151,7 @@ def campaign_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     windows = C.campaign_windows(inp.t.campaigns)
     span = windows.agg(F.min("baseline_start"), F.max("post_end")).first()
-    return C.campaign_daily_trend(inp.sales_detail(span[0], span[1]), inp.t.campaigns, windows)
+    return C.campaign_daily_trend(inp.product_sales(span[0], span[1]), inp.t.campaigns, windows)
 
 
 def promoted_channel_mix(spark: SparkSession, root: str) -> DataFrame:
