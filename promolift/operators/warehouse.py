@@ -124,10 +124,16 @@ def product_sales_lines(purchases: DataFrame, products: DataFrame, start=None, e
     )
 
 
+SHOPPER_ATTRIBUTES = [
+    "home_address", "customer_long", "customer_lat", "email", "age", "gender", "account_created_date",
+    "is_vip_membership", "family_size", "occupation", "annual_salary_estimate", "ad_group",
+]
+
+
 def sales_detail(
     purchases: DataFrame,
     products: DataFrame,
-    shoppers: DataFrame,
+    shoppers: DataFrame | None,
     stores: DataFrame,
     cities: DataFrame,
     start=None,
@@ -158,16 +164,20 @@ def sales_detail(
             F.col("c.lat").alias("city_lat"), F.col("c.long").alias("city_long"),
         )
     )
-    shop = shoppers.select(
-        F.col("customer_id").alias("_cid"), "home_address", F.col("longitude").alias("customer_long"),
-        F.col("latitude").alias("customer_lat"), "email", "age", "gender", "account_created_date",
-        "is_vip_membership", "family_size", "occupation", "annual_salary_estimate", "ad_group",
-    )
     joined = (
         summed.join(prod, summed.product_id == prod._pid, "left")
         .join(store_dim, summed.store_id == store_dim._sid, "left")
-        .join(shop, summed.customer_id == shop._cid, "left")
     )
+    if shoppers is not None:
+        shop = shoppers.select(
+            F.col("customer_id").alias("_cid"), "home_address", F.col("longitude").alias("customer_long"),
+            F.col("latitude").alias("customer_lat"), "email", "age", "gender", "account_created_date",
+            "is_vip_membership", "family_size", "occupation", "annual_salary_estimate", "ad_group",
+        )
+        joined = joined.join(shop, summed.customer_id == shop._cid, "left")
+    else:
+        # Rollups that never read shopper attributes skip the shopper join.
+        joined = joined.select("*", *[F.lit(None).alias(c) for c in SHOPPER_ATTRIBUTES])
     return joined.select(
         F.col("sale_date").alias("date"), "product_id", "purchase_type", "product_name", "category",
         "brand", "order_id", "number_of_items", "retail_price", "retail_cost",

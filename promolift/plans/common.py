@@ -29,6 +29,11 @@ class Inputs:
         t = self.t
         return warehouse.sales_detail(t.purchases, t.products, t.shoppers, t.stores, t.cities, start, end)
 
+    def store_sales(self, start=None, end=None) -> DataFrame:
+        """Sales detail rows without shopper attributes (no shopper join), for store and product rollups."""
+        t = self.t
+        return warehouse.sales_detail(t.purchases, t.products, None, t.stores, t.cities, start, end)
+
     def product_sales(self, start=None, end=None) -> DataFrame:
         """Sales detail rows with product columns only, for product-level rollups."""
         t = self.t

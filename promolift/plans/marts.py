@@ -22,17 +22,17 @@ from promolift.plans.common import Inputs, resolve
 
 def store_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily orders, shoppers, units, revenue, goods cost and margin per store and channel."""
-    return dashboards.store_daily_sales(Inputs(spark, root).sales_detail())
+    return dashboards.store_daily_sales(Inputs(spark, root).store_sales())
 
 
 def city_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue per city and channel with the city's coordinates."""
-    return dashboards.city_daily_sales(Inputs(spark, root).sales_detail())
+    return dashboards.city_daily_sales(Inputs(spark, root).store_sales())
 
 
 def category_brand_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Daily sales per category, brand and channel."""
-    return dashboards.category_brand_daily_sales(Inputs(spark, root).sales_detail())
+    return dashboards.category_brand_daily_sales(Inputs(spark, root).store_sales())
 
 
 def shopper_profile_sales(spark: SparkSession, root: str) -> DataFrame:
