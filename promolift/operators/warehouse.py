@@ -124,10 +124,13 @@ def product_sales_lines(purchases: DataFrame, products: DataFrame, start=None, e
     )
 
 
-SHOPPER_ATTRIBUTES = [
-    "home_address", "customer_long", "customer_lat", "email", "age", "gender", "account_created_date",
-    "is_vip_membership", "family_size", "occupation", "annual_salary_estimate", "ad_group",
-]
+# Shopper attributes carried by the sales detail, with the types they have in the shopper table.
+SHOPPER_ATTRIBUTES = {
+    "home_address": "string", "customer_long": "double", "customer_lat": "double", "email": "string",
+    "age": "bigint", "gender": "string", "account_created_date": "date", "is_vip_membership": "bigint",
+    "family_size": "bigint", "occupation": "string", "annual_salary_estimate": "bigint",
+    "ad_group": "bigint",
+}
 
 
 def sales_detail(
@@ -177,7 +180,9 @@ def sales_detail(
         joined = joined.join(shop, summed.customer_id == shop._cid, "left")
     else:
         # Rollups that never read shopper attributes skip the shopper join.
-        joined = joined.select("*", *[F.lit(None).alias(c) for c in SHOPPER_ATTRIBUTES])
+        joined = joined.select(
+            "*", *[F.lit(None).cast(t).alias(c) for c, t in SHOPPER_ATTRIBUTES.items()]
+        )
     return joined.select(
         F.col("sale_date").alias("date"), "product_id", "purchase_type", "product_name", "category",
         "brand", "order_id", "number_of_items", "retail_price", "retail_cost",

@@ -73,6 +73,15 @@ def test_sales_detail_sums_repeated_lines_and_keeps_unknown_products(spark):
     assert rows[0].number_of_items == 5 and rows[0].retail_price is None and rows[0].total_price is None
 
 
+def test_sales_detail_without_shoppers_keeps_the_schema(spark):
+    purchases = table(spark, "purchases", [purchase("2024-01-10", 77, 2)])
+    dims = {n: table(spark, n, []) for n in ("products", "shoppers", "stores", "cities")}
+    full = warehouse.sales_detail(purchases, dims["products"], dims["shoppers"], dims["stores"], dims["cities"])
+    slim = warehouse.sales_detail(purchases, dims["products"], None, dims["stores"], dims["cities"])
+    assert slim.schema.simpleString() == full.schema.simpleString()
+    assert slim.collect()[0].number_of_items == 2
+
+
 def test_age_band_edges(spark):
     df = spark.createDataFrame([(19,), (20,), (59,), (60,), (None,)], "age long")
     assert [r[0] for r in df.select(age_band("age")).collect()] == ["<19", "20 - 29", "40 - 59", "60+", None]
