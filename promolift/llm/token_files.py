@@ -36,33 +36,47 @@ from promolift.llm.words import slices
 #: Frequencies of a table add up to 2 to this power.
 BITS = 20
 LANES = 4096
-BLOCK_TOKENS, FILE_TOKENS = 1 << 20, 8 << 20
+BLOCK_TOKENS, FILE_TOKENS = 1 << 20, 4 << 20
 LOW, HALF = np.uint64(1 << 31), np.uint64(32)
 PIECE = re.compile(f"[^{BLANK}]+")
 
 
 class WordEncoder:
-    """Encode texts with a tokenizer that drops white space, each distinct piece between white space once."""
+    """Encode texts with a tokenizer that ignores case and white space, each distinct word form once."""
 
     def __init__(self, source: str):
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.forms: dict[str, bytes] = {}
+
+    @staticmethod
+    def form(piece: str) -> tuple[str, str]:
+        """A word in lower case, and the stops after it, which are tokens of their own."""
+        if "<|" in piece or max(piece) >= "\u0130":
+            return piece, ""
+        piece = piece.lower()
+        word = piece.rstrip(".,")
+        return (word, piece[len(word) :]) if word[-1:].isalpha() else (piece, "")
 
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """Ids of each text and the end id, as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if max(len(self.known), len(self.forms)) > REMEMBERED:
+            self.known, self.forms = {}, {"": b""}
         split = [PIECE.findall(t) for t in texts]
-        missing = [p for p in set().union(*split) if p not in self.known]
-        for piece, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        missing = {p: self.form(p) for p in set().union(*split) if p not in self.known}
+        new = [w for w in set().union(*missing.values()) if w not in self.forms]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.forms[word] = np.array(found.ids, "<u4").tobytes()
+        for piece, (word, stops) in missing.items():
+            self.known[piece] = self.forms[word] + self.forms[stops]
         last = end.to_bytes(4, "little")
         out = [b"".join(map(self.known.__getitem__, pieces)) + last for pieces in split]
-        for piece in missing:
-            if len(piece) > LONG:
-                del self.known[piece]
+        for piece in [p for p in missing if len(p) > LONG]:
+            del self.known[piece]
+        for word in [w for w in new if len(w) > LONG]:
+            del self.forms[word]
         return out
 
 
@@ -86,7 +100,9 @@ class Table:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> Table:
-        symbols, counts = np.unique(ids, return_counts=True)
+        counts = np.bincount(ids.astype(np.int64))
+        symbols = np.flatnonzero(counts)
+        counts = counts[symbols]
         if len(symbols) > 1 << (BITS - 1):
             raise ValueError("too many distinct ids for one table")
         scaled = np.maximum(counts * ((1 << BITS) - len(symbols)) // counts.sum(), 1)
@@ -107,7 +123,9 @@ class Table:
 
 
 def encode_block(table: Table, doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
-    place = np.searchsorted(table.symbols, ids)
+    number = np.zeros(int(table.symbols[-1]) + 1, np.int64)
+    number[table.symbols.astype(np.int64)] = np.arange(len(table.symbols))
+    place = number[ids.astype(np.int64)]
     frequency, begin = table.frequencies[place], table.begin[place]
     lanes = max(1, min(LANES, len(ids) // 64))
     state = np.full(lanes, LOW)
@@ -220,5 +238,7 @@ def read_token_files(directory: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    by_file = directory.repartition("file").sortWithinPartitions("file", "offset")
+    # A block is a short row but long work: without a number, all of them would be read by one task.
+    tasks = max(1, directory.count() // 4)
+    by_file = directory.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return by_file.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
