@@ -21,6 +21,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from promolift.llm.bpe import BLANK, LONG, REMEMBERED, read_text
+from promolift.llm.bpe import BLANK, LONG, REMEMBERED, byte_symbols, read_text
 from promolift.llm.stores import new_file, read_range
 from promolift.llm.words import slices
 
@@ -48,13 +49,15 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
         self.known: dict[str, bytes] = {}
         self.forms: dict[str, bytes] = {}
 
     @staticmethod
     def form(piece: str) -> tuple[str, str]:
         """A word in lower case, and the stops after it, which are tokens of their own."""
-        if "<|" in piece or max(piece) >= "\u0130":
+        if "<|" in piece or not (piece.isascii() or max(piece) < "\u0130"):
             return piece, ""
         piece = piece.lower()
         word = piece.rstrip(".,")
@@ -67,8 +70,15 @@ class WordEncoder:
         split = [PIECE.findall(t) for t in texts]
         missing = {p: self.form(p) for p in set().union(*split) if p not in self.known}
         new = [w for w in set().union(*missing.values()) if w not in self.forms]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.forms[word] = np.array(found.ids, "<u4").tobytes()
+        # Words of plain letters need no normalising or splitting, which take most of the time: the model encodes them at once.
+        plain = [w for w in new if w.isalpha() and (w.isascii() or max(w) < "\u0130") and w == w.lower()]
+        for word in plain:
+            symbols = word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols)
+            ids = [token.id for token in self.model.tokenize(symbols)]
+            self.forms[word] = pack(f"<{len(ids)}I", *ids)
+        others = [w for w in new if w not in self.forms]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.forms[word] = pack(f"<{len(found.ids)}I", *found.ids)
         for piece, (word, stops) in missing.items():
             self.known[piece] = self.forms[word] + self.forms[stops]
         last = end.to_bytes(4, "little")

@@ -26,7 +26,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Null, empty, blank and odd texts that every operator has to take.
 ODD = [None, "", " \n\t ", "one", "é ß 中文 \x00", "x" * 5000, "a " * 3000]
 PIECES = ["a", "AAA", " ", "  ", "\n", "\t", "\r\n", "'s", "'LL", "é", "É", "é", " ", " ", "\x1c", "中", "½", "123", "!!.,",
-          "<|endoftext|>", "<|endof", "🙂", "​", "Σ", "don't", "\x00", "İ", "word."]
+          "<|endoftext|>", "<|endof", "🙂", "​", "Σ", "don't", "\x00", "İ", "word.", "Ünïcödé", "thatioued", "ª"]
 
 
 def vocabulary(name: str) -> str:
