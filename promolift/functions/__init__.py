@@ -1,4 +1,4 @@
-"""Scalar column expressions and join-sizing helpers."""
+"""Scalar column expressions."""
 
 from promolift.functions.columns import (
     age_band,
@@ -8,11 +8,9 @@ from promolift.functions.columns import (
     split_part,
     utc_date,
 )
-from promolift.functions.sizing import broadcast_if_small
 
 __all__ = [
     "age_band",
-    "broadcast_if_small",
     "month_start",
     "product_id_from_uri",
     "ratio",

@@ -49,6 +49,5 @@ def ratio(num: Column | str, den: Column | str) -> Column:
 def product_id_from_uri(uri: Column | str) -> Column:
     """Numeric product id of a clean product page address ``/product/<digits>``, else null."""
     c = F.col(uri) if isinstance(uri, str) else uri
-    digits = F.regexp_extract(c, r"^/product/([0-9]+)$", 1)
-    return F.when(c.rlike(r"^/product/[0-9]{1,18}$"), digits.cast("long"))
+    return F.regexp_extract(c, r"\A/product/([0-9]+)\z", 1).try_cast("long")
 

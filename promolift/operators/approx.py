@@ -1,6 +1,6 @@
 """Approximate dashboard tiles: sketches merged map-side, so hot groups never gather in one task.
 
-``approx_count_distinct`` is HyperLogLog++ and ``percentile_approx`` a
+Distinct counts are HyperLogLog sketches, which are exact in small groups, and ``percentile_approx`` a
 mergeable quantile summary; both aggregate partially per task before the
 shuffle.
 """
@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 
 from promolift.operators.traffic import clean_product_views
 
-# Relative standard deviation of the distinct-count sketch: a 5% allowance is
-# five standard errors.
-DISTINCT_RSD = 0.01
+# Logarithm of the number of sketch registers: a standard error under 1%.
+DISTINCT_BITS = 14
 # Quantile accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_shoppers(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_shoppers(purchases: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
     """Approximate distinct shoppers and exact line count per (sale day, store)."""
     return purchases.groupBy("sale_date", "store_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("shoppers_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", bits)).cast("double").alias("shoppers_approx"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -47,9 +46,9 @@ def approx_basket_size_quantiles(purchases: DataFrame, accuracy: int = QUANTILE_
     )
 
 
-def approx_product_viewers(web_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_product_viewers(web_events: DataFrame, bits: int = DISTINCT_BITS) -> DataFrame:
     """Exact views and approximate distinct viewers per (product, month)."""
     return clean_product_views(web_events).groupBy("product_id", "month").agg(
         F.count(F.lit(1)).alias("views"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", bits)).cast("double").alias("viewers_approx"),
     )

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolift.functions.sizing import broadcast_if_small
 from promolift.session import materialize
 from promolift.operators.warehouse import OFFLINE_COSTS
 
@@ -88,7 +87,7 @@ def window_days(windows: DataFrame, *periods: str) -> DataFrame:
     days = parts[0]
     for extra in parts[1:]:
         days = days.unionByName(extra)
-    return broadcast_if_small(days)
+    return days
 
 
 def period_sales(product_daily: DataFrame, windows: DataFrame, own_campaign_only: bool = False) -> DataFrame:
@@ -265,7 +264,9 @@ def campaign_summary(product_daily: DataFrame, windows: DataFrame, one_row_per_p
         .groupBy(RC)
         .agg(*[F.max(c).alias(c) for c in header_cols])
     )
-    return sums.join(header, RC, "inner").select(*SUMMARY_COLUMNS)
+    # Every campaign has all three scopes, also one that no product falls in.
+    scopes = header.withColumn("is_halo_effect", F.explode(F.array(F.lit("0"), F.lit("1"), F.lit("all"))))
+    return scopes.join(sums, [RC, "is_halo_effect"], "left").select(*SUMMARY_COLUMNS)
 
 
 def campaign_roi(summary: DataFrame) -> DataFrame:
@@ -291,11 +292,12 @@ def campaign_roi(summary: DataFrame) -> DataFrame:
 def top_products_by_lift(report: DataFrame, k: int = 10) -> DataFrame:
     """Per campaign, the ``k`` product rows with the largest incremental revenue.
 
-    The rank filter is planned as a per-partition group limit before the
+    Increments are ranked to six decimals, so that noise in sums of doubles
+    does not part equal ones. The rank filter is planned as a per-partition group limit before the
     shuffle, so only ``k`` rows per campaign and task move.
     """
     w = Window.partitionBy(RC).orderBy(
-        F.col("incremental_revenue").desc(), F.col("product_id").asc(),
+        F.round("incremental_revenue", 6).desc(), F.col("product_id").asc(),
         F.col("is_included_in_campaign").desc(), F.col("discount").asc_nulls_first(),
     )
     return (
@@ -315,7 +317,7 @@ def campaign_daily_trend(sales_detail: DataFrame, campaigns: DataFrame, windows:
     Sales are first summed per (day, product), then matched to the campaigns
     whose baseline-to-post span covers the day.
     """
-    days = broadcast_if_small(
+    days = (
         windows.select(
             F.col("campaign_id").alias(RC), "campaign_start", "campaign_end",
             F.explode(F.sequence("baseline_start", "post_end")).alias("date"),
@@ -326,7 +328,7 @@ def campaign_daily_trend(sales_detail: DataFrame, campaigns: DataFrame, windows:
             .otherwise("post").alias("period"),
         )
     )
-    promoted = broadcast_if_small(
+    promoted = (
         campaigns.select(F.col("campaign_id").alias(RC), F.explode("product_ids").alias("product_id"))
         .where(F.col("product_id").isNotNull())
         .distinct()
@@ -360,7 +362,7 @@ def promoted_channel_mix(product_sales: DataFrame, campaigns: DataFrame, windows
     summed per (day, product, channel) before meeting the bounded window and
     promoted-product tables, so the hot flagship store never gathers in a task.
     """
-    days = broadcast_if_small(
+    days = (
         windows.select(
             F.col("campaign_id").alias(RC), "campaign_start", "campaign_end",
             F.explode(F.sequence("baseline_start", "post_end")).alias("date"),
@@ -371,7 +373,7 @@ def promoted_channel_mix(product_sales: DataFrame, campaigns: DataFrame, windows
             .otherwise("post").alias("period"),
         )
     )
-    promoted = broadcast_if_small(
+    promoted = (
         campaigns.select(F.col("campaign_id").alias(RC), F.explode("product_ids").alias("product_id"))
         .where(F.col("product_id").isNotNull())
         .distinct()
@@ -389,5 +391,30 @@ def promoted_channel_mix(product_sales: DataFrame, campaigns: DataFrame, windows
         F.coalesce(F.sum(F.when(instore, F.col("_revenue"))), F.lit(0.0)).alias("instore_revenue"),
         F.coalesce(F.sum(F.when(~instore, F.col("_revenue"))), F.lit(0.0)).alias("online_revenue"),
     )
+    measures = [c for c in sums.columns if c not in (RC, "period")]
+    sums = days.select(RC, "period").distinct().join(sums, [RC, "period"], "left").fillna(0, measures)
     total = F.col("instore_revenue") + F.col("online_revenue")
     return sums.withColumn("online_share", F.when(total != 0, F.col("online_revenue") / total))
+
+
+def campaign_shopper_retention(purchases: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign: buyers of its promoted products, those new to them, and new buyers who came back afterwards.
+
+    Purchases are reduced to one row per shopper, product and day before they
+    meet the campaign plans, and then to one row per campaign and shopper.
+    """
+    promoted = campaigns.select("campaign_id", "start_date", "end_date", F.explode("product_ids").alias("product_id")).distinct()
+    bought = purchases.where("customer_id IS NOT NULL AND number_of_items > 0").select("customer_id", "product_id", "sale_date").distinct()
+    during = F.col("sale_date").between(F.col("start_date"), F.col("end_date"))
+    shoppers = bought.join(promoted, "product_id").groupBy("campaign_id", "customer_id").agg(
+        F.max(during.cast("int")).alias("_during"),
+        F.max((F.col("sale_date") < F.col("start_date")).cast("int")).alias("_before"),
+        F.max((F.col("sale_date") > F.col("end_date")).cast("int")).alias("_after"),
+    )
+    new = (F.col("_during") == 1) & (F.col("_before") == 0)
+    counts = shoppers.groupBy("campaign_id").agg(
+        F.count_if(F.col("_during") == 1).alias("buyers"), F.count_if(new).alias("new_buyers"),
+        F.count_if(new & (F.col("_after") == 1)).alias("kept_buyers"),
+    )
+    every = campaigns.select("campaign_id").join(counts, "campaign_id", "left").fillna(0)
+    return every.withColumn("retention", F.when(F.col("new_buyers") != 0, F.col("kept_buyers") / F.col("new_buyers")))

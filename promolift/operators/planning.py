@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.functions.columns import ratio
-from promolift.functions.sizing import broadcast_if_small
 from promolift.operators.ingest import AD_COLUMNS, PURCHASE_COLUMNS
+from promolift.operators.warehouse import spread
 
 # Public holidays that drive demand in the sales span.
 HOLIDAYS = [
@@ -63,10 +63,9 @@ def ad_unit_metrics(ad_placements: DataFrame) -> DataFrame:
 def active_discount(purchases: DataFrame, campaign_products: DataFrame) -> DataFrame:
     """Each till line with the discount of every campaign promoting its product on its sale day.
 
-    The campaign-product table is bounded by the plans, so it is broadcast
-    after a size check and matched by product with a date-range condition.
+    Matched by product with a date-range condition.
     """
-    cp = broadcast_if_small(
+    cp = (
         campaign_products.select(
             F.col("product_id").alias("_cp_product"), "start_date", "end_date", "campaign_id", "discount"
         )
@@ -87,7 +86,7 @@ def inventory_position(purchases: DataFrame, store_ids: list, products: DataFram
     Days do not carry stock over.
     """
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    grid = products.select(
+    grid = spread(products.select("product_id")).select(
         "product_id",
         F.explode(F.array(*[F.lit(s).cast("long") for s in store_ids])).alias("store_id"),
     ).select("product_id", "store_id", F.explode(F.sequence(lo, hi)).alias("date"))

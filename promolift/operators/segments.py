@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolift.functions.columns import age_band
-from promolift.functions.sizing import broadcast_if_small
 from promolift.operators.campaigns import RC, product_campaign_cost, window_days
 from promolift.operators.warehouse import OFFLINE_COSTS
 from promolift.session import materialize
@@ -37,20 +36,24 @@ TRAINING_PARTITIONS = 4
 def segment_period_sales(sales_detail: DataFrame, product_daily: DataFrame, windows: DataFrame) -> DataFrame:
     """In-store sales per (campaign, period, product, segment) over the baseline and post windows.
 
-    Each sale takes the discount of every campaign live for its product that
-    day (once per campaign entry, not per sales channel), or 0.
+    Within the measured campaign's own days, each sale takes the discount of
+    every campaign live for its product that day (once per campaign entry, not
+    per sales channel). All other sales count once with discount 0.
     """
-    days = window_days(windows, "baseline", "post")
+    span = windows.select(F.col("campaign_id").alias(RC), "campaign_start", "campaign_end")
+    live = F.col("date").between(F.col("campaign_start"), F.col("campaign_end"))
+    days = window_days(windows, "baseline", "post").join(span, RC)
+    days = days.withColumn("_live", F.when(live, F.col("date"))).drop("campaign_start", "campaign_end")
     sales = sales_detail.where(F.col("purchase_type") == "instore").join(days, "date")
-    discounts = broadcast_if_small(
+    discounts = (
         product_daily.where(F.col("campaign_id").isNotNull())
         .select("date", "product_id", "campaign_id", "discount")
         .distinct()
-        .select("date", "product_id", F.col("discount").alias("_discount"))
+        .select(F.col("date").alias("_live"), "product_id", F.col("discount").alias("_discount"))
     )
     d = F.coalesce(F.col("_discount"), F.lit(0.0))
     return (
-        sales.join(discounts, ["date", "product_id"], "left")
+        sales.join(discounts, ["_live", "product_id"], "left")
         .withColumn("age_group", age_band("age"))
         .groupBy(RC, "period", "product_id", *SEGMENT)
         .agg(
@@ -107,7 +110,7 @@ def segment_features(sales_detail: DataFrame, product_daily: DataFrame, windows:
 def _stable(features: DataFrame) -> DataFrame:
     """Fix partitioning and row order, which k-means' random initialisation depends on."""
     keys = [RC, *SEGMENT]
-    return features.repartitionByRange(TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys)
+    return features.repartition(TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys)
 
 
 def segment_pipeline(k: int = K, seed: int = SEED, empty_columns: tuple[str, ...] = ()) -> Pipeline:
@@ -155,7 +158,8 @@ def train_segments(features: DataFrame, model_path: str, k: int = K, seed: int =
     empty = tuple(c for c in NUMERIC_FEATURES if present[c] == 0)
     model = segment_pipeline(k, seed, empty).fit(stable)
     model.write().save(model_path)
-    labels = assign_clusters(model, stable)
+    labels = assign_clusters(model, materialize(stable))
+    stable.unpersist()
     return model, labels
 
 

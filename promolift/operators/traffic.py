@@ -148,16 +148,14 @@ def web_sales_attribution(web_users: DataFrame, web_events: DataFrame, web_order
     Each completed item is credited to the traffic source of the buyer's
     latest page view of that product at or before the purchase; without such
     a view, to the source the buyer signed up through; with no known buyer,
-    to an unknown source. Views are first reduced to the latest one per
-    (user, product, day, source), so a heavy crawler does not inflate the
-    as-of step, which runs as a running ``last`` over each (user, product)
+    to an unknown source. The as-of step runs as a running ``last`` over each (user, product)
     timeline.
     """
     views = (
         clean_product_views(web_events)
         .where(F.col("user_id").isNotNull())
-        .groupBy("user_id", "product_id", utc_date("created_at").alias("_day"), "traffic_source")
-        .agg(F.max("created_at").alias("ts"))
+        .select("user_id", "product_id", F.col("created_at").alias("ts"), "traffic_source")
+        .distinct()
         .select("user_id", "product_id", "ts", F.col("traffic_source").alias("_view_src"),
                 F.lit(None).cast("double").alias("sale_price"), F.lit(None).cast("long").alias("order_id"),
                 F.lit(0).alias("_is_item"))
@@ -186,3 +184,31 @@ def web_sales_attribution(web_users: DataFrame, web_events: DataFrame, web_order
         F.count_distinct("order_id").alias("orders"),
         F.sum("sale_price").alias("revenue"),
     )
+
+
+def web_session_funnel(web_events: DataFrame) -> DataFrame:
+    """Per day and traffic source: sessions, and how many viewed a product, then filled a cart, then purchased.
+
+    A session belongs to the day and source of its first event. Steps follow
+    the sequence numbers, whatever order the events arrived in. Each step is a
+    minimum per session, so long sessions are reduced before the shuffle.
+    """
+    at = F.col("sequence_number")
+
+    def first_after(event: str, step: str | None = None):
+        hit = F.col("event_type") == event
+        return F.min(F.when(hit & (at > F.col(step)) if step else hit, at))
+
+    events = web_events.select("session_id", "sequence_number", "id", "event_type", utc_date("created_at").alias("day"), "traffic_source")
+    start = events.groupBy("session_id").agg(
+        F.min(F.struct("sequence_number", "id", "day", "traffic_source")).alias("_start"), first_after("product").alias("_viewed"),
+    )
+    later = events.where(F.col("event_type").isin("cart", "purchase"))
+    carts = later.join(start, "session_id").groupBy("session_id").agg(first_after("cart", "_viewed").alias("_carted"))
+    bought = later.join(carts, "session_id").groupBy("session_id").agg(first_after("purchase", "_carted").alias("_purchased"))
+    steps = start.join(carts, "session_id", "left").join(bought, "session_id", "left")
+    counts = steps.groupBy(F.col("_start.day").alias("day"), F.col("_start.traffic_source").alias("traffic_source")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("_viewed").alias("viewed"),
+        F.count("_carted").alias("carted"), F.count("_purchased").alias("purchased"),
+    )
+    return counts.withColumn("conversion", ratio("purchased", "sessions"))

@@ -340,31 +340,26 @@ def campaign_cost_trailing(
     interval contains either end of the window (a campaign lying strictly
     inside it is left out); rows are dated ``as_of``.
     """
-    ends = F.broadcast(
-        as_of.select(F.col("date").cast("date").alias("date")).distinct()
-        .withColumn("_lo", F.date_sub("date", lookback_days))
-    )
+    ends = as_of.select(F.col("date").cast("date").alias("date")).distinct().withColumn("_lo", F.date_sub("date", lookback_days))
+    days = ends.select("date", F.explode(F.sequence("_lo", "date")).alias("_day"))
+    edges = ends.select("date", F.explode(F.array("_lo", "date")).alias("_day"))
     cp = campaign_products_df
-    live = cp.join(
-        ends,
-        ((F.col("_lo") >= F.col("start_date")) & (F.col("_lo") <= F.col("end_date")))
-        | ((F.col("date") >= F.col("start_date")) & (F.col("date") <= F.col("end_date"))),
-        "inner",
-    )
+    intervals = cp.where("start_date <= end_date").select("start_date", "end_date").distinct()
+    intervals = intervals.withColumn("_day", F.explode(F.sequence("start_date", "end_date")))
+    live = cp.join(intervals.join(edges, "_day").drop("_day").distinct(), ["start_date", "end_date"])
     counts = cp.groupBy("campaign_id").agg(F.count_distinct("product_id").cast("long").alias("count_product"))
-    live = live.join(counts, "campaign_id", "left").drop("_lo")
+    live = live.join(counts, "campaign_id", "left")
 
-    day_budget = allocate_budget(budget_rows_df)
+    wanted = days.select(F.col("_day").alias("date")).distinct()
     budget = (
-        day_budget.withColumnRenamed("date", "_day")
-        .join(ends, (F.col("_day") >= F.col("_lo")) & (F.col("_day") <= F.col("date")))
+        allocate_budget(budget_rows_df.join(wanted, "date", "left_semi")).withColumnRenamed("date", "_day")
+        .join(days, "_day")
         .groupBy("date", "campaign_id", "agency_or_specialist", "product_id")
         .agg(*[F.sum(c).alias(c) for c in OFFLINE_COSTS])
     )
-    day_ads = ad_channel_metrics(ads)
     ad = (
-        day_ads.withColumnRenamed("date", "_day")
-        .join(ends, (F.col("_day") >= F.col("_lo")) & (F.col("_day") <= F.col("date")))
+        ad_channel_metrics(ads.join(wanted, "date", "left_semi")).withColumnRenamed("date", "_day")
+        .join(days, "_day")
         .groupBy("date", "campaign_id", "ad_group", "product_id", "agency_or_specialist")
         .agg(*[F.sum(c).alias(c) for c in AD_METRIC_COLUMNS])
     )
@@ -385,6 +380,11 @@ def product_day_costs(campaign_cost_df: DataFrame, start=None, end=None) -> Data
 # --------------------------------------------------------------------------- product daily
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table over as many tasks as a shuffle has, before each row is expanded many times."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns[:1])
+
+
 def day_spine(products: DataFrame, days: list[tuple]) -> DataFrame:
     """Every catalogue product on every day of the given inclusive ranges.
 
@@ -394,7 +394,7 @@ def day_spine(products: DataFrame, days: list[tuple]) -> DataFrame:
     """
     seqs = [F.sequence(_d(lo), _d(hi)) for lo, hi in days]
     dates = seqs[0] if len(seqs) == 1 else F.array_distinct(F.flatten(F.array(*seqs)))
-    return products.select(
+    return spread(products).select(
         "product_id", "product_name", "category", "brand",
         F.col("retail_price").alias("_list_price"), F.col("cost").alias("_list_cost"),
         F.explode(dates).alias("date"),

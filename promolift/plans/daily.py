@@ -35,6 +35,12 @@ def build_product_daily(
     return replace_partitions(df, path, "date", day_list(start, end), cluster_by=["product_id"])
 
 
+def _logged(written: Written, path: str) -> Written:
+    """Store the rows written per requested day beside the table; a rerun replaces the rows of its days."""
+    replace_partitions(written.log, f"{path}_load_log", "date")
+    return written
+
+
 def _in(written: Written, start, end) -> DataFrame:
     return written.table.where(F.col("date").between(F.lit(start), F.lit(end)))
 
@@ -44,7 +50,7 @@ def load_sales_detail(spark: SparkSession, root: str, start=None, end=None, path
     inp = Inputs(spark, root)
     start, end = resolve(inp.sales_span(), start, end)
     path = path or f"{run_dir(spark, 'sales_detail')}/sales_detail"
-    return _in(build_sales_detail(inp, path, start, end), start, end)
+    return _in(_logged(build_sales_detail(inp, path, start, end), path), start, end)
 
 
 def load_campaign_cost(spark: SparkSession, root: str, start=None, end=None, path: str | None = None) -> DataFrame:
@@ -52,7 +58,7 @@ def load_campaign_cost(spark: SparkSession, root: str, start=None, end=None, pat
     inp = Inputs(spark, root)
     start, end = resolve(inp.campaign_span(), start, end)
     path = path or f"{run_dir(spark, 'campaign_cost')}/campaign_cost"
-    return _in(build_campaign_cost(inp, path, start, end), start, end)
+    return _in(_logged(build_campaign_cost(inp, path, start, end), path), start, end)
 
 
 def load_product_daily(spark: SparkSession, root: str, start=None, end=None, path: str | None = None) -> DataFrame:
@@ -62,14 +68,14 @@ def load_product_daily(spark: SparkSession, root: str, start=None, end=None, pat
     path = path or f"{run_dir(spark, 'product_daily')}/product_daily"
     sd = inp.product_sales(start, end)
     cc = inp.campaign_cost(start, end)
-    return _in(build_product_daily(inp, path, start, end, sd, cc), start, end)
+    return _in(_logged(build_product_daily(inp, path, start, end, sd, cc), path), start, end)
 
 
 def load_row_counts(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Load log of sales detail: rows per requested day, 0 for a day without rows."""
     inp = Inputs(spark, root)
     start, end = resolve(inp.sales_span(), start, end)
-    return partition_row_counts(inp.sales_detail(start, end), "date", day_list(start, end))
+    return partition_row_counts(inp.product_sales(start, end), "date", day_list(start, end))
 
 
 def run_daily_layers(spark: SparkSession, root: str, start=None, end=None, warehouse_dir: str | None = None) -> DataFrame:
@@ -92,9 +98,7 @@ def run_daily_layers(spark: SparkSession, root: str, start=None, end=None, wareh
         for name, w in (("sales_detail", sd), ("campaign_cost", cc), ("product_daily", pdl))
     ]
     out = logs[0].unionByName(logs[1]).unionByName(logs[2])
-    log_path = f"{base}/_load_log"
-    out.write.mode("append").parquet(log_path)
-    return out
+    return replace_partitions(out, f"{base}/load_log", "date").table
 
 
 # Reference SQL (DuckDB) for the sales detail over every sale day: distinct

@@ -23,13 +23,13 @@ def ingest_purchases(spark: SparkSession, root: str, out_dir: str | None = None)
     """
     t = Inputs(spark, root).t
     out_dir = out_dir or run_dir(spark, "ingest_purchases")
-    checked = I._purchase_checks(t.purchases, t.products, t.stores).persist()
+    checked = I._purchase_checks(t.purchases, t.products, t.stores)
     good = checked.where(F.size("reasons") == 0).select(*I.PURCHASE_COLUMNS)
     bad = checked.where(F.size("reasons") > 0)
     written = replace_partitions(good, f"{out_dir}/purchases", "sale_date", cluster_by=["store_id", "order_id"])
-    bad.write.parquet(f"{out_dir}/purchases_quarantine")
-    written.log.write.parquet(f"{out_dir}/purchases_load_log")
-    checked.unpersist()
+    days = [r[0] for r in t.purchases.select("sale_date").distinct().collect()]
+    replace_partitions(bad, f"{out_dir}/purchases_quarantine", "sale_date", days, cluster_by=["order_id"])
+    replace_partitions(written.log, f"{out_dir}/purchases_load_log", "sale_date")
     return written.table
 
 
@@ -37,10 +37,10 @@ def ingest_campaigns(spark: SparkSession, root: str, out_dir: str | None = None)
     """Campaign plans unnested to one row per promoted product; unpaired plans quarantined whole."""
     t = Inputs(spark, root).t
     out_dir = out_dir or run_dir(spark, "ingest_campaigns")
-    I.quarantined_campaigns(t.campaigns).write.parquet(f"{out_dir}/campaigns_quarantine")
+    ids = [r[0] for r in t.campaigns.select("campaign_id").collect()]
+    replace_partitions(I.quarantined_campaigns(t.campaigns), f"{out_dir}/campaigns_quarantine", "campaign_id", ids)
     rows = I.campaign_products(t.campaigns, t.budget_log)
-    rows.write.parquet(f"{out_dir}/campaign_products")
-    return spark.read.schema(rows.schema).parquet(f"{out_dir}/campaign_products")
+    return replace_partitions(rows, f"{out_dir}/campaign_products", "campaign_id", ids).table
 
 
 def ingest_budget_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -56,7 +56,8 @@ def ingest_ad_placements(spark: SparkSession, root: str, out_dir: str | None = N
     t = Inputs(spark, root).t
     out_dir = out_dir or run_dir(spark, "ingest_ad_placements")
     good, bad = I.split_ad_placements(t.ad_placements, t.campaigns)
-    bad.write.parquet(f"{out_dir}/ads_quarantine")
+    days = [r[0] for r in t.ad_placements.select("date").distinct().collect()]
+    replace_partitions(bad, f"{out_dir}/ads_quarantine", "date", days)
     return replace_partitions(good, f"{out_dir}/ads", "date", cluster_by=["campaign_id"]).table
 
 

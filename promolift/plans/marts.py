@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.functions.columns import utc_date
-from promolift.operators import approx, dashboards, planning, quality, traffic, warehouse
+from promolift.operators import approx, campaigns, dashboards, planning, quality, traffic, warehouse
 from promolift.plans import daily as _d
 from promolift.plans.common import Inputs, resolve
 
@@ -606,3 +606,40 @@ SELECT k.product_id, k.month, CAST(coalesce(va.views, 0) AS BIGINT) AS views,
        CASE WHEN coalesce(va.views, 0) <> 0 THEN coalesce(ia.units, 0) / va.views END AS conversion
 FROM k LEFT JOIN va USING (product_id, month) LEFT JOIN ia USING (product_id, month)
 WHERE k.product_id IN (SELECT product_id FROM products)"""
+
+
+def web_session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Daily funnel of web-shop sessions per traffic source."""
+    return traffic.web_session_funnel(Inputs(spark, root).t.web_events)
+
+
+# Reference SQL (DuckDB): sessions by first event, and the steps reached in sequence order.
+WEB_SESSION_FUNNEL_SQL = """
+WITH v AS (SELECT session_id, min(sequence_number) AS v FROM web_events WHERE event_type = 'product' GROUP BY 1),
+c AS (SELECT session_id, min(sequence_number) AS c FROM web_events JOIN v USING (session_id)
+      WHERE event_type = 'cart' AND sequence_number > v GROUP BY 1),
+p AS (SELECT session_id, min(sequence_number) AS p FROM web_events JOIN c USING (session_id)
+      WHERE event_type = 'purchase' AND sequence_number > c GROUP BY 1),
+s AS (SELECT DISTINCT ON (session_id) session_id, CAST(created_at AS DATE) AS day, traffic_source
+      FROM web_events ORDER BY session_id, sequence_number, id)
+SELECT day, traffic_source, count(*) AS sessions, count(v) AS viewed, count(c) AS carted, count(p) AS purchased,
+       count(p) / count(*) AS conversion
+FROM s LEFT JOIN v USING (session_id) LEFT JOIN c USING (session_id) LEFT JOIN p USING (session_id) GROUP BY 1, 2"""
+
+
+def campaign_shopper_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers, new buyers and returning new buyers of every campaign's promoted products."""
+    t = Inputs(spark, root).t
+    return campaigns.campaign_shopper_retention(t.purchases, t.campaigns)
+
+
+# Reference SQL (DuckDB): buyers by campaign from all their purchases of promoted products.
+CAMPAIGN_SHOPPER_RETENTION_SQL = """
+WITH p AS (SELECT DISTINCT campaign_id, start_date, end_date, unnest(product_ids) AS product_id FROM campaigns),
+b AS (SELECT campaign_id, customer_id, bool_or(sale_date BETWEEN start_date AND end_date) AS during,
+             bool_or(sale_date < start_date) AS before, bool_or(sale_date > end_date) AS after
+      FROM purchases JOIN p USING (product_id) WHERE customer_id IS NOT NULL AND number_of_items > 0 GROUP BY 1, 2)
+SELECT campaign_id, count(*) FILTER (during) AS buyers, count(*) FILTER (during AND NOT before) AS new_buyers,
+       count(*) FILTER (during AND NOT before AND after) AS kept_buyers,
+       count(*) FILTER (during AND NOT before AND after) / nullif(count(*) FILTER (during AND NOT before), 0) AS retention
+FROM campaigns LEFT JOIN b USING (campaign_id) GROUP BY 1"""

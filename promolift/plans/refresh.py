@@ -42,15 +42,18 @@ def refresh_late_days(
 ) -> DataFrame:
     """Rebuild the sales-detail days touched after ``watermark``; return the whole table afterwards."""
     t = Tables(spark, root)
-    days = touched_days(t.purchases, watermark)
+    # Lines loaded while this runs are above the limit, so the next refresh still finds them.
+    limit = t.purchases.agg(F.max("ingested_at")).first()[0]
+    known = t.purchases.where(F.col("ingested_at") <= F.lit(limit))
+    days = touched_days(known, watermark)
     if days:
-        lines = t.purchases.where(F.col("sale_date").isin(days))
+        lines = known.where(F.col("sale_date").isin(days))
         rebuilt = warehouse.sales_detail(lines, t.products, t.shoppers, t.stores, t.cities).select(
             *warehouse.SALES_DETAIL_COLUMNS
         )
         table = replace_partitions(rebuilt, table_path, "date", requested=days, cluster_by=["product_id"]).table
     else:
         table = spark.read.parquet(table_path).select(*warehouse.SALES_DETAIL_COLUMNS)
-    newest = t.purchases.agg(F.max("ingested_at").alias("watermark"))
-    newest.write.mode("append").parquet(state_path)
+    if limit is not None and limit != last_watermark(spark, state_path):
+        spark.createDataFrame([(limit,)], WATERMARK_SCHEMA).write.mode("append").parquet(state_path)
     return table

@@ -64,7 +64,10 @@ class ReportInputs:
 
 
 def write_report(df: DataFrame, path: str, campaign_ids: list) -> Written:
-    return replace_partitions(df, path, C.RC, requested=campaign_ids, cluster_by=["product_id"] if "product_id" in df.columns else None)
+    """Replace the campaigns' rows of a report, and their row counts in the log beside it."""
+    written = replace_partitions(df, path, C.RC, requested=campaign_ids, cluster_by=["product_id"] if "product_id" in df.columns else None)
+    replace_partitions(written.log, f"{path}_load_log", C.RC)
+    return written
 
 
 def _campaign_ids(r: ReportInputs) -> list:
@@ -310,7 +313,7 @@ PRODUCT_INCREMENTAL_REVENUE_SQL = (
 TOP_PRODUCTS_BY_LIFT_SQL = (
     "WITH report AS (" + PRODUCT_REPORT_SQL + """),
 ranked AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY report_campaign_id ORDER BY incremental_revenue DESC,
+  SELECT *, CAST(row_number() OVER (PARTITION BY report_campaign_id ORDER BY round(incremental_revenue, 6) DESC,
                  product_id ASC, is_included_in_campaign DESC, discount ASC NULLS FIRST) AS BIGINT) AS rank
   FROM report WHERE incremental_revenue IS NOT NULL
 )
@@ -404,9 +407,10 @@ labelled AS (
 promoted AS (SELECT DISTINCT campaign_id AS rc, unnest(product_ids) AS product_id FROM campaigns),
 rows AS (
   SELECT l.rc, l.period, s.purchase_type, s.number_of_items, s.total_price
-  FROM sd s JOIN labelled l ON l.date = s.date
-  JOIN promoted p ON p.rc = l.rc AND p.product_id = s.product_id
-  WHERE s.purchase_type IN ('instore', 'online')
+  FROM labelled l LEFT JOIN (
+    SELECT p.rc, s.* FROM sd s JOIN promoted p ON p.product_id = s.product_id
+    WHERE s.purchase_type IN ('instore', 'online')
+  ) s ON l.date = s.date AND l.rc = s.rc
 ),
 sums AS (
   SELECT rc AS report_campaign_id, period,

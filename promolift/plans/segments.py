@@ -9,10 +9,8 @@ from promolift.operators import segments as S
 from promolift.operators.campaigns import RC
 from promolift.plans import reports as _r
 from promolift.plans.reports import ReportInputs
-from promolift.session import run_dir
-
-# The segment model is trained on one campaign; by default the fifth by id.
-TRAINING_CAMPAIGN_RANK = 5
+from promolift.session import materialize, run_dir
+from promolift.sources.sinks import replace_partitions
 
 
 def segment_period_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -28,9 +26,8 @@ def segment_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_campaign(r: ReportInputs) -> int:
-    """The fifth campaign by id, or the last one when there are fewer."""
-    ids = sorted(row[0] for row in r.windows.select("campaign_id").collect())
-    return ids[min(TRAINING_CAMPAIGN_RANK, len(ids)) - 1]
+    """The campaign that a model is trained on unless another is named: the lowest id."""
+    return r.windows.agg(F.min("campaign_id")).first()[0]
 
 
 def train_segment_model(
@@ -39,7 +36,7 @@ def train_segment_model(
     """Fit the five-cluster segment model on one campaign, save it, and return the training labels."""
     r = ReportInputs(spark, root)
     c = campaign_id if campaign_id is not None else training_campaign(r)
-    features = S.segment_features(r.sales_detail, r.product_daily, r.windows).where(F.col(RC) == c)
+    features = S.segment_features(r.sales_detail, r.product_daily, r.windows.where(F.col("campaign_id") == c))
     path = model_path or f"{run_dir(spark, 'models')}/segment_kmeans"
     _, labels = S.train_segments(features, path)
     return labels
@@ -48,17 +45,14 @@ def train_segment_model(
 def score_segments(spark: SparkSession, root: str, model_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Score every campaign's segments with a saved model (trained first when none is given) and write them."""
     r = ReportInputs(spark, root)
+    features = S.segment_features(r.sales_detail, r.product_daily, r.windows)
     if model_path is None:
         model_path = f"{run_dir(spark, 'models')}/segment_kmeans"
-        features_c = S.segment_features(r.sales_detail, r.product_daily, r.windows).where(
-            F.col(RC) == training_campaign(r)
-        )
-        S.train_segments(features_c, model_path)
-    features = S.segment_features(r.sales_detail, r.product_daily, r.windows)
+        features = materialize(features)
+        S.train_segments(features.where(F.col(RC) == training_campaign(r)), model_path)
     scored = S.score_segments(model_path, features)
     path = f"{out_dir or run_dir(spark, 'scored_segments')}/scored_segments"
-    scored.write.partitionBy(RC).parquet(path)
-    return spark.read.schema(scored.schema).parquet(path).select(*scored.columns)
+    return replace_partitions(scored, path, RC).table
 
 
 # Reference SQL (DuckDB): in-store sales per campaign, period, product and segment.
@@ -70,7 +64,9 @@ s AS (
          CASE WHEN age <= 19 THEN '<19' WHEN age <= 29 THEN '20 - 29' WHEN age <= 39 THEN '30 - 39'
               WHEN age <= 59 THEN '40 - 59' WHEN age >= 60 THEN '60+' END AS age_group
   FROM sd JOIN wd ON wd.date = sd.date AND wd.period IN ('baseline', 'post')
+  JOIN w ON w.campaign_id = wd.rc
   LEFT JOIN disc ON disc.date = sd.date AND disc.product_id = sd.product_id
+                AND sd.date BETWEEN w.campaign_start AND w.campaign_end
   WHERE sd.purchase_type = 'instore'
 )
 SELECT rc AS report_campaign_id, period, product_id, age_group, is_vip_membership, family_size, occupation,

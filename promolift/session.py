@@ -21,16 +21,19 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # A single machine lists a few thousand day folders faster by itself than
-    # through a listing job; clusters on object stores keep Spark's default.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
+# A single machine lists a few thousand day folders faster by itself than through a listing job.
+LOCAL_CONF = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "promolift", **conf) -> SparkSession:
-    """Session with the defaults the jobs assume (UTC, adaptive execution, dynamic overwrite)."""
+    """Session with the defaults the jobs assume (UTC, adaptive execution, dynamic overwrite).
+
+    ``shuffle_partitions`` holds for local masters; a cluster keeps its own setting.
+    """
     builder = SparkSession.builder.master(master).appName(app)
-    settings = {**DEFAULT_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}
+    local = {**LOCAL_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions)} if master.startswith("local[") else {}
+    settings = {**DEFAULT_CONF, **local, **conf}
     for k, v in settings.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
@@ -45,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.getCheckpointDir() is None and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="promolift-"))
     return (configured or sc.getCheckpointDir()).rstrip("/")

@@ -70,7 +70,8 @@ def upsert_stream(
             touched = store_batch(batch, batch_id, raw_path, key)
             if touched:
                 rows = read_stored(batch, raw_path, schema, key, touched)
-                replace_partitions(rebuild(rows), out_path, out_key, requested=touched)
+                out = rebuild(rows)
+                replace_partitions(out, out_path, out_key, touched, cluster_by=[c for c in out.columns if c != out_key][:2])
         finally:
             batch.unpersist()
 

@@ -43,6 +43,7 @@ CASES = [
         "budget_burndown", "ad_unit_metrics", "active_discount", "inventory_position", "cap_ad_spend",
         "trading_calendar", "preview_rows", "user_acquisition", "product_page_views",
         "completed_order_revenue", "user_activity_trace", "web_daily_traffic", "product_view_conversion",
+        "web_session_funnel", "campaign_shopper_retention",
     )
 ]
 
