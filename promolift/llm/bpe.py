@@ -133,29 +133,31 @@ class ByteBpe:
         if len(self.known) > REMEMBERED:
             self.known = {}
         known = self.known
-        split: list[list] = []
+        known |= {token: i.to_bytes(4, "little") for token, i in self.added.items()}
+        # Texts are cut into runs twice, as the runs of a whole batch take far more memory than its text.
+        missing: set[str] = set()
         for text in texts:
-            runs: list = []
-            at = 0
-            for match in self.special.finditer(text):
-                runs += RUN.findall(text[at : match.start()])
-                runs.append(self.added[match[0]])
-                at = match.end()
-            split.append(runs + RUN.findall(text[at:] if at else text))
-        missing = [r for r in set().union(*split) if r not in known and isinstance(r, str)]
-        words = [self.split(run) for run in missing]
-        distinct = list(set().union(*words))
+            missing.update(run for run in set(self.runs(text)) if run not in known)
+        words = {run: self.split(run) for run in missing}
+        distinct = list(set().union(*words.values()))
         ids = dict(zip(distinct, self.encode_words(distinct))) if distinct else {}
-        for run, parts in zip(missing, words):
+        for run, parts in words.items():
             known[run] = b"".join(map(ids.__getitem__, parts))
-        for i in self.added.values():
-            known[i] = i.to_bytes(4, "little")
-        out = [b"".join(map(known.__getitem__, runs)) for runs in split]
+        out = [b"".join(map(known.__getitem__, self.runs(text))) for text in texts]
         for run in missing:
             if len(run) > LONG:
                 del known[run]
         return out
 
+    def runs(self, text: str) -> list[str]:
+        """Cut a text into runs, with the strings of added tokens as runs of their own."""
+        out, at = [], 0
+        for match in self.special.finditer(text):
+            out += RUN.findall(text[at : match.start()])
+            out.append(match[0])
+            at = match.end()
+        return out + RUN.findall(text[at:]) if at else RUN.findall(text)
+
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
@@ -207,7 +209,7 @@ def _mapped(rows: DataFrame, vocabulary: str, column: str, *rest) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(source.value)
-        for batch in slices(batches, "value", 32 << 20):
+        for batch in slices(batches, "value", 16 << 20):
             made = [pa.array(values, kinds[kind]) for values, (_, kind) in zip(run(bpe, batch), new)]
             yield pa.RecordBatch.from_arrays([batch.column("rest"), *made], schema.names)
 
