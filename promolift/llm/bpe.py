@@ -32,7 +32,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 BLANK = "\t-\r \x85\xa0  -     　"
 RUN = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 #: Runs that a worker remembers before it starts afresh; longer runs than LONG characters are not kept.
-REMEMBERED, LONG = 600_000, 64
+REMEMBERED, LONG = 250_000, 64
 
 
 def byte_symbols() -> dict[str, int]:
@@ -209,7 +209,7 @@ def _mapped(rows: DataFrame, vocabulary: str, column: str, *rest) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(source.value)
-        for batch in slices(batches, "value", 16 << 20):
+        for batch in slices(batches, "value", 6 << 20):
             made = [pa.array(values, kinds[kind]) for values, (_, kind) in zip(run(bpe, batch), new)]
             yield pa.RecordBatch.from_arrays([batch.column("rest"), *made], schema.names)
 

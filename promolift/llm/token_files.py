@@ -30,13 +30,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from promolift.llm.bpe import BLANK, LONG, REMEMBERED, byte_symbols, read_text
+from promolift.llm.bpe import BLANK, LONG, byte_symbols, read_text
 from promolift.llm.stores import new_file, read_range
 from promolift.llm.words import slices
 
 #: Frequencies of a table add up to 2 to this power.
 BITS = 20
 LANES = 4096
+#: Word forms that a worker remembers before it starts afresh.
+REMEMBERED = 600_000
 BLOCK_TOKENS, FILE_TOKENS = 1 << 20, 4 << 20
 LOW, HALF = np.uint64(1 << 31), np.uint64(32)
 PIECE = re.compile(f"[^{BLANK}]+")
