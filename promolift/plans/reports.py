@@ -19,7 +19,7 @@ from promolift.operators import warehouse
 from promolift.plans import daily as _d
 from promolift.plans.common import Inputs
 from promolift.session import run_dir
-from promolift.sources.sinks import Written, replace_partitions
+from promolift.sources.sinks import Written, day_list, replace_partitions
 
 
 def merge_ranges(ranges: list[tuple[_dt.date, _dt.date]]) -> list[tuple[_dt.date, _dt.date]]:
@@ -40,12 +40,22 @@ class ReportInputs:
     period sales, halo cells), so it is written once to the shared folder and
     read back: the report plans start from that table instead of repeating
     the sales and cost joins, and a lost executor recomputes from the files.
+
+    ``campaign_ids`` names the campaigns to measure (default: all). With
+    ``warehouse_dir``, the folder that ``run_daily_layers`` fills, the stored
+    daily tables are read instead of the till lines; a window day that they
+    lack is an error, as the report would count it as a day without sales.
     """
 
-    def __init__(self, spark: SparkSession, root: str, window_len: int = C.WINDOW_LEN, staging: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, window_len: int = C.WINDOW_LEN, staging: str | None = None,
+        campaign_ids: list[int] | None = None, warehouse_dir: str | None = None,
+    ):
         self.inp = Inputs(spark, root)
         t = self.inp.t
         self.windows = C.campaign_windows(t.campaigns, window_len)
+        if campaign_ids is not None:
+            self.windows = self.windows.where(F.col("campaign_id").isin(campaign_ids))
         # One row per campaign plan: a short parameter list, not data.
         spans = self.windows.select("baseline_start", "post_end").collect()
         self.ranges = merge_ranges([(r[0], r[1]) for r in spans])
@@ -55,6 +65,14 @@ class ReportInputs:
         in_windows = F.lit(False)
         for a, b in self.ranges:
             in_windows = in_windows | F.col("date").between(F.lit(a), F.lit(b))
+        if warehouse_dir is not None:
+            self.sales_detail = spark.read.parquet(f"{warehouse_dir}/sales_detail").where(in_windows)
+            self.product_daily = spark.read.parquet(f"{warehouse_dir}/product_daily").where(in_windows)
+            stored = {row[0] for row in self.product_daily.select("date").distinct().collect()}
+            missing = [day for a, b in self.ranges for day in day_list(a, b) if day not in stored]
+            if missing:
+                raise ValueError(f"{warehouse_dir} lacks {len(missing)} days of the campaign windows, first {missing[0]}")
+            return
         self.sales_detail = self.inp.sales_detail(lo, hi).where(in_windows)
         self.campaign_cost = self.inp.campaign_cost(lo, hi)
         daily = warehouse.product_daily(t.products, self.inp.product_sales(lo, hi), self.campaign_cost, self.ranges)
@@ -109,9 +127,12 @@ def product_incremental_revenue(spark: SparkSession, root: str) -> DataFrame:
     return C.product_incremental_revenue(r.product_daily, r.windows)
 
 
-def build_product_report(spark: SparkSession, root: str, path: str | None = None, fill_nulls: bool = False) -> DataFrame:
-    """Product report of every campaign, written partitioned by campaign; returns the rows written."""
-    r = ReportInputs(spark, root)
+def build_product_report(
+    spark: SparkSession, root: str, path: str | None = None, fill_nulls: bool = False, campaign_ids: list[int] | None = None,
+    window_len: int = C.WINDOW_LEN, warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Product report of the named campaigns (default: all), written partitioned by campaign; returns the table."""
+    r = ReportInputs(spark, root, window_len, campaign_ids=campaign_ids, warehouse_dir=warehouse_dir)
     report = C.product_report(r.product_daily, r.windows, fill_nulls=fill_nulls)
     path = path or f"{run_dir(spark, 'product_report')}/product_report"
     return write_report(report, path, _campaign_ids(r)).table
@@ -123,9 +144,12 @@ def product_report_filled(spark: SparkSession, root: str) -> DataFrame:
     return C.product_report(r.product_daily, r.windows, fill_nulls=True)
 
 
-def build_campaign_summary(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Three-scope summary of every campaign, written partitioned by campaign; returns the rows written."""
-    r = ReportInputs(spark, root)
+def build_campaign_summary(
+    spark: SparkSession, root: str, path: str | None = None, campaign_ids: list[int] | None = None,
+    window_len: int = C.WINDOW_LEN, warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Three-scope summary of the named campaigns (default: all), written partitioned by campaign; returns the table."""
+    r = ReportInputs(spark, root, window_len, campaign_ids=campaign_ids, warehouse_dir=warehouse_dir)
     summary = C.campaign_summary(r.product_daily, r.windows)
     path = path or f"{run_dir(spark, 'campaign_summary')}/campaign_summary"
     return write_report(summary, path, _campaign_ids(r)).table

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from promolift.operators import segments as S
 from promolift.operators.campaigns import RC
 from promolift.plans import reports as _r
+from promolift.plans.common import Inputs
 from promolift.plans.reports import ReportInputs
 from promolift.session import materialize, run_dir
 from promolift.sources.sinks import replace_partitions
@@ -25,18 +26,19 @@ def segment_features(spark: SparkSession, root: str) -> DataFrame:
     return S.segment_features(r.sales_detail, r.product_daily, r.windows)
 
 
-def training_campaign(r: ReportInputs) -> int:
+def training_campaign(campaigns: DataFrame) -> int:
     """The campaign that a model is trained on unless another is named: the lowest id."""
-    return r.windows.agg(F.min("campaign_id")).first()[0]
+    return campaigns.agg(F.min("campaign_id")).first()[0]
 
 
 def train_segment_model(
-    spark: SparkSession, root: str, campaign_id: int | None = None, model_path: str | None = None
+    spark: SparkSession, root: str, campaign_id: int | None = None, model_path: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Fit the five-cluster segment model on one campaign, save it, and return the training labels."""
-    r = ReportInputs(spark, root)
-    c = campaign_id if campaign_id is not None else training_campaign(r)
-    features = S.segment_features(r.sales_detail, r.product_daily, r.windows.where(F.col("campaign_id") == c))
+    c = campaign_id if campaign_id is not None else training_campaign(Inputs(spark, root).t.campaigns)
+    r = ReportInputs(spark, root, campaign_ids=[c], warehouse_dir=warehouse_dir)
+    features = S.segment_features(r.sales_detail, r.product_daily, r.windows)
     path = model_path or f"{run_dir(spark, 'models')}/segment_kmeans"
     _, labels = S.train_segments(features, path)
     return labels
@@ -49,7 +51,7 @@ def score_segments(spark: SparkSession, root: str, model_path: str | None = None
     if model_path is None:
         model_path = f"{run_dir(spark, 'models')}/segment_kmeans"
         features = materialize(features)
-        S.train_segments(features.where(F.col(RC) == training_campaign(r)), model_path)
+        S.train_segments(features.where(F.col(RC) == training_campaign(r.windows)), model_path)
     scored = S.score_segments(model_path, features)
     path = f"{out_dir or run_dir(spark, 'scored_segments')}/scored_segments"
     return replace_partitions(scored, path, RC).table
