@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from promolift.llm.words import GOLDEN, Words, mix, slices
+from promolift.session import materialize
 
 BUCKETS = 1 << 20
 #: Bytes at the start of a word that count as features, so that unseen endings do not hide a stem.
@@ -86,9 +87,11 @@ def fit_chain(
     gathers is bounded. Rows with a null id, text or label are left out.
     """
     known = labels.select(F.col(doc_id).alias("id"), *(F.col(c).cast("double").alias(f"y{i}") for i, c in enumerate(categories))).dropna()
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(most_rows)
-    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text IS NOT NULL").join(chosen, "id").drop("id")
     truths = [f"y{i}" for i in range(len(categories))]
+    chosen = known.orderBy(F.xxhash64("id"), "id", *truths).limit(most_rows)
+    # The labels are at most most_rows short rows: sent to the texts, they spare a shuffle of the whole corpus.
+    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
+    rows = materialize(rows.join(F.broadcast(chosen), "id").drop("id"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """In how many texts each bucket occurs, and in how many of each category."""
@@ -103,7 +106,7 @@ def fit_chain(
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)], ["bucket", "n", *truths])
 
     sums = rows.mapInArrow(count, ", ".join(["bucket long", "n double", *(f"{y} double" for y in truths)]))
-    sums = sums.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("n", *truths))).where("n >= 5")
+    sums = materialize(sums.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("n", *truths))).where("n >= 5"))
     total = chosen.agg(F.count("*"), *(F.sum(y) for y in truths)).first()
     buckets = []
     for i, y in enumerate(truths):
