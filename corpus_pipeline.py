@@ -44,7 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document that is left."""
-    return encode_texts(docs.select("doc_id", "text"), tokenizer("byte_bpe_50k.json")).select("doc_id", "n_tokens", "ids")
+    ids = encode_texts(docs.select("doc_id", "text"), tokenizer("byte_bpe_50k.json"), keep_text=False)
+    return ids.select("doc_id", "n_tokens", "ids")
 
 
 STAGES = [

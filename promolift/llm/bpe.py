@@ -31,7 +31,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: Unicode white space. A run of other characters, with one space before it, holds whole words.
 BLANK = "\t-\r \x85\xa0  -     　"
 RUN = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
-#: Runs that a worker remembers before it starts afresh; longer runs than LONG characters are not kept.
+#: Runs that a worker remembers before it keeps only those of the texts at hand; longer runs than LONG characters are not kept.
 REMEMBERED, LONG = 250_000, 64
 
 
@@ -130,14 +130,16 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
+        # Texts are cut into runs twice, as the runs of a whole batch take far more memory than its text.
+        seen: set[str] = set()
+        for text in texts:
+            seen.update(self.runs(text))
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self.known = {run: self.known[run] for run in seen & self.known.keys()}
         known = self.known
         known |= {token: i.to_bytes(4, "little") for token, i in self.added.items()}
-        # Texts are cut into runs twice, as the runs of a whole batch take far more memory than its text.
-        missing: set[str] = set()
-        for text in texts:
-            missing.update(run for run in set(self.runs(text)) if run not in known)
+        missing = seen - known.keys()
+        del seen
         words = {run: self.split(run) for run in missing}
         distinct = list(set().union(*words.values()))
         ids = dict(zip(distinct, self.encode_words(distinct))) if distinct else {}
@@ -178,29 +180,30 @@ def read_text(path: str) -> str:
         return f.read()
 
 
-def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", n_tokens: str = "n_tokens") -> DataFrame:
+def encode_texts(documents: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", n_tokens: str = "n_tokens", keep_text: bool = True) -> DataFrame:
     """Add the token ids of every text.
 
     ``vocabulary`` is the path of a byte-level BPE tokenizer file on the driver.
     Returns all rows and columns of ``documents``, with ``ids`` (binary,
     little-endian unsigned 32-bit integers) and ``n_tokens``, which replace
-    columns of these names. Strings of added tokens in a text get their own id,
+    columns of these names; without ``keep_text``, the texts are not carried along.
+    Strings of added tokens in a text get their own id,
     as in the tokenizers library. A null text encodes as an empty one.
     """
-    return _mapped(documents, vocabulary, text, (ids, "binary"), (n_tokens, "long"),
+    dropped = [] if keep_text else [text]
+    return _mapped(documents, vocabulary, text, dropped, (ids, "binary"), (n_tokens, "long"),
                    lambda bpe, batch: (x := bpe.encode(batch.column(0).fill_null("").to_pylist()), [len(i) // 4 for i in x]))
 
 
 def decode_ids(rows: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add the text that the ids stand for; null ids decode as an empty text, bytes that are not UTF-8 as U+FFFD."""
-    return _mapped(rows, vocabulary, ids, (text, "string"), None, lambda bpe, batch: ([bpe.decode(i or b"") for i in batch.column(0).to_pylist()],))
+    return _mapped(rows, vocabulary, ids, [], (text, "string"), lambda bpe, batch: ([bpe.decode(i or b"") for i in batch.column(0).to_pylist()],))
 
 
-def _mapped(rows: DataFrame, vocabulary: str, column: str, *rest) -> DataFrame:
+def _mapped(rows: DataFrame, vocabulary: str, column: str, dropped: list[str], *rest) -> DataFrame:
     *new, run = rest
-    new = [n for n in new if n]
     source = rows.sparkSession.sparkContext.broadcast(read_text(vocabulary))
-    kept = [c for c in rows.columns if c not in [name for name, _ in new]]
+    kept = [c for c in rows.columns if c not in [*dropped, *(name for name, _ in new)]]
     packed = rows.select(F.col(column).alias("value"), F.struct(F.lit(0).alias(""), *(F.col(c) for c in kept)).alias("rest"))
     schema = StructType([packed.schema["rest"]])
     for i, (_, kind) in enumerate(new):

@@ -54,7 +54,7 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the decoded text."""
     vocabulary = tokenizer("byte_bpe_50k.json")
-    ids = encode_texts(table(spark, root, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    ids = encode_texts(table(spark, root, "documents").select("doc_id", "text"), vocabulary, keep_text=False)
     return decode_ids(ids, vocabulary).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
