@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from promolift.llm import substring_copies, token_files
+from promolift.llm import bpe, substring_copies, token_files
 from promolift.llm.bpe import ByteBpe, decode_ids, encode_texts, read_text
 from promolift.llm.decontaminate import best_match, find_benchmark_items
 from promolift.llm.language import detect_languages, train_languages
@@ -163,6 +163,22 @@ def test_byte_bpe_equals_the_library(spark):
     assert sorted((r.doc_id, r.decoded) for r in back.collect()) == [(i, t or "") for i, t in enumerate(ODD)]
 
 
+def test_byte_bpe_is_the_same_when_few_runs_are_remembered(monkeypatch):
+    path = vocabulary("byte_bpe_50k.json")
+    texts = ["one two three", "two four <|endoftext|> one", "", "four five six", "one two three"]
+    expected = ByteBpe(read_text(path)).encode(texts)
+    monkeypatch.setattr(bpe, "REMEMBERED", 2)
+    own = ByteBpe(read_text(path))
+    assert [own.encode([t])[0] for t in texts] == expected
+    assert " four" not in own.known
+
+
+def test_encoding_can_leave_the_texts_behind(spark):
+    rows = encode_texts(documents(spark, ["a b", None]), vocabulary("byte_bpe_50k.json"), keep_text=False)
+    assert "text" not in rows.columns
+    assert sorted((r.doc_id, r.n_tokens) for r in rows.collect()) == [(0, 2), (1, 0)]
+
+
 def test_token_files_hold_the_ids_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 500)
     monkeypatch.setattr(token_files, "FILE_TOKENS", 3000)
