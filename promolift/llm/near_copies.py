@@ -8,19 +8,21 @@ falls below the element's weight. Two texts agree in a coordinate with a
 probability equal to their weighted Jaccard similarity, and a text costs about
 its number of elements plus its number of darts, whatever the weights.
 
-Signatures are cut into bands. Within a band's bucket every text is linked to
-one centre instead of to all others, each link is checked on whole signatures,
-and linked texts form a class.
+Signatures are cut into bands. Within a band's bucket every text is first
+compared with one centre, and similar texts form a class. Buckets that still
+hold several classes are then searched for texts of different classes whose
+signatures come close. These classes are a family, and all texts of a family are
+compared, except where a similar pair has already joined their classes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -38,6 +40,8 @@ DARTS = COORDINATES * math.log(COORDINATES) + 2 * COORDINATES
 AT_MOST = np.array([min(sum(math.exp(-1) / math.factorial(i) for i in range(n + 1)), 1) * 2**32 for n in range(12)]).astype(np.uint64)
 #: Regions of weight and rank whose darts are thrown at once.
 REGIONS = 100_000
+#: Signatures of a bucket, and texts and characters of a family, that are one block. Each two blocks meet in one row.
+BLOCK_SIGNATURES, BLOCK_TEXTS, BLOCK_CHARS = 2000, 500, 1_000_000
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -152,6 +156,91 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("centre"), share], ["id", "centre", "share"])
 
 
+def bridges(group: np.ndarray, block: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Compare all members of different groups, and return one similar pair for each two groups that it joins.
+
+    Groups are one as soon as a pair joins them. Of two blocks, only pairs across them are compared.
+    """
+    group, found, single = group.copy(), [], (block == block[0]).all()
+    for i in range(len(group) - 1):
+        others = i + 1 + np.flatnonzero((group[i + 1 :] != group[i]) & (single | (block[i + 1 :] != block[i])))
+        near = others[alike(i, others)] if len(others) else others
+        if len(near):
+            joined, first = np.unique(group[near], return_index=True)
+            found += [(i, int(j)) for j in near[first]]
+            group[np.isin(group, joined)] = group[i]
+    return found
+
+
+def close_signatures(signatures: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A test whether signatures agree in more than a share of their coordinates."""
+    all_ = np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(-1, COORDINATES)
+    return lambda i, others: (all_[others] == all_[i]).sum(axis=1, dtype=np.uint16) > least * COORDINATES
+
+
+def similar_texts(texts: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A test whether texts have at least a weighted Jaccard similarity."""
+    text, key, count = shingles(Words(texts))
+    kinds, key = np.unique(key, return_inverse=True)
+    size, total = np.bincount(text, minlength=len(texts)), np.bincount(text, count, len(texts))
+    first, own = np.cumsum(size) - size, np.zeros(len(kinds), count.dtype)
+
+    def test(i: int, others: np.ndarray) -> np.ndarray:
+        mine = slice(first[i], first[i] + size[i])
+        own[key[mine]] = count[mine]
+        place, step = _numbered(size[others])
+        at = first[others][place] + step
+        common = np.bincount(place, np.minimum(own[key[at]], count[at]), len(others))
+        own[key[mine]] = 0
+        return common >= least * (total[i] + total[others] - common)
+
+    return test
+
+
+def _bridged(members: DataFrame, keys: list[str], value: str, blocks: Column, test: Callable, least: float) -> DataFrame:
+    """The pairs of ``bridges`` in each set of members with equal keys, cut into blocks that all meet."""
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    met = members.withColumn("blocks", blocks).withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    sets = met.groupBy(*keys, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list("id").alias("id"), F.collect_list("class").alias("class"), F.collect_list("block").alias("block"), F.collect_list(value).alias("value"),
+    ).where("size(array_distinct(class)) > 1").select("id", "class", "block", "value")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = batch.column("id").offsets.to_numpy()
+            bounds = bounds - bounds[0]
+            ids, classes, block, values = (batch.column(c).flatten() for c in ("id", "class", "block", "value"))
+            group, block, pairs = classes.dictionary_encode().indices.to_numpy(), block.to_numpy(), []
+            for lo, hi in zip(bounds, bounds[1:]):
+                pairs += [(lo + i, lo + j) for i, j in bridges(group[lo:hi], block[lo:hi], test(values[lo:hi], least))]
+            one, two = np.array(pairs, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([c.take(pa.array(n)) for c in (ids, classes) for n in (one, two)], ["id", "centre", "class", "centre_class"])
+
+    kind = members.schema["id"].dataType
+    schema = StructType()
+    for name in ("id", "centre", "class", "centre_class"):
+        schema = schema.add(name, kind)
+    return sets.mapInArrow(search, schema)
+
+
+def missed_links(signed: DataFrame, texts: DataFrame, links: DataFrame, similarity: float, home: str) -> DataFrame:
+    """Links between texts of different classes that share a bucket but have no similar centre in common."""
+    classes = connected(links, f"{home}/first")
+    of = _stored(signed.select("id").join(classes, "id", "left").select("id", F.coalesce("class", "id").alias("class")), f"{home}/classes")
+    keyed = signed.select("id", F.explode(F.slice("keys", 1, BANDS)).alias("key")).join(of, "id")
+    mixed = keyed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("texts")).where("low <> high")
+    members = keyed.join(mixed.select("key", "texts"), "key").join(signed.select("id", "signature"), "id")
+    close = _bridged(members, ["key"], "signature", F.ceil(F.col("texts") / BLOCK_SIGNATURES), close_signatures, similarity - UNSURE)
+    close = _stored(close.select(F.col("class").alias("id"), F.col("centre_class").alias("centre")).distinct(), f"{home}/close")
+    family = connected(close, f"{home}/families").select(F.col("id").alias("class"), F.col("class").alias("family"))
+    # The smallest class of a family is not among the ids that reach it.
+    family = family.union(family.select("family", "family")).distinct()
+    members = texts.join(of.join(family, "class"), "id")
+    sizes = members.groupBy("family").agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars"))
+    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS))
+    return _bridged(members.join(sizes, "family"), ["family"], "text", blocks, similar_texts, similarity).select("id", "centre")
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -198,6 +287,7 @@ def near_copy_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
     checked = both(unsure, alone, "text").mapInArrow(_similarity, schema).where(F.col("share") >= similarity)
     sure = judged.where(F.col("share") >= similarity + UNSURE)
     links = _stored(sure.union(checked).select("id", "centre"), f"{home}/links")
+    links = _stored(links.union(missed_links(signed, alone, links, similarity, home)), f"{home}/all-links")
     classes = connected(links, home)
     ends = links.select("id").union(links.select("centre")).groupBy("id").agg(F.count("*").alias("links"))
     return (

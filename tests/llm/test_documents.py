@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from promolift.llm import bpe, substring_copies, token_files
+from promolift.llm import bpe, near_copies, substring_copies, token_files
 from promolift.llm.bpe import ByteBpe, decode_ids, encode_texts, read_text
 from promolift.llm.decontaminate import best_match, find_benchmark_items
 from promolift.llm.language import detect_languages, train_languages
@@ -127,6 +127,33 @@ def test_near_copies_share_a_class(spark):
     assert all(classes[160 + i] == 160 + i for i in range(3))
 
 
+def test_near_copies_within_a_family_of_texts_on_one_template(spark, monkeypatch):
+    """Members are just under 0.8 to each other, so that most centres are similar to neither text of a true pair."""
+    monkeypatch.setattr(near_copies, "BLOCK_SIGNATURES", 100)
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 150)
+    rng = random.Random(11)
+    template, texts = random_words(rng, 400), []
+    for i in range(300):
+        words = list(template)
+        for k in rng.sample(range(80), 6):
+            words[5 * k + 2] = f"own{i}"
+        texts.append(" ".join(words))
+        if i % 3 == 0:
+            for k in rng.sample(range(80), 8):
+                words[5 * k + 2] = f"copy{i}"
+            texts.append(" ".join(words))
+    order = rng.sample(texts, len(texts))
+    runs = [Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in map(str.split, order)]
+    pairs = [(a, b) for a in range(len(runs)) for b in range(a) if (same := sum((runs[a] & runs[b]).values())) >= 0.8 * (2 * 396 - same)]
+    parent = list(range(len(runs)))
+    for a, b in pairs:
+        low, high = sorted((parent[a], parent[b]))
+        parent = [low if p == high else p for p in parent]
+    assert 60 < len(pairs) and len(set(parent)) > 150
+    found = {r.doc_id: r.class_id for r in near_copy_classes(documents(spark, order)).collect()}
+    assert [found[i] for i in range(len(runs))] == parent
+
+
 def test_edit_distance_and_benchmark_matches(spark):
     rng = random.Random(5)
     for _ in range(300):
