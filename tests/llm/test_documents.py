@@ -178,6 +178,17 @@ def test_edit_distance_and_benchmark_matches(spark):
     assert find_benchmark_items(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_replaced_words_or_many_typos(spark):
+    """A short item with one and two other words, with a typo in every tenth character, and with three other words."""
+    item = "which of these rivers flows through four capitals before it reaches the black sea"
+    one = item.replace("capitals", "governments")
+    two = one.replace("through", "alongside")
+    typos = "".join("#" if i % 10 == 5 else c for i, c in enumerate(item))
+    texts = [f"start {t} end" for t in (item, one, two, typos, two.replace("reaches", "discovers"))]
+    found = find_benchmark_items(documents(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {0, 1, 2, 3}
+
+
 def test_byte_bpe_equals_the_library(spark):
     rng = random.Random(6)
     texts = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 25))) for _ in range(2000)] + [t or "" for t in ODD]
