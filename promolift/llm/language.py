@@ -2,9 +2,9 @@
 
 Each language has a distribution of hashed four-byte runs, counted over all
 labelled texts. A text is a mixture: expectation-maximisation finds the share
-of words in each language. It runs for the likeliest language alone, for the
-likeliest two, and so on; a larger set has to raise the likelihood by more than
-its penalty.
+of words in each language. The set starts with the likeliest language and takes
+in the one that raises the likelihood most, as long as that is by more than the
+penalty of a larger set.
 """
 
 from __future__ import annotations
@@ -92,28 +92,36 @@ def mixtures(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     logs = np.stack([np.bincount(word, model.logs[k][bucket], len(words)) for k in range(kinds)], axis=1)
     top = logs.max(axis=1, keepdims=True)
     fit = np.exp(np.maximum(logs - top, -30))
-    order = np.argsort(-np.add.reduceat(logs, words.first[full], axis=0), axis=1, kind="stable")
-    best = np.full(len(full), -np.inf)
-    live, rank = np.arange(len(full)), np.argsort(order, axis=1)
-    owner = np.repeat(np.arange(len(full)), n_words[full])
-    for size in range(1, kinds + 1):
-        chosen = np.isin(owner, live) if len(live) < len(full) else slice(None)
-        part = np.searchsorted(live, owner[chosen])
-        first = np.flatnonzero(np.diff(part, prepend=-1))
-        likely, share = fit[chosen], (rank[live] < size) / size
-        for _ in range(TURNS if size > 1 else 0):
-            weight = likely * share[part]
-            weight /= weight.sum(axis=1, keepdims=True)
-            share = np.add.reduceat(weight, first, axis=0) / n_words[full[live]][:, None]
-        total = np.add.reduceat(np.log((likely * share[part]).sum(axis=1)), first)
-        total -= PENALTY * (size - 1) * np.log1p(n_words[full[live]])
-        better = total > best[live]
-        best[live[better]] = total[better]
-        shares[full[live[better]]] = share[better]
-        # Where one more language did not help, further ones are less likely still.
-        live = live[better]
+    starts, owner = np.cumsum(n_words[full]) - n_words[full], np.repeat(np.arange(len(full)), n_words[full])
+    sets = np.add.reduceat(logs, starts, axis=0).argmax(axis=1)[:, None]
+    shares[full, sets[:, 0]] = 1
+    best = np.add.reduceat(np.log(fit[np.arange(len(fit)), sets[owner, 0]]), starts)
+    live = np.arange(len(full))
+    for size in range(2, kinds + 1):
+        chosen = np.isin(owner, live)
+        part, likely, count = np.searchsorted(live, owner[chosen]), fit[chosen], n_words[full[live]]
+        first = np.cumsum(count) - count
+        member = np.zeros((len(live), kinds), bool)
+        np.put_along_axis(member, sets, True, axis=1)
+        # Any other language may be the next: a relative of the main one is often likelier for the whole text than the real second.
+        absent = np.argsort(member, axis=1, kind="stable")[:, : kinds - size + 1]
+        raised, larger, found = np.full(len(live), -np.inf), np.zeros((len(live), size), np.int64), np.zeros((len(live), size))
+        for next_ in absent.T:
+            tried = np.c_[sets, next_]
+            of, share = np.take_along_axis(likely, tried[part], axis=1), np.full(tried.shape, 1 / size)
+            for _ in range(TURNS):
+                weight = of * share[part]
+                weight /= weight.sum(axis=1, keepdims=True)
+                share = np.add.reduceat(weight, first, axis=0) / count[:, None]
+            total = np.add.reduceat(np.log((of * share[part]).sum(axis=1)), first) - PENALTY * (size - 1) * np.log1p(count)
+            better = total > raised
+            raised[better], larger[better], found[better] = total[better], tried[better], share[better]
+        better = raised > best[live]
+        live, sets = live[better], larger[better]
         if not len(live):
             break
+        best[live], shares[full[live]] = raised[better], 0
+        shares[full[live][:, None], sets] = found[better]
     return shares
 
 

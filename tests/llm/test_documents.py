@@ -262,6 +262,17 @@ def test_languages_and_mixtures(spark):
     assert all(0 <= r.score <= 1 for r in found.values()) and len(found) == len(texts)
 
 
+def test_a_rare_second_language_is_found_behind_a_relative_of_the_first(spark):
+    """Three invented languages; the second is close to the first and not in the text."""
+    rng = random.Random(12)
+    letters = {"kl": "aeioklm", "km": "aeioklmn", "zt": "uyprstz"}
+    rows = [(made_up_language(rng, letters[name], 60), name) for name in letters for _ in range(30)]
+    model = train_languages(spark.createDataFrame(rows, "text string, lang string"))
+    mixed = made_up_language(rng, letters["kl"], 180) + " " + made_up_language(rng, letters["zt"], 20)
+    found = detect_languages(documents(spark, [mixed]), model).first()
+    assert set(found.languages) == {"kl", "zt"} and abs(found.score - 0.9) < 0.03
+
+
 def test_toxicity_chain_on_held_out_texts(spark):
     """Invented insults, some only by their stem; junk is the earlier category."""
     rng = random.Random(9)
