@@ -22,10 +22,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxic_documents(spark, docs, root).where("NOT is_toxic").select(docs.columns)
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a stored ``row_key`` that is never null and never repeated, as ids may be."""
+    folder = run_dir(spark, "keyed-documents")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
-    others = near_copy_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each class of exact and near copies: that with the smallest id, null ids last."""
+    rows = with_row_key(spark, docs)
+    classes = near_copy_classes(rows, doc_id="row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
+    kept = classes.groupBy("class_id").agg(F.min(order).getField("row_key").alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,8 +48,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that contain no benchmark item."""
-    leaks = find_benchmark_items(docs, table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(spark, docs)
+    leaks = find_benchmark_items(rows, table(spark, root, "benchmark"), doc_id="row_key").select("row_key").distinct()
+    return rows.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

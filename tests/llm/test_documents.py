@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from promolift.llm import bpe, near_copies, substring_copies, token_files
 from promolift.llm.bpe import ByteBpe, decode_ids, encode_texts, read_text
 from promolift.llm.decontaminate import best_match, find_benchmark_items
@@ -154,6 +155,19 @@ def test_near_copies_within_a_family_of_texts_on_one_template(spark, monkeypatch
     assert [found[i] for i in range(len(runs))] == parent
 
 
+def test_copies_and_leaks_are_dropped_whatever_their_ids(spark, tmp_path):
+    """Null and repeated ids; a leak takes no other row of the same id with it."""
+    rng = random.Random(13)
+    copied, plain, leaked = (" ".join(random_words(rng, 60)) for _ in range(3))
+    docs = documents(spark, [copied, copied, copied, plain, leaked, leaked, None], [None, 5, 5, 7, None, 7, None])
+    once = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert once.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in once.collect()), key=str) == sorted([(5, copied), (7, plain), (7, leaked), (None, None)], key=str)
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=str) == sorted([(None, copied), (5, copied), (5, copied), (7, plain), (None, None)], key=str)
+
+
 def test_edit_distance_and_benchmark_matches(spark):
     rng = random.Random(5)
     for _ in range(300):
