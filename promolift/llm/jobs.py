@@ -13,6 +13,7 @@ from promolift.llm.decontaminate import find_benchmark_items
 from promolift.llm.language import detect_languages, train_languages
 from promolift.llm.near_copies import near_copy_classes
 from promolift.llm.repetition import repetition_features
+from promolift.llm.source_divergence import source_divergence
 from promolift.llm.substring_copies import remove_repeated_passages
 from promolift.llm.token_files import read_token_files, write_token_files
 from promolift.llm.toxicity import fit_chain, score_chain
@@ -110,3 +111,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write every page to WARC archives, and return what is read back through their index."""
     directory = write_archive(table(spark, root, "pages"), run_dir(spark, "archive"))
     return read_archive(directory).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and what each source overuses."""
+    return source_divergence(table(spark, root, "documents"))
