@@ -3,10 +3,9 @@
 Every operator measures all campaigns at once and carries
 ``report_campaign_id``, the campaign being measured (which differs from a
 row's own ``campaign_id``: that may be null or another campaign). The
-campaign windows are a small table exploded to (campaign, period, day) and
-broadcast after a size check, so each product-day row is matched to the
-campaigns measuring it by a hash join on ``date``; nothing is collected and
-the plan does not grow with the number of campaigns.
+campaign windows are a small table exploded to (campaign, period, day), and each
+product-day row is matched to the campaigns measuring it by a join on ``date``;
+nothing is collected and the plan does not grow with the number of campaigns.
 """
 
 from __future__ import annotations
@@ -74,7 +73,7 @@ def campaign_windows(campaigns: DataFrame, window_len: int = WINDOW_LEN) -> Data
 
 
 def window_days(windows: DataFrame, *periods: str) -> DataFrame:
-    """(report_campaign_id, period, date) for every day of the named windows; size-checked broadcast."""
+    """(report_campaign_id, period, date) for every day of the named windows."""
     parts = []
     for p in periods:
         lo, hi = PERIOD_BOUNDS[p]

@@ -3,14 +3,21 @@
 A segment is (age band, VIP flag, family size, occupation). Features are built
 per measured campaign and segment; the model is a Spark ML ``Pipeline`` so the
 encoding, imputation and scaling learnt in training are reused when scoring.
+
+A model is saved under a name, a folder. Each fit gets a folder of its own in it
+and one row in its list of fits, so training again never touches an earlier fit,
+and the name stands for the latest one.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.functions.columns import age_band
@@ -151,18 +158,44 @@ def assign_clusters(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.select(*FEATURE_COLUMNS, (F.col("_cluster") + 1).cast("long").alias("centroid_id"))
 
 
+def save_fit(model: PipelineModel, model_path: str, campaign_id: int | None, spark: SparkSession) -> None:
+    """Save a fit in a new folder under the model's name, then list it: a stop in between leaves the earlier fit in use."""
+    folder = f"{model_path}/fits/{uuid.uuid4().hex}"
+    model.write().save(folder)
+    row = [(_dt.datetime.now(_dt.timezone.utc), folder, campaign_id)]
+    spark.createDataFrame(row, "fitted_at timestamp, folder string, campaign_id long").write.mode("append").parquet(f"{model_path}/list")
+
+
+def latest_fit(spark: SparkSession, model_path: str) -> Row:
+    """``folder`` and training ``campaign_id`` of the latest fit saved under a name."""
+    return spark.read.parquet(f"{model_path}/list").orderBy(F.desc("fitted_at"), "folder").select("folder", "campaign_id").first()
+
+
 def train_segments(features: DataFrame, model_path: str, k: int = K, seed: int = SEED) -> tuple[PipelineModel, DataFrame]:
     """Fit the segment model on one campaign's features, save it under ``model_path``, return it and the labels."""
     stable = _stable(features.select(*FEATURE_COLUMNS)).persist()
-    present = stable.agg(*[F.count(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in NUMERIC_FEATURES]).first()
+    counts = [F.count(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in NUMERIC_FEATURES]
+    present = stable.agg(F.min(RC).alias(RC), *counts).first()
     empty = tuple(c for c in NUMERIC_FEATURES if present[c] == 0)
     model = segment_pipeline(k, seed, empty).fit(stable)
-    model.write().save(model_path)
+    save_fit(model, model_path, present[RC], features.sparkSession)
     labels = assign_clusters(model, materialize(stable))
     stable.unpersist()
     return model, labels
 
 
 def score_segments(model_path: str, features: DataFrame) -> DataFrame:
-    """Assign segments of any campaign to clusters with a saved segment model."""
-    return assign_clusters(PipelineModel.load(model_path), features)
+    """Assign segments of any campaign to clusters with the latest model saved under a name."""
+    return assign_clusters(PipelineModel.load(latest_fit(features.sparkSession, model_path).folder), features)
+
+
+def shopper_audiences(shoppers: DataFrame, scored: DataFrame) -> DataFrame:
+    """Every shopper with the cluster of their segment in one campaign; null if the campaign has no such segment.
+
+    A null segment value matches null. There is one scored row per segment, so
+    each shopper stays one row.
+    """
+    people = shoppers.select("customer_id", age_band("age").alias("age_group"), "is_vip_membership", "family_size", "occupation")
+    segments = scored.select(*[F.col(c).alias(f"_{c}") for c in SEGMENT], "centroid_id")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SEGMENT]
+    return people.join(segments, same, "left").select("customer_id", *SEGMENT, "centroid_id")

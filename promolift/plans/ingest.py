@@ -1,4 +1,8 @@
-"""Ingestion jobs: validate and unnest the raw feeds, quarantine bad rows, write clean tables."""
+"""Ingestion jobs: validate and unnest the raw feeds, quarantine bad rows, write clean tables.
+
+A run into the same folder replaces whole tables: days and campaigns that have
+left the source leave the tables too.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from promolift.plans import daily as _d
 from promolift.plans.common import Inputs
 from promolift.session import run_dir
 from promolift.sources.csv_io import csv_export, csv_load, text_schema
-from promolift.sources.sinks import replace_partitions
+from promolift.sources.sinks import replace_table
 from promolift.sources.tables import SCHEMAS
 
 
@@ -26,10 +30,9 @@ def ingest_purchases(spark: SparkSession, root: str, out_dir: str | None = None)
     checked = I._purchase_checks(t.purchases, t.products, t.stores)
     good = checked.where(F.size("reasons") == 0).select(*I.PURCHASE_COLUMNS)
     bad = checked.where(F.size("reasons") > 0)
-    written = replace_partitions(good, f"{out_dir}/purchases", "sale_date", cluster_by=["store_id", "order_id"])
-    days = [r[0] for r in t.purchases.select("sale_date").distinct().collect()]
-    replace_partitions(bad, f"{out_dir}/purchases_quarantine", "sale_date", days, cluster_by=["order_id"])
-    replace_partitions(written.log, f"{out_dir}/purchases_load_log", "sale_date")
+    written = replace_table(good, f"{out_dir}/purchases", "sale_date", cluster_by=["store_id", "order_id"])
+    replace_table(bad, f"{out_dir}/purchases_quarantine", "sale_date", cluster_by=["order_id"])
+    replace_table(written.log, f"{out_dir}/purchases_load_log", "sale_date")
     return written.table
 
 
@@ -37,10 +40,9 @@ def ingest_campaigns(spark: SparkSession, root: str, out_dir: str | None = None)
     """Campaign plans unnested to one row per promoted product; unpaired plans quarantined whole."""
     t = Inputs(spark, root).t
     out_dir = out_dir or run_dir(spark, "ingest_campaigns")
-    ids = [r[0] for r in t.campaigns.select("campaign_id").collect()]
-    replace_partitions(I.quarantined_campaigns(t.campaigns), f"{out_dir}/campaigns_quarantine", "campaign_id", ids)
+    replace_table(I.quarantined_campaigns(t.campaigns), f"{out_dir}/campaigns_quarantine", "campaign_id")
     rows = I.campaign_products(t.campaigns, t.budget_log)
-    return replace_partitions(rows, f"{out_dir}/campaign_products", "campaign_id", ids).table
+    return replace_table(rows, f"{out_dir}/campaign_products", "campaign_id").table
 
 
 def ingest_budget_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +50,7 @@ def ingest_budget_log(spark: SparkSession, root: str, out_dir: str | None = None
     t = Inputs(spark, root).t
     out_dir = out_dir or run_dir(spark, "ingest_budget_log")
     rows = I.budget_rows(t.budget_log)
-    return replace_partitions(rows, f"{out_dir}/budget", "date", cluster_by=["campaign_id"]).table
+    return replace_table(rows, f"{out_dir}/budget", "date", cluster_by=["campaign_id"]).table
 
 
 def ingest_ad_placements(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -56,9 +58,8 @@ def ingest_ad_placements(spark: SparkSession, root: str, out_dir: str | None = N
     t = Inputs(spark, root).t
     out_dir = out_dir or run_dir(spark, "ingest_ad_placements")
     good, bad = I.split_ad_placements(t.ad_placements, t.campaigns)
-    days = [r[0] for r in t.ad_placements.select("date").distinct().collect()]
-    replace_partitions(bad, f"{out_dir}/ads_quarantine", "date", days)
-    return replace_partitions(good, f"{out_dir}/ads", "date", cluster_by=["campaign_id"]).table
+    replace_table(bad, f"{out_dir}/ads_quarantine", "date")
+    return replace_table(good, f"{out_dir}/ads", "date", cluster_by=["campaign_id"]).table
 
 
 def campaign_actual_spend(spark: SparkSession, root: str) -> DataFrame:

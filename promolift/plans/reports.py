@@ -5,6 +5,9 @@ baseline-to-post span covers, in the same plan as the report. The two report
 builds write their result partitioned by ``report_campaign_id`` with dynamic
 overwrite, so rerunning a campaign replaces its rows instead of appending, and
 return the rows written per campaign.
+
+Every report takes ``warehouse_dir``, the folder of stored daily tables: it then
+starts from those instead of the till lines.
 """
 
 from __future__ import annotations
@@ -33,6 +36,12 @@ def merge_ranges(ranges: list[tuple[_dt.date, _dt.date]]) -> list[tuple[_dt.date
     return [(a, b) for a, b in out]
 
 
+def window_ranges(windows: DataFrame) -> list[tuple[_dt.date, _dt.date]]:
+    """The days that the campaigns' windows cover, as disjoint ranges."""
+    # One row per campaign plan: a short parameter list, not data.
+    return merge_ranges([tuple(r) for r in windows.select("baseline_start", "post_end").collect()])
+
+
 class ReportInputs:
     """Campaign windows and the product-day table restricted to the days they cover.
 
@@ -56,9 +65,7 @@ class ReportInputs:
         self.windows = C.campaign_windows(t.campaigns, window_len)
         if campaign_ids is not None:
             self.windows = self.windows.where(F.col("campaign_id").isin(campaign_ids))
-        # One row per campaign plan: a short parameter list, not data.
-        spans = self.windows.select("baseline_start", "post_end").collect()
-        self.ranges = merge_ranges([(r[0], r[1]) for r in spans])
+        self.ranges = window_ranges(self.windows)
         lo = min(r[0] for r in self.ranges)
         hi = max(r[1] for r in self.ranges)
         # Only window days are read; the predicate reaches the till-line scan.
@@ -97,33 +104,33 @@ def campaign_windows(spark: SparkSession, root: str) -> DataFrame:
     return C.campaign_windows(Inputs(spark, root).t.campaigns)
 
 
-def period_sales(spark: SparkSession, root: str) -> DataFrame:
+def period_sales(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """In-store sales per product in each campaign's baseline and post windows."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return C.period_sales(r.product_daily, r.windows)
 
 
-def product_campaign_cost(spark: SparkSession, root: str) -> DataFrame:
+def product_campaign_cost(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Marketing cost per product and campaign over each campaign's window."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return C.product_campaign_cost(r.product_daily, r.windows, "campaign")
 
 
-def halo_flags(spark: SparkSession, root: str) -> DataFrame:
+def halo_flags(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Brand and category halo flags of every catalogue product, per campaign."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return C.halo_flags(C.product_campaign_cost(r.product_daily, r.windows, "campaign"))
 
 
-def halo_cost(spark: SparkSession, root: str) -> DataFrame:
+def halo_cost(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Average promoted-product cost per (brand, category) cell, per campaign."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return C.halo_cost(C.product_campaign_cost(r.product_daily, r.windows, "campaign"))
 
 
-def product_incremental_revenue(spark: SparkSession, root: str) -> DataFrame:
+def product_incremental_revenue(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Baseline and post revenue, goods cost, estimate and lift per product cost row."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return C.product_incremental_revenue(r.product_daily, r.windows)
 
 
@@ -138,9 +145,9 @@ def build_product_report(
     return write_report(report, path, _campaign_ids(r)).table
 
 
-def product_report_filled(spark: SparkSession, root: str) -> DataFrame:
+def product_report_filled(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Product report with missing costs and revenues shown as zero."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return C.product_report(r.product_daily, r.windows, fill_nulls=True)
 
 
@@ -155,21 +162,21 @@ def build_campaign_summary(
     return write_report(summary, path, _campaign_ids(r)).table
 
 
-def campaign_summary_per_product(spark: SparkSession, root: str) -> DataFrame:
+def campaign_summary_per_product(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Summary variant with one cost row per product, taken over the campaign window."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return C.campaign_summary(r.product_daily, r.windows, one_row_per_product=True)
 
 
-def campaign_roi(spark: SparkSession, root: str) -> DataFrame:
+def campaign_roi(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Marketing spend against own and halo incremental revenue, per campaign."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return C.campaign_roi(C.campaign_summary(r.product_daily, r.windows))
 
 
-def top_products_by_lift(spark: SparkSession, root: str) -> DataFrame:
+def top_products_by_lift(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """The ten product rows with the largest incremental revenue, per campaign."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return C.top_products_by_lift(C.product_report(r.product_daily, r.windows))
 
 

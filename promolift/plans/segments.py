@@ -11,18 +11,18 @@ from promolift.plans import reports as _r
 from promolift.plans.common import Inputs
 from promolift.plans.reports import ReportInputs
 from promolift.session import materialize, run_dir
-from promolift.sources.sinks import replace_partitions
+from promolift.sources.sinks import replace_partitions, replace_table
 
 
-def segment_period_sales(spark: SparkSession, root: str) -> DataFrame:
+def segment_period_sales(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """In-store sales per product and shopper segment in each campaign's windows."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return S.segment_period_sales(r.sales_detail, r.product_daily, r.windows)
 
 
-def segment_features(spark: SparkSession, root: str) -> DataFrame:
+def segment_features(spark: SparkSession, root: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per campaign and segment: offline cost and baseline, campaign and incremental revenue."""
-    r = ReportInputs(spark, root)
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     return S.segment_features(r.sales_detail, r.product_daily, r.windows)
 
 
@@ -44,9 +44,14 @@ def train_segment_model(
     return labels
 
 
-def score_segments(spark: SparkSession, root: str, model_path: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Score every campaign's segments with a saved model (trained first when none is given) and write them."""
-    r = ReportInputs(spark, root)
+def score_segments(
+    spark: SparkSession, root: str, model_path: str | None = None, out_dir: str | None = None, warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Score every campaign's segments with a saved model (trained first when none is given) and write them.
+
+    Scores of campaigns that are no longer planned leave the table.
+    """
+    r = ReportInputs(spark, root, warehouse_dir=warehouse_dir)
     features = S.segment_features(r.sales_detail, r.product_daily, r.windows)
     if model_path is None:
         model_path = f"{run_dir(spark, 'models')}/segment_kmeans"
@@ -54,7 +59,29 @@ def score_segments(spark: SparkSession, root: str, model_path: str | None = None
         S.train_segments(features.where(F.col(RC) == training_campaign(r.windows)), model_path)
     scored = S.score_segments(model_path, features)
     path = f"{out_dir or run_dir(spark, 'scored_segments')}/scored_segments"
-    return replace_partitions(scored, path, RC).table
+    return replace_table(scored, path, RC).table
+
+
+def shopper_audiences(
+    spark: SparkSession, root: str, model_path: str | None = None, campaign_id: int | None = None,
+    out_dir: str | None = None, warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Audience lists for targeting: every loyalty member with the campaign-response cluster of their segment.
+
+    ``model_path`` names a saved segment model; without one, a model is trained
+    first. The campaign is the one that the model was trained on unless another
+    is named. Lists are written per campaign, and a rerun replaces them.
+    """
+    if model_path is None:
+        model_path = f"{run_dir(spark, 'models')}/segment_kmeans"
+        train_segment_model(spark, root, campaign_id, model_path, warehouse_dir)
+    c = campaign_id if campaign_id is not None else S.latest_fit(spark, model_path).campaign_id
+    r = ReportInputs(spark, root, campaign_ids=[c], warehouse_dir=warehouse_dir)
+    scored = S.score_segments(model_path, S.segment_features(r.sales_detail, r.product_daily, r.windows))
+    lists = S.shopper_audiences(r.inp.t.shoppers, scored)
+    path = f"{out_dir or run_dir(spark, 'shopper_audiences')}/shopper_audiences"
+    written = replace_partitions(lists.withColumn(RC, F.lit(c).cast("long")), path, RC, [c], cluster_by=["customer_id"])
+    return written.table.where(F.col(RC) == c).drop(RC)
 
 
 # Reference SQL (DuckDB): in-store sales per campaign, period, product and segment.

@@ -92,6 +92,15 @@ def replace_partitions(
     return Written(table, partition_row_counts(table, partition_col, requested))
 
 
+def replace_table(df: DataFrame, path: str, partition_col: str, cluster_by: list[str] | None = None) -> Written:
+    """Like ``replace_partitions``, for a build that covers everything: stored partitions that ``df`` lacks are cleared."""
+    spark = df.sparkSession
+    ensure_table(spark, path, df.schema, partition_col)
+    stored = read_partitioned(spark, path, df.schema).select(partition_col).distinct().collect()
+    written = replace_partitions(df, path, partition_col, [r[0] for r in stored], cluster_by)
+    return Written(written.table, partition_row_counts(written.table, partition_col))
+
+
 def partition_row_counts(table: DataFrame, partition_col: str, requested: list | None = None) -> DataFrame:
     """Rows per partition value; with ``requested``, one row per requested value and 0 for an empty one."""
     counts = table.groupBy(partition_col).agg(F.count(F.lit(1)).alias("rows"))

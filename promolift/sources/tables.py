@@ -37,6 +37,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("province", S), ("lat", D), ("long", D), ("population", L),
     ),
     "cities": _schema(("city", S), ("lat", D), ("long", D)),
+    "holidays": _schema(("date", DT), ("holiday_name", S)),
+    "stock_snapshots": _schema(("date", DT), ("store_id", L), ("product_id", L), ("opening_stock", L), ("restock", L)),
     "purchases": _schema(
         ("sale_date", DT), ("customer_id", L), ("order_id", L), ("store_id", L),
         ("product_id", L), ("number_of_items", L), ("purchase_type", S),

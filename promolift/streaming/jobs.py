@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from promolift.functions.columns import utc_date
+from promolift.functions.columns import product_id_from_uri, utc_date
 from promolift.operators import warehouse
 from promolift.sources.tables import SCHEMAS, Tables
-from promolift.streaming.upsert import upsert_stream
+from promolift.streaming.upsert import BATCH_COL, upsert_stream
 
 FILES_PER_BATCH = 1
 TRAFFIC_COLUMNS = ["day", "traffic_source", "events", "visitors", "sessions", "product_views"]
@@ -111,3 +111,41 @@ def campaign_spend_result(spark: SparkSession, work_dir: str, campaigns: DataFra
         "last_date",
         (F.col("approved_budget") - F.coalesce("real_spent_budget", F.lit(0))).cast("long").alias("remaining"),
     )
+
+
+def session_carts(events: DataFrame) -> DataFrame:
+    """Each session's last cart event, its latest purchase and the products it viewed."""
+    is_type = lambda name: F.col("event_type") == name
+    cart = F.struct("sequence_number", "id", "user_id", "traffic_source", F.col("created_at").alias("cart_at"))
+    return events.groupBy("session_id").agg(
+        F.max(F.when(is_type("cart"), cart)).alias("cart"),
+        F.max(F.when(is_type("purchase"), F.col("sequence_number"))).alias("bought_at"),
+        F.array_sort(F.collect_set(F.when(is_type("product"), product_id_from_uri("uri")))).alias("viewed_products"),
+    )
+
+
+def stream_abandoned_carts(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    """Keep the carts of all web sessions current in ``<work_dir>/carts``.
+
+    Spark keeps each session's summary as state between batches, so a batch reads
+    only its own events, and events may be late by any time. Each batch stores the
+    sessions that it changed; a batch that is repeated after a stop replaces them.
+    """
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(f"{work_dir}/carts")
+
+    return (
+        session_carts(_stream(spark, source, SCHEMAS["web_events"], files_per_batch))
+        .writeStream.outputMode("update").foreachBatch(on_batch)
+        .option("checkpointLocation", f"{work_dir}/_checkpoint").trigger(availableNow=True).start()
+    )
+
+
+def abandoned_carts_result(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Sessions whose last cart no purchase follows, from the latest summary of each."""
+    carts = spark.read.parquet(f"{work_dir}/carts")
+    latest = carts.groupBy("session_id").agg(F.max_by(F.struct("cart", "bought_at", "viewed_products"), BATCH_COL).alias("now"))
+    left = latest.select("session_id", "now.*").where("cart IS NOT NULL AND coalesce(bought_at <= cart.sequence_number, true)")
+    return left.select("session_id", "cart.user_id", "cart.traffic_source", "cart.cart_at", "viewed_products")

@@ -38,7 +38,7 @@ def test_model_laws(spark, features, tmp_path):
     again = S.score_segments(path, features).collect()
     key = lambda r: (r.age_group or "", r.is_vip_membership or -1, r.family_size or -1, r.occupation or "")
     assert [r.centroid_id for r in sorted(again, key=key)] == [r.centroid_id for r in sorted(rows, key=key)]
-    assert isinstance(PipelineModel.load(path), PipelineModel)
+    assert isinstance(PipelineModel.load(S.latest_fit(spark, path).folder), PipelineModel)
 
 
 def test_csv_round_trip(spark, tmp_path):
