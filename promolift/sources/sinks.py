@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +44,14 @@ def _partition_value(value) -> str:
     return value.isoformat() if isinstance(value, _dt.date) else str(value)
 
 
+def _observed(seen: Observation) -> set:
+    """The partition values of a finished write; none if Spark found its plan to be empty, as it then observes nothing."""
+    try:
+        return set(seen.get.get("values") or [])
+    except Py4JJavaError:
+        return set()
+
+
 def replace_partitions(
     df: DataFrame,
     path: str,
@@ -72,7 +81,7 @@ def replace_partitions(
         .partitionBy(partition_col)
         .parquet(path)
     )
-    written = set(seen.get.get("values") or [])
+    written = _observed(seen)
     table = read_partitioned(spark, path, schema)
     if requested is not None:
         empty = [v for v in requested if v not in written]

@@ -9,6 +9,7 @@ from conftest import assert_same_rows, data_root, rows_of
 from promolift.operators import segments as S
 from promolift.plans import backfill, ingest, insights
 from promolift.plans.backfill import backfill_campaign_reports, store_window_days
+from promolift.plans.daily import run_daily_layers
 from promolift.sources.sinks import replace_table
 from promolift.sources.tables import Tables
 from promolift.streaming import jobs
@@ -64,6 +65,11 @@ def test_ingestion_drops_days_that_left_the_source(spark, tmp_path):
         assert_same_rows(table.select(*ads.columns), data_root("odd"), f"{ingest.INGEST_AD_PLACEMENTS_SQL} AND (date < DATE '{gone}' OR {name == 'before'})")
 
 
+def test_days_without_campaigns_can_be_built(spark, tmp_path):
+    log = run_daily_layers(spark, data_root("sf0.001"), "2020-01-01", "2020-01-02", str(tmp_path / "daily"))
+    assert {r.rows for r in log.where("layer <> 'product_daily'").collect()} == {0}
+
+
 def test_a_table_keeps_no_partition_that_is_gone(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "value int, day string")
     replace_table(rows, str(tmp_path / "t"), "day")
