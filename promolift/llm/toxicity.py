@@ -60,7 +60,10 @@ def fit_linear(row: np.ndarray, column: np.ndarray, width: int, extra: np.ndarra
     """Logistic regression on present columns and dense extra ones, by accelerated gradient descent.
 
     Returns the weights of the columns, of the extra columns and the intercept.
+    Without texts to learn from, nothing belongs to the category.
     """
+    if not len(truth):
+        return np.r_[np.zeros(width + extra.shape[1]), -30.0]
     dense = np.c_[extra, np.ones(len(truth))]
     size = np.bincount(row, minlength=len(truth)) + (dense**2).sum(axis=1)
     step = 4 / max(1.0, np.quantile(size, 0.95))
@@ -84,7 +87,8 @@ def fit_chain(
     ``labels`` has the id and a 0/1 column per category. At most ``most_rows``
     labelled texts are used, chosen by a hash of their id, and per category the
     ``most_features`` buckets that tell most about it, so what the Spark driver
-    gathers is bounded. Rows with a null id, text or label are left out.
+    gathers is bounded. Rows with a null id, text or label are left out. Without
+    any labelled text, the chain gives every text a probability of about 0.
     """
     known = labels.select(F.col(doc_id).alias("id"), *(F.col(c).cast("double").alias(f"y{i}") for i, c in enumerate(categories))).dropna()
     truths = [f"y{i}" for i in range(len(categories))]
