@@ -42,6 +42,10 @@ AT_MOST = np.array([min(sum(math.exp(-1) / math.factorial(i) for i in range(n +
 REGIONS = 100_000
 #: Signatures of a bucket, and texts and characters of a family, that are one block. Each two blocks meet in one row.
 BLOCK_SIGNATURES, BLOCK_TEXTS, BLOCK_CHARS = 2000, 500, 1_000_000
+#: Parts into which the copies of one text are dealt when they look up the first of them.
+COPY_PARTS = 8
+#: Rounds after which unfinished classes are an error.
+ROUNDS = 200
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,7 +201,7 @@ def similar_texts(texts: pa.Array, least: float) -> Callable[[int, np.ndarray],
     return test
 
 
-def _bridged(members: DataFrame, keys: list[str], value: str, blocks: Column, test: Callable, least: float) -> DataFrame:
+def bridged(members: DataFrame, keys: list[str], value: str, blocks: Column, test: Callable, least: float) -> DataFrame:
     """The pairs of ``bridges`` in each set of members with equal keys, cut into blocks that all meet."""
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     met = members.withColumn("blocks", blocks).withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -230,7 +234,7 @@ def missed_links(signed: DataFrame, texts: DataFrame, links: DataFrame, similari
     keyed = signed.select("id", F.explode(F.slice("keys", 1, BANDS)).alias("key")).join(of, "id")
     mixed = keyed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("texts")).where("low <> high")
     members = keyed.join(mixed.select("key", "texts"), "key").join(signed.select("id", "signature"), "id")
-    close = _bridged(members, ["key"], "signature", F.ceil(F.col("texts") / BLOCK_SIGNATURES), close_signatures, similarity - UNSURE)
+    close = bridged(members, ["key"], "signature", F.ceil(F.col("texts") / BLOCK_SIGNATURES), close_signatures, similarity - UNSURE)
     close = _stored(close.select(F.col("class").alias("id"), F.col("centre_class").alias("centre")).distinct(), f"{home}/close")
     family = connected(close, f"{home}/families").select(F.col("id").alias("class"), F.col("class").alias("family"))
     # The smallest class of a family is not among the ids that reach it.
@@ -238,7 +242,7 @@ def missed_links(signed: DataFrame, texts: DataFrame, links: DataFrame, similari
     members = texts.join(of.join(family, "class"), "id")
     sizes = members.groupBy("family").agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars"))
     blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS))
-    return _bridged(members.join(sizes, "family"), ["family"], "text", blocks, similar_texts, similarity).select("id", "centre")
+    return bridged(members.join(sizes, "family"), ["family"], "text", blocks, similar_texts, similarity).select("id", "centre")
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -246,6 +250,15 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def first_copies(hashed: DataFrame) -> DataFrame:
+    """For each ``id``, the smallest one with an equal ``digest``; a null digest equals no other."""
+    part = F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPY_PARTS - 1).cast("long")))
+    copied = hashed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    found = hashed.withColumn("part", part).join(copied.select("digest", "first", parts.alias("part")), ["digest", "part"], "left")
+    return found.select("id", F.coalesce("first", "id").alias("first"))
+
+
 def near_copy_classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
     """Give every document the class of texts that it is a copy or near copy of.
 
@@ -257,18 +270,16 @@ def near_copy_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
 
     Null texts and texts without a word are copies of nothing. Texts under five
     words match only their equals. Rows with a null id are left out; of rows
-    that share an id, the one with the smallest text counts.
+    that share an id, the one whose text has the smallest SHA-256 digest counts.
     """
     spark = documents.sparkSession
     home = run_dir(spark, "near-copies")
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     # Equal texts are one text from here on: the smallest id stands for all.
-    hashed = rows.groupBy("id").agg(F.min(F.sha2("text", 256)).alias("digest"))
-    same = _stored(
-        hashed.join(hashed.groupBy("digest").agg(F.min("id").alias("first")), "digest", "left")
-        .select("id", F.coalesce("first", "id").alias("first")), f"{home}/same",
-    )
-    alone = rows.join(same.where("id = first").select("id"), "id").groupBy("id").agg(F.min("text").alias("text"))
+    digest = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.sha2("text", 256))
+    hashed = rows.groupBy("id").agg(F.min(digest).alias("digest"))
+    same = _stored(first_copies(hashed), f"{home}/same")
+    alone = rows.join(same.where("id = first").select("id"), "id").groupBy("id").agg(F.min_by("text", digest).alias("text"))
     schema = StructType([rows.schema["id"]]).add("signature", "binary").add("keys", ArrayType(LongType()))
     signed = _stored(alone.mapInArrow(_sign, schema), f"{home}/signed")
 
@@ -302,10 +313,11 @@ def connected(links: DataFrame, home: str) -> DataFrame:
 
     Each round links all larger neighbours of an id to the smallest id around
     it, then all smaller ones; the links end as stars. Every round is stored.
+    The number of rounds grows with the logarithm of the longest chain.
     """
     edges = links.select(F.greatest("id", "centre").alias("id"), F.least("id", "centre").alias("centre"))
     before = None
-    for turn in range(1, 1000):
+    for turn in range(1, ROUNDS + 1):
         both = edges.union(edges.select(F.col("centre").alias("id"), F.col("id").alias("centre")))
         least = both.groupBy("id").agg(F.min("centre").alias("low")).select("id", F.least("id", "low").alias("low"))
         large = both.where("centre > id").join(least, "id").select(F.col("centre").alias("id"), F.col("low").alias("centre"))
@@ -319,4 +331,6 @@ def connected(links: DataFrame, home: str) -> DataFrame:
         if now == before:
             break
         before = now
+    else:
+        raise RuntimeError(f"classes still change after {ROUNDS} rounds")
     return edges.select("id", F.col("centre").alias("class"))
