@@ -79,14 +79,17 @@ def halves(lo: int, hi: int, most: int, above: tuple = ()) -> Iterator[tuple[int
 
 
 class Items:
-    """Benchmark items cut into pieces, ready to search."""
+    """Benchmark items cut into pieces, ready to search. Items under ``exact`` characters stay whole."""
 
-    def __init__(self, items: list[tuple], rate: float):
+    def __init__(self, items: list[tuple], rate: float, exact: int = 0):
         self.items, self.search = [], ahocorasick.Automaton()
         pieces: defaultdict[str, list] = defaultdict(list)
         for number, (item_id, text) in enumerate(items):
             most, words = int(len(text) * rate), tuple(text.split())
             self.items.append((item_id, text, words, most))
+            if len(text) < exact:
+                pieces[f" {text} "].append((number, None, None, None))
+                continue
             for lo, hi, above in halves(0, len(text), most):
                 pieces[text[lo:hi]].append((number, lo, hi, above))
             changed = min(REPLACED, len(words) // WORDS_EACH)
@@ -99,12 +102,17 @@ class Items:
 
     def find(self, text: str) -> dict[int, int]:
         """The edits of each item found in a text, by its number."""
+        # Spaces at both ends let short items match at the edges of a text too.
+        text = f" {text} "
         found: dict[int, int] = {}
         tried: dict[int, tuple[int, int]] = {}
         for last, (size, hits) in self.search.iter(text):
             at = last + 1 - size
             for number, lo, hi, above in hits:
                 _, item, words, most = self.items[number]
+                if lo is None:
+                    found[number] = 0
+                    continue
                 if above is None:
                     if found.get(number, most + 1) > most:
                         near = self.around(text, at, last + 1, len(words) + lo)
@@ -137,7 +145,7 @@ class Items:
 
 
 def find_benchmark_items(
-    documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, min_chars: int = 40,
+    documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1, exact_chars: int = 40,
     doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
     """Find the benchmark items that each document contains.
@@ -145,9 +153,10 @@ def find_benchmark_items(
     Returns one row per document row and item found: the ids and ``edits``, the
     fewest changed characters with which the item occurs. These are at most
     ``edit_rate`` of its length, or lie in one or two changed words, one for
-    each five words of the item. Case and the kind of white space do not count. Items under
-    ``min_chars`` characters, which ordinary text may hold by chance, and null
-    texts match nothing. Equal items are each reported.
+    each five words of the item. Case and the kind of white space do not count.
+    Items under ``exact_chars`` characters, which ordinary text may nearly hold by
+    chance, match only unchanged and as whole words. Null texts and items without
+    a word match nothing. Equal items are each reported.
 
     The benchmark is read in blocks of a bounded size, each searched in all
     documents, so neither its size nor theirs has to fit a task.
@@ -160,13 +169,13 @@ def find_benchmark_items(
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        part = sorted({(i, p) for i, t in part if len(p := plain(t)) >= min_chars}, key=str)
+        part = sorted({(i, p) for i, t in part if (p := plain(t))}, key=str)
         shared = documents.sparkSession.sparkContext.broadcast(part)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             if not shared.value:
                 return
-            items = Items(shared.value, edit_rate)
+            items = Items(shared.value, edit_rate, exact_chars)
             for batch in slices(batches, "text"):
                 hits = [
                     (doc, items.items[number][0], edits)
