@@ -26,6 +26,8 @@ from promolift.llm.stores import new_file, opened, read_range
 from promolift.llm.words import slices
 
 FILE_BYTES, BLOCK_LINES = 256 << 20, 2000
+#: Records that a task reads back, and parts into which pages with one payload are dealt.
+TASK_RECORDS, COPY_PARTS = 5_000, 8
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DIRECTORY = "first string, last string, file string, offset long, size long, captures long"
 
@@ -80,7 +82,10 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")).where("page_id IS NOT NULL")
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     shared = rows.where(F.octet_length("html") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    typed = rows.join(shared.where("n > 1").drop("n"), "digest", "left")
+    # Copies of a common page carry their text, so they look up the first one in several parts.
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPY_PARTS - 1).cast("long"))).alias("part")
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(COPY_PARTS)))
+    typed = rows.join(shared.where("n > 1").select("digest", "first", parts), ["digest", "part"], "left")
     typed = typed.select("page_id", "url", "html", F.when(F.col("first") < F.col("page_id"), F.col("first")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,5 +194,7 @@ def read_archive(directory: DataFrame) -> DataFrame:
 
     places = directory.mapInArrow(captures, "file string, offset long, size long")
     # Neighbours in a file are read together, and a large file is still shared between tasks.
-    places = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Their number is given, as adaptive execution would join such short rows into one task.
+    tasks = -(-(directory.agg(F.sum("captures")).first()[0] or 1) // TASK_RECORDS)
+    places = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary")
