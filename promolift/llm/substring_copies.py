@@ -53,17 +53,13 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def _cuts(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins in sorted hashes."""
-    edges = (np.arange(1, buckets, dtype=object) * (1 << 64)) // buckets
-    return np.r_[0, np.searchsorted(hashes, edges.astype(np.uint64)), len(hashes)]
-
-
 def _messages(pack: int, hashes: np.ndarray, ids: np.ndarray | None, buckets: int) -> list[tuple]:
-    cuts = _cuts(hashes, buckets)
+    """Sorted hashes dealt into the buckets that they fall into, in order."""
+    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    cuts = [*np.flatnonzero(np.diff(bucket, prepend=np.uint64(2**64 - 1))), len(hashes)]
     return [
-        (b, pack, hashes[lo:hi].tobytes(), None if ids is None else _planes(ids[lo:hi]))
-        for b, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if hi > lo
+        (int(bucket[lo]), pack, hashes[lo:hi].tobytes(), None if ids is None else _planes(ids[lo:hi]))
+        for lo, hi in zip(cuts, cuts[1:])
     ]
 
 
