@@ -10,14 +10,17 @@ places. The fingerprint samples that sequence at places that all texts share.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from promolift.llm.near_copies import BLOCK_CHARS, BLOCK_SIGNATURES, BLOCK_TEXTS, bridged, connected, first_copies
 from promolift.llm.words import GOLDEN, mix, slices
+from promolift.session import run_dir
 
 #: Samples of a fingerprint; each is one hexadecimal digit.
 SAMPLES = 128
@@ -27,6 +30,10 @@ PHASES = KINDS = 64
 PIECE = 1 << 20
 #: Characters, up to the one the walk stands on, that decide a sample.
 SPAN = 4
+#: Digits of a band. Texts that share all digits of one of the bands are compared.
+BAND = 8
+#: Fingerprints estimate the likeness of two walks with a standard error of 0.04; those this far below a limit are compared in full.
+UNSURE = 0.15
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -65,14 +72,19 @@ def walk(kinds: bytes, phase: int) -> bytes:
     return bytes([phase := moves[kind][phase] for kind in kinds])
 
 
-def fingerprint(text: str) -> str:
-    """The fingerprint of a text; all zeros if it is empty."""
+def _kinds(text: str) -> np.ndarray:
+    """One byte for each character, after zeros for the places before the first."""
     points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    # The first characters have zeros before them.
     kinds = np.zeros(SPAN - 1 + len(points), np.uint8)
     kinds[SPAN - 1 :] = points + (points >> 8) * 31
+    return kinds
+
+
+def fingerprint(text: str) -> str:
+    """The fingerprint of a text; all zeros if it is empty."""
+    kinds = _kinds(text)
     digits, step, phase = np.zeros(SAMPLES, np.uint8), 0, 0
-    for at in range(0, len(points), PIECE):
+    for at in range(0, len(kinds) - SPAN + 1, PIECE):
         left = np.frombuffer(walk((kinds[SPAN - 1 :][at : at + PIECE] % KINDS).tobytes(), phase), np.uint8)
         end = step + np.cumsum((left - np.r_[np.uint8(phase), left[:-1]]) % PHASES, dtype=np.int64)
         place = PLACES[EVERY, (PLACES < end[-1]).sum(axis=1) - 1]
@@ -126,3 +138,69 @@ def add_likeness(fingerprints: DataFrame, pairs: dict[str, tuple[str, str]]) ->
     for name in pairs:
         schema = schema.add(name, "double")
     return fingerprints.mapInArrow(add, schema)
+
+
+def written(text: str) -> np.ndarray:
+    """All characters that the walk over a text writes down, one for each step."""
+    kinds = _kinds(text)[SPAN - 1 :]
+    left = np.frombuffer(walk((kinds % KINDS).tobytes(), 0), np.uint8)
+    return np.repeat(kinds, (left - np.r_[np.uint8(0), left[:-1]]) % PHASES)
+
+
+def close_fingerprints(fingerprints: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A test whether fingerprints have at least a likeness."""
+    every = np.frombuffer("".join(fingerprints.to_pylist()).encode(), np.uint8).reshape(-1, SAMPLES)
+    return lambda i, others: ((every[others] == every[i]).mean(axis=1) - 1 / 16) / (15 / 16) >= least
+
+
+def close_walks(texts: pa.Array, least: float) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A test whether the walks over two texts write the same in at least a share of their steps.
+
+    A text is at most as many edits from another as their walks have unequal steps.
+    """
+    every = [written(t) for t in texts.to_pylist()]
+
+    def test(i: int, others: np.ndarray) -> np.ndarray:
+        share = []
+        for other in (every[j] for j in others):
+            both = min(len(other), len(every[i]))
+            share.append((other[:both] == every[i][:both]).sum() / max(len(other), len(every[i])))
+        return np.array(share) >= least
+
+    return test
+
+
+def edited_copies(documents: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Give every document the class of texts that few edits turn into each other.
+
+    Texts are linked if their walks agree in a share ``least`` of their steps.
+    Fingerprints that share a band of digits are compared, and of those that come
+    close the whole walks decide. Returns one row per distinct id: the id and
+    ``class_id``, the smallest id of its class. Null and empty texts are copies
+    of nothing. Rows with a null id are left out; of rows that share an id, the
+    one with the smallest text counts.
+    """
+    spark = documents.sparkSession
+    home = run_dir(spark, "edited-copies")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{home}/{name}")
+        return spark.read.parquet(f"{home}/{name}")
+
+    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL").groupBy("id").agg(F.min("text").alias("text"))
+    same = stored(first_copies(rows.select("id", F.when(F.col("text") != "", F.sha2("text", 256)).alias("digest"))), "same")
+    # Equal texts are one text from here on.
+    texts = stored(rows.where("text <> ''").join(same.where("id = first").select("id"), "id"), "texts")
+    signed = stored(add_fingerprints(texts.select("id", "text"), {"text": "fingerprint"}), "signed")
+    bands = F.array(*(F.concat(F.lit(f"{at} "), F.substring("fingerprint", at + 1, BAND)) for at in range(0, SAMPLES, BAND)))
+    keyed = signed.select("id", F.col("id").alias("class"), "fingerprint", F.explode(bands).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    close = bridged(keyed.join(shared, "key"), ["key"], "fingerprint", F.ceil(F.col("texts") / BLOCK_SIGNATURES), close_fingerprints, least - UNSURE)
+    family = connected(stored(close.select("id", "centre").distinct(), "close"), f"{home}/families").withColumnRenamed("class", "family")
+    family = family.union(family.select("family", "family")).distinct()
+    members = texts.select("id", F.col("id").alias("class"), "text").join(family, "id")
+    sizes = members.groupBy("family").agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars"))
+    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS))
+    links = stored(bridged(members.join(sizes, "family"), ["family"], "text", blocks, close_walks, least).select("id", "centre"), "links")
+    classes = connected(links, f"{home}/classes").withColumnRenamed("id", "first")
+    return same.join(classes, "first", "left").select(F.col("id").alias(doc_id), F.coalesce("class", "first").alias("class_id"))

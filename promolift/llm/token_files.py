@@ -179,7 +179,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, folder: str, end: i
     """Encode every text, append the end id, and write all ids to files under ``folder``.
 
     ``vocabulary`` is the path of a tokenizer file on the driver whose tokens
-    never span white space. Returns the directory of blocks, which is stored
+    never span white space and that ignores case. Returns the directory of blocks, which is stored
     beside the files: ``file``, ``offset``, ``size``, ``start`` (ids of all
     documents before the block), ``documents`` and ``tokens``.
 

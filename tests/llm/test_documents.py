@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -128,6 +129,27 @@ def test_near_copies_share_a_class(spark):
     assert all(classes[160 + i] == 160 + i for i in range(3))
 
 
+def test_blank_texts_and_repeated_ids_have_one_class_each(spark):
+    """Blank texts are copies of nothing, and one text of a repeated id counts in every step."""
+    rng = random.Random(14)
+    texts = [" ".join(random_words(rng, 40)) for _ in range(6)]
+    rows = [(1, ""), (2, ""), (3, " \n"), (4, None), (5, texts[0])] + [(10 + i, texts[i]) for i in range(6)] + [(20 + i, texts[j]) for i in range(6) for j in (i, (i + 1) % 6)]
+    found = {r.doc_id: r.class_id for r in near_copy_classes(documents(spark, [t for _, t in rows], [i for i, _ in rows])).collect()}
+    digest = {t: hashlib.sha256(t.encode()).hexdigest() for t in texts}
+    first = {t: 10 + i if i else 5 for i, t in enumerate(texts)}
+    expected = {1: 1, 2: 2, 3: 3, 4: 4, 5: 5} | {10 + i: first[texts[i]] for i in range(6)}
+    expected |= {20 + i: first[min((texts[i], texts[(i + 1) % 6]), key=digest.get)] for i in range(6)}
+    assert found == expected
+
+
+def test_unfinished_classes_are_an_error(spark, tmp_path, monkeypatch):
+    links = spark.createDataFrame([(i + 1, i) for i in range(40)], "id long, centre long")
+    assert {r[0] for r in near_copies.connected(links, f"{tmp_path}/a").select("class").collect()} == {0}
+    monkeypatch.setattr(near_copies, "ROUNDS", 2)
+    with pytest.raises(RuntimeError):
+        near_copies.connected(links, f"{tmp_path}/b")
+
+
 def test_near_copies_within_a_family_of_texts_on_one_template(spark, monkeypatch):
     """Members are just under 0.8 to each other, so that most centres are similar to neither text of a true pair."""
     monkeypatch.setattr(near_copies, "BLOCK_SIGNATURES", 100)
@@ -203,6 +225,39 @@ def test_benchmark_items_with_replaced_words_or_many_typos(spark):
     assert {r.doc_id for r in found.collect()} == {0, 1, 2, 3}
 
 
+def test_short_benchmark_items_match_as_whole_words(spark):
+    texts = ["Forty  Two is it", "it is forty two", "forty twos", "fortytwo", "forty two", "forty too", *ODD]
+    benchmark = spark.createDataFrame([(1, "forty two"), (2, " "), (3, "")], "item_id long, text string")
+    assert sorted(map(tuple, find_benchmark_items(documents(spark, texts), benchmark).collect())) == [(0, 1, 0), (1, 1, 0), (4, 1, 0)]
+
+
+def test_benchmark_search_equals_a_comparison_with_every_part(spark):
+    """Items are planted with up to one edit in ten characters; every text is also searched in full."""
+    rng = random.Random(15)
+    items = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randint(45, 90))).strip() for _ in range(12)]
+    items = [" ".join(i.split()) for i in items if len(" ".join(i.split())) >= 40]
+    texts = []
+    for _ in range(60):
+        item = list(rng.choice(items))
+        for _ in range(rng.randint(0, len(item) // 7)):
+            item[rng.randrange(len(item))] = rng.choice(["x", "", "yz"])
+        texts.append("".join(rng.choice("ijklm ") for _ in range(40)) + "".join(item) + "".join(rng.choice("ijklm ") for _ in range(40)))
+    expected = set()
+    for doc, text in enumerate(" ".join(t.split()) for t in texts):
+        for number, item in enumerate(items):
+            row = [0] * (len(text) + 1)
+            for i, c in enumerate(item, 1):
+                new = [i]
+                for j, d in enumerate(text, 1):
+                    new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+                row = new
+            if min(row) <= len(item) // 10:
+                expected.add((doc, number, min(row)))
+    found = find_benchmark_items(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    found = {tuple(r) for r in found.collect() if r.edits <= len(items[r.item_id]) // 10}
+    assert found == expected and 20 < len(expected) < 60
+
+
 def test_byte_bpe_equals_the_library(spark):
     rng = random.Random(6)
     texts = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 25))) for _ in range(2000)] + [t or "" for t in ODD]
@@ -305,3 +360,42 @@ def test_toxicity_chain_on_held_out_texts(spark):
     for column, place in (("p_junk", 1), ("p_toxic", 2)):
         right = sum((rows[label[0]][column] > 0.5) == bool(label[place]) for label in labels[602:])
         assert right > 0.97 * len(labels[602:])
+
+
+def test_nothing_is_toxic_without_labelled_texts(spark):
+    docs = documents(spark, ["a b c", None])
+    for labels in ([], [(99, 1, 1)]):
+        chain = fit_chain(docs, spark.createDataFrame(labels, "doc_id long, junk int, toxic int"), ["junk", "toxic"])
+        assert all(r.p_junk < 0.01 and r.p_toxic < 0.01 for r in score_chain(docs, chain, ["junk", "toxic"]).collect())
+
+
+def corpus(spark, folder, rows, labels, items):
+    """A small made-up corpus with columns that operators use inside."""
+    names = "doc_id long, text string, lang string, source string, n_chars int, row_key string, is_toxic string, p_toxic string, n_words string, n_removed string"
+    spark.createDataFrame([(i, t, "en", "s", len(t or ""), f"k{i}", "own", "own", "own", "own") for i, t in rows], names).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+
+def test_pipeline_keeps_clean_documents_and_their_columns(spark, tmp_path):
+    rng = random.Random(16)
+    clean = [" ".join(random_words(rng, 80)) for _ in range(5)]
+    item, passage, other = (" ".join(random_words(rng, n)) for n in (20, 60, 60))
+    rows = [*enumerate(clean), (10, clean[0]), (11, clean[1] + " more"), (12, f"{clean[4][:9]} {item} end"), (13, passage), (14, f"{other} {passage} end"), (15, None), (None, "")]
+    corpus(spark, str(tmp_path), rows, [], [(1, item), (2, "w1")])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    columns = docs.columns
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/stage{number}")
+        docs = spark.read.parquet(f"{tmp_path}/stage{number}")
+        assert docs.columns == columns
+    found = {r.doc_id: r for r in docs.collect()}
+    assert set(found) == {0, 1, 2, 3, 4, 13, 14, 15, None} and found[14].text.split() == [*other.split(), "end"]
+    assert all(r.row_key == f"k{i}" and {r.is_toxic, r.p_toxic, r.n_words, r.n_removed} == {"own"} for i, r in found.items())
+    ids = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(ids) == set(found) and ids[15] == ids[None] == 0 < ids[14]
+
+
+def test_pipeline_runs_on_empty_tables(spark, tmp_path):
+    corpus(spark, str(tmp_path), [], [], [])
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -170,3 +170,25 @@ def test_fingerprint_columns(spark):
     assert [got[i].near for i in (1, 3, 4)] == [1.0] * 3 and got[2].near < 0.3
     assert got[1].one == got[2].one == "0" * 128 and got[4].fingerprint_of == "z"
     assert add_fingerprints(table.limit(0), {"text": "one"}).collect() == []
+
+
+def test_edited_copies_are_those_whose_walks_agree(spark, monkeypatch):
+    """Families of edited texts, equal texts and blank ones; every two texts are compared directly."""
+    monkeypatch.setattr(edit_fingerprints, "BLOCK_TEXTS", 7)
+    rng = random.Random(17)
+    texts = []
+    for _ in range(15):
+        texts.append("".join(rng.choices("etaoin shrdlu", k=rng.randint(200, 900))))
+        texts += [edited(rng, texts[-1], rng.choice([0, 1, 3, 9])) for _ in range(4)]
+    walks = [edit_fingerprints.written(t) for t in texts]
+    parent = list(range(len(texts)))
+    for a, one in enumerate(walks):
+        for b, two in enumerate(walks[:a]):
+            n = min(len(one), len(two))
+            if (one[:n] == two[:n]).sum() >= 0.8 * max(len(one), len(two)):
+                low, high = sorted((parent[a], parent[b]))
+                parent = [low if p == high else p for p in parent]
+    rows = [*enumerate(texts), (900, ""), (901, ""), (902, None), (None, texts[0])]
+    found = edit_fingerprints.edited_copies(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, class string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(parent)) | {i: i for i in (900, 901, 902)}
+    assert 15 < len(set(parent)) < 60
