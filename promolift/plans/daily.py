@@ -75,7 +75,8 @@ def load_row_counts(spark: SparkSession, root: str, start=None, end=None) -> Dat
     """Load log of sales detail: rows per requested day, 0 for a day without rows."""
     inp = Inputs(spark, root)
     start, end = resolve(inp.sales_span(), start, end)
-    return partition_row_counts(inp.product_sales(start, end), "date", day_list(start, end))
+    lines = warehouse.summed_lines(inp.t.purchases, start, end).withColumnRenamed("sale_date", "date")
+    return partition_row_counts(lines, "date", day_list(start, end))
 
 
 def run_daily_layers(spark: SparkSession, root: str, start=None, end=None, warehouse_dir: str | None = None) -> DataFrame:
