@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, SOLD, UNSOLD = "start", "sold", "unsold"
@@ -67,7 +67,9 @@ def journey_source_credit(web_events: DataFrame, web_orders: DataFrame, web_orde
     visit = F.col("step.kind") == 0
     begins = visit & (F.col("before").isNull() | (F.col("before.kind") == 1))
     # Sources keep a mark, so that none can be mistaken for the start or an end.
-    name = lambda column: F.concat(F.lit("/"), F.coalesce(column, F.lit("")))
+    def name(column: Column) -> Column:
+        return F.concat(F.lit("/"), F.coalesce(column, F.lit("")))
+
     target = F.when(F.col("after").isNull(), UNSOLD).when(F.col("after.kind") == 1, SOLD).otherwise(name(F.col("after.source")))
     moves = steps.where(visit).select(name(F.col("step.source")).alias("a"), target.alias("b")).union(
         steps.where(begins).select(F.lit(START).alias("a"), name(F.col("step.source")).alias("b")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -12,6 +14,8 @@ from promolift.operators.campaigns import RC, WINDOW_LEN, campaign_windows, wind
 CONTROLS = 5
 # Catalogue products that one task compares with a campaign's promoted products.
 CONTROL_BLOCK = 5_000
+# Days before a campaign from which its usual sales are learnt: twelve weeks.
+HISTORY = 84
 # The 2.5 % quantile of the normal distribution, with the sign of the upper bound.
 NORMAL = 1.959963984540054
 
@@ -65,11 +69,10 @@ def matched_product_lift(purchases: DataFrame, campaigns: DataFrame, products: D
     units = lines.groupBy("product_id", F.col("sale_date").alias("date")).agg(F.coalesce(F.sum("number_of_items"), F.lit(0)).alias("units"))
     sold = units.join(window_days(windows, "baseline", "post").withColumnRenamed(RC, "campaign_id"), "date")
     sold = sold.join(windows.select("campaign_id", "baseline_start"), "campaign_id")
-    in_period = lambda period: F.col("period") == period
     sold = sold.groupBy("campaign_id", "product_id").agg(
-        F.coalesce(F.sum(F.when(in_period("baseline"), F.col("units"))), F.lit(0)).alias("baseline_units"),
-        F.coalesce(F.sum(F.when(in_period("post"), F.col("units"))), F.lit(0)).alias("post_units"),
-        F.collect_list(F.when(in_period("baseline"), F.struct(F.datediff("date", "baseline_start").alias("day"), "units"))).alias("sales"),
+        F.coalesce(F.sum(F.when(F.col("period") == "baseline", F.col("units"))), F.lit(0)).alias("baseline_units"),
+        F.coalesce(F.sum(F.when(F.col("period") == "post", F.col("units"))), F.lit(0)).alias("post_units"),
+        F.collect_list(F.when(F.col("period") == "baseline", F.struct(F.datediff("date", "baseline_start").alias("day"), "units"))).alias("sales"),
     )
 
     # One row per campaign plan: a short list, not data.
@@ -142,3 +145,70 @@ def campaign_lift_interval(purchases: DataFrame, campaigns: DataFrame, products:
     rows = rows.selectExpr("campaign_id", "baskets", "s1 AS daily_lift", f"{bound(-NORMAL)} AS a", f"{bound(NORMAL)} AS b")
     rows = rows.selectExpr("campaign_id", "baskets", "daily_lift", "least(a, b) AS low", "greatest(a, b) AS high")
     return campaigns.select("campaign_id").join(rows, "campaign_id", "left").fillna(0)
+
+
+def calendar_weights(windows: DataFrame, holidays: DataFrame, first: _dt.date, last: _dt.date, history: int = HISTORY) -> DataFrame:
+    """What each day before a campaign counts for in the sales to expect during its post window.
+
+    The least-squares fit of a level per weekday and one holiday effect is linear
+    in the sales, and all products of a campaign share its days. So the units to
+    expect over the whole window are one weighted sum of earlier days' units.
+    ``surplus`` is a day's holiday flag less its weekday's usual one, and
+    ``surplus_squares`` the sum of its squares over the history.
+    """
+    days = windows.select("campaign_id", "campaign_start", F.greatest(F.date_sub("campaign_start", history), F.lit(first)).alias("lo"), F.least("post_end", F.lit(last)).alias("hi"))
+    days = days.where("lo <= hi").select("campaign_id", "campaign_start", F.explode(F.sequence("lo", "hi")).alias("date"))
+    days = days.join(holidays.select("date").distinct().withColumn("closed", F.lit(1.0)), "date", "left").fillna(0.0, ["closed"])
+    days = days.select("campaign_id", "date", F.weekday("date").alias("weekday"), "closed", (F.col("date") >= F.col("campaign_start")).alias("measured"))
+    alike, every = Window.partitionBy("campaign_id", "weekday"), Window.partitionBy("campaign_id")
+    before, during = F.when(~F.col("measured"), 1), F.when(F.col("measured"), 1)
+    days = days.withColumns({"seen": F.count(before).over(alike), "asked": F.count(during).over(alike), "usual": F.avg(before * F.col("closed")).over(alike)})
+    days = days.withColumn("surplus", F.col("closed") - F.col("usual"))
+    days = days.withColumns({"surplus_squares": F.sum(before * F.pow("surplus", F.lit(2))).over(every), "to_come": F.sum(during * F.col("surplus")).over(every)})
+    from_holidays = F.when(F.col("surplus_squares") > 0, F.col("surplus") * F.coalesce("to_come", F.lit(0.0)) / F.col("surplus_squares")).otherwise(0.0)
+    return days.withColumn("weight", F.when(~F.col("measured"), F.col("asked") / F.col("seen") + from_holidays)).drop("closed", "usual", "to_come", "asked")
+
+
+def calendar_adjusted_lift(purchases: DataFrame, campaigns: DataFrame, holidays: DataFrame, window_len: int = WINDOW_LEN, history: int = HISTORY) -> DataFrame:
+    """In-store units that promoted products sold beyond what their weekdays and holidays let expect.
+
+    A plain comparison of two windows mistakes an extra Saturday or a closed
+    holiday for a campaign's effect. Here the twelve weeks before the start give
+    each product a level per weekday and a holiday effect, and these the units to
+    expect on the days of the post window. Days outside the sales data do not
+    count, and days without sales are zero. ``lift_error`` is the standard error
+    of the lift if days vary independently.
+
+    ``expected_units`` is null if a weekday of the window does not occur in the
+    history. Without a holiday in the history, holidays count as ordinary days.
+    """
+    first, last = purchases.agg(F.min("sale_date"), F.max("sale_date")).first()
+    promoted = _promoted(campaigns).select("campaign_id", "product_id")
+    if first is None:  # No sales: a span without days.
+        first, last = _dt.date(1970, 1, 2), _dt.date(1970, 1, 1)
+    days = calendar_weights(campaign_windows(campaigns, window_len).where("post_start <= post_end"), holidays, first, last, history)
+    span = days.agg(F.min("date"), F.max("date")).first()
+    lines = purchases.where((F.col("purchase_type") == "instore") & F.col("sale_date").between(F.lit(span[0]), F.lit(span[1])))
+    lines = lines.join(promoted.select("product_id").distinct(), "product_id", "left_semi").dropDuplicates()
+    units = lines.groupBy("product_id", F.col("sale_date").alias("date")).agg(F.coalesce(F.sum("number_of_items"), F.lit(0)).alias("units"))
+
+    earlier = F.when(~F.col("measured"), F.col("units"))
+    # Lengths of the sales' projections on the weekdays and on the holiday surplus: what the fit explains.
+    levels = [F.sum(F.when(F.col("weekday") == k, earlier / F.sqrt("seen"))).alias(f"level_{k}") for k in range(7)]
+    sold = units.join(promoted, "product_id").join(days, ["campaign_id", "date"]).groupBy("campaign_id", "product_id").agg(
+        F.sum(F.when(F.col("measured"), F.col("units"))).alias("actual_units"), F.sum(earlier * F.col("weight")).alias("expected_units"),
+        F.sum(earlier * F.col("units")).alias("squares"), *levels,
+        F.sum(F.when(F.col("surplus_squares") > 0, earlier * F.col("surplus") / F.sqrt("surplus_squares"))).alias("holiday"),
+    )
+    plans = days.groupBy("campaign_id").agg(
+        F.count_if("measured").alias("days"), F.sum(F.pow("weight", F.lit(2))).alias("spread"), F.min(F.when(F.col("measured"), F.col("seen"))).alias("least_seen"),
+        (F.count_if(~F.col("measured")) - F.count_distinct(F.when(~F.col("measured"), F.col("weekday"))) - F.max(F.when(F.col("surplus_squares") > 0, 1).otherwise(0))).alias("freedom"),
+    )
+    rows = promoted.join(plans, "campaign_id", "left").join(sold, ["campaign_id", "product_id"], "left").fillna(0, [c for c in sold.columns if c not in promoted.columns] + ["days"])
+    left_over = F.col("squares") - sum((F.pow(f"level_{k}", F.lit(2)) for k in range(7)), F.pow("holiday", F.lit(2)))
+    error = F.when(F.col("freedom") > 0, F.round(F.sqrt(F.greatest(left_over, F.lit(0.0)) / F.col("freedom") * (F.col("days") + F.col("spread"))), 6))
+    known = F.col("least_seen") > 0
+    return rows.select(
+        "campaign_id", "product_id", "days", "actual_units", F.when(known, F.col("expected_units")).alias("expected_units"),
+        F.when(known, F.col("actual_units") - F.col("expected_units")).alias("lift_units"), F.when(known, error).alias("lift_error"),
+    )

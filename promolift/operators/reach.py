@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolift.operators.approx import DISTINCT_BITS
@@ -27,7 +27,10 @@ def shopper_reach(sketches: DataFrame) -> DataFrame:
     days = sketches.select("date", F.lit("store").alias("scope"), "store_id", "shoppers").union(chain)
     days = days.select("scope", "store_id", "shoppers", F.posexplode(F.sequence("date", F.date_add("date", LONG - 1))).alias("age", "date"))
     days = days.where(F.col("date") <= F.lit(last))
-    union = lambda sketch: F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(sketch)), F.lit(0)).cast("double")
+
+    def union(sketch: Column) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(sketch)), F.lit(0)).cast("double")
+
     found = days.groupBy("date", "scope", "store_id").agg(
         union(F.when(F.col("age") < SHORT, F.col("shoppers"))).alias("reach_7"), union(F.col("shoppers")).alias("reach_28"),
     )

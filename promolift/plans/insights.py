@@ -31,6 +31,12 @@ def campaign_lift_interval(spark: SparkSession, root: str) -> DataFrame:
     return lift.campaign_lift_interval(t.purchases, t.campaigns, t.products)
 
 
+def calendar_adjusted_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Units that promoted products gained over their usual weekdays and holidays, so that an extra weekend does not count."""
+    t = Inputs(spark, root).t
+    return lift.calendar_adjusted_lift(t.purchases, t.campaigns, t.holidays)
+
+
 def forecast_product_demand(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
     """Four weeks of forecast demand per product beside what was then sold."""
     t = Inputs(spark, root).t

@@ -115,12 +115,12 @@ def campaign_spend_result(spark: SparkSession, work_dir: str, campaigns: DataFra
 
 def session_carts(events: DataFrame) -> DataFrame:
     """Each session's last cart event, its latest purchase and the products it viewed."""
-    is_type = lambda name: F.col("event_type") == name
+    kind = F.col("event_type")
     cart = F.struct("sequence_number", "id", "user_id", "traffic_source", F.col("created_at").alias("cart_at"))
     return events.groupBy("session_id").agg(
-        F.max(F.when(is_type("cart"), cart)).alias("cart"),
-        F.max(F.when(is_type("purchase"), F.col("sequence_number"))).alias("bought_at"),
-        F.array_sort(F.collect_set(F.when(is_type("product"), product_id_from_uri("uri")))).alias("viewed_products"),
+        F.max(F.when(kind == "cart", cart)).alias("cart"),
+        F.max(F.when(kind == "purchase", F.col("sequence_number"))).alias("bought_at"),
+        F.array_sort(F.collect_set(F.when(kind == "product", product_id_from_uri("uri")))).alias("viewed_products"),
     )
 
 

@@ -55,6 +55,50 @@ def test_planted_lift_is_found_while_all_products_rise(spark):
     assert abs(row.lift_units - 70) < 2
 
 
+def test_calendar_adjusted_lift_matches_least_squares(spark):
+    """Sales follow weekdays and two closed holidays; one product gains 3 units a day, a second nothing, a third never sells."""
+    rng, first, start = np.random.default_rng(9), d("2024-01-01"), d("2024-03-30")
+    closed, lines, sold = {d("2024-02-14"), d("2024-03-06"), d("2024-04-01")}, [], {1: {}, 2: {}}
+    for k in range(110):
+        day = first + k * DAY
+        for product in (1, 2):
+            noise = int(rng.integers(0, 3)) if product == 1 else 0
+            units = 2 if day in closed else 10 + 5 * (day.weekday() > 4) + noise + (3 if product == 1 and day >= start else 0)
+            sold[product][day] = units
+            lines.append(purchase(day.isoformat(), product, units, order=k))
+    lines += lines[:9] + [purchase("2024-04-02", 1, 99, channel="online")]
+    plans = [plan(7, "2024-03-30", "2024-04-02", [1, 2, 3, None, 1], []), plan(8, "2024-01-03", "2024-01-05", [2], []), plan(9, "2024-12-01", "2024-12-05", [2], [])]
+    days = table(spark, "holidays", [{"date": day} for day in closed])
+    found = lift.calendar_adjusted_lift(table(spark, "purchases", lines), table(spark, "campaigns", plans), days)
+    rows = {(r.campaign_id, r.product_id): r for r in found.collect()}
+    assert rows.keys() == {(7, 1), (7, 2), (7, 3), (8, 2), (9, 2)}
+
+    past, window = [start - k * DAY for k in range(1, 85)], [start + k * DAY for k in range(rows[7, 1].days)]
+    design = lambda dates: np.array([[*(day.weekday() == k for k in range(7)), day in closed] for day in dates], float)
+    known, asked = design(past), design(window).sum(axis=0)
+    for product in (1, 2):
+        units = np.array([sold[product][day] for day in past])
+        fit = np.linalg.lstsq(known, units, rcond=None)[0]
+        variance = ((units - known @ fit) ** 2).sum() / (84 - 8)
+        row = rows[7, product]
+        assert row.actual_units == sum(sold[product][day] for day in window)
+        assert abs(row.expected_units - asked @ fit) < 1e-6 and abs(row.lift_units - (row.actual_units - asked @ fit)) < 1e-6
+        assert abs(row.lift_error - np.sqrt(variance * (len(window) + asked @ np.linalg.inv(known.T @ known) @ asked))) < 1e-5
+    assert abs(rows[7, 1].lift_units - 3 * (len(window) - 1)) < 2 * rows[7, 1].lift_error
+    assert (rows[7, 3].actual_units, rows[7, 3].lift_units) == (0, 0)
+    # Two days of history lack most weekdays, and the last campaign starts after the last sale.
+    assert rows[8, 2].expected_units is None and rows[8, 2].actual_units > 0 and rows[9, 2].lift_units is None
+
+
+def test_flat_sales_give_no_calendar_adjusted_lift(spark):
+    """The windows differ in length, and no holiday is known."""
+    lines = [purchase((d("2024-01-01") + k * DAY).isoformat(), 1, 4, order=k) for k in range(120)]
+    plans = table(spark, "campaigns", [plan(7, "2024-03-01", "2024-03-01", [1], []), plan(8, "2024-02-10", "2024-03-20", [1], [])])
+    for bought in (lines, []):
+        rows = lift.calendar_adjusted_lift(table(spark, "purchases", bought), plans, table(spark, "holidays", [])).collect()
+        assert [r.lift_units is None if not bought else abs(r.lift_units) < 1e-9 for r in rows] == [True, True]
+
+
 def test_lift_interval_matches_redrawn_baskets(spark):
     """Few large baskets among many without promoted products: sums of such draws are not normal."""
     rng, lines, values = np.random.default_rng(5), [], []
