@@ -126,9 +126,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             one = np.repeat([s for s, _, _ in found], [len(peers) for _, peers, _ in found]).astype(np.int64)
             two = np.concatenate([np.zeros(0, np.int64), *(peers for _, peers, _ in found)])
             value = np.concatenate([np.zeros(0, np.int64), *(total for _, _, total in found)])
-            of = lambda which: names.dictionary.take(pa.array(kinds[which] % len(names.dictionary)))
+            sources = [names.dictionary.take(pa.array(kinds[which] % len(names.dictionary))) for which in (one, two)]
             yield pa.RecordBatch.from_arrays(
-                [lang.dictionary.take(pa.array(kinds[one] // len(names.dictionary))), of(one), of(two), pa.array(value)], ["lang", "source", "peer", "value"],
+                [lang.dictionary.take(pa.array(kinds[one] // len(names.dictionary))), *sources, pa.array(value)], ["lang", "source", "peer", "value"],
             )
 
 
