@@ -108,9 +108,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Write every page to WARC archives, and return what is read back through their index."""
-    directory = write_archive(table(spark, root, "pages"), run_dir(spark, "archive"))
-    return read_archive(directory).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    """Write every page to WARC archives, look up the URL of each in their index, and return what is read back."""
+    pages = table(spark, root, "pages")
+    directory = write_archive(pages, run_dir(spark, "archive"))
+    return read_archive(directory, pages.select("url")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def divergent_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,8 @@ def new_file(folder: str, suffix: str):
     return store.open_output_stream(path, compression=None), uri
 
 
-def read_range(uri: str, offset: int, size: int) -> bytes:
+def read_range(uri: str, offset: int, size: int | None = None) -> bytes:
+    """Bytes of a file from an offset, up to its end if no size is given."""
     store, path = opened(uri)
     with store.open_input_file(path) as f:
         f.seek(offset)

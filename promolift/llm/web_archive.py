@@ -3,8 +3,9 @@
 Every record is a gzip member of its own, so it can be read from its offset. The
 index has one line per capture, sorted by a key that starts with the reversed
 host name. Lines are compressed in blocks, and a sparse directory keeps the
-first and last key of each block. A lookup finds blocks in the directory, reads
-them by range, searches their lines by halves, and then reads single records.
+first and last key of each block; each index file ends with its own part of it.
+A lookup searches the directory by halves, reads the blocks found by range,
+searches their lines by halves, and then reads single records.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ FILE_BYTES, BLOCK_LINES = 256 << 20, 2000
 #: Records that a task reads back, and parts into which pages with one payload are dealt.
 TASK_RECORDS, COPY_PARTS = 5_000, 8
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PLACES = "file string, offset long, size long"
 DIRECTORY = "first string, last string, file string, offset long, size long, captures long"
 
 
@@ -38,7 +40,8 @@ def url_key(url: str | None) -> str:
     rest = rest.partition("#")[0]
     cut = min((i for i in map(rest.find, "/?") if i >= 0), default=len(rest))
     host, path = rest[:cut].rpartition("@")[2].partition(":")[0].lower(), rest[cut:] or "/"
-    return ",".join(reversed(host.removeprefix("www.").split("."))) + ")" + path
+    # An index line ends its key with a space.
+    return (",".join(reversed(host.removeprefix("www.").split("."))) + ")" + path).replace(" ", "%20")
 
 
 def digest(payload: bytes) -> str:
@@ -118,12 +121,13 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
             for line in batch.to_pylist():
                 if out is None:
                     out, uri = new_file(f"{folder}/index", ".cdx.z")
-                lines.append((line.pop("key").replace(" ", "%20"), line))
+                lines.append((line.pop("key"), line))
                 if len(lines) == BLOCK_LINES:
                     flush()
         if lines:
             flush()
         if out is not None:
+            out.write(zlib.compress(json.dumps([[first, last, offset, size] for first, last, _, offset, size, _ in blocks]).encode()))
             out.close()
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*blocks)], ["first", "last", "file", "offset", "size", "captures"])
 
@@ -141,7 +145,7 @@ def index_lines(file: str, offset: int, size: int) -> list[tuple[str, dict]]:
 
 def find_captures(directory: DataFrame, url: str) -> list[dict]:
     """All records of one URL, read by range from the archives."""
-    key = url_key(url).replace(" ", "%20")
+    key = url_key(url)
     found = []
     for block in directory.where((F.col("first") <= key) & (F.col("last") >= key)).orderBy("first").toLocalIterator():
         lines = index_lines(block["file"], block["offset"], block["size"])
@@ -152,13 +156,13 @@ def find_captures(directory: DataFrame, url: str) -> list[dict]:
     return [parse(gzip.decompress(read_range(c["file"], c["offset"], c["size"]))) for c in found]
 
 
-def read_archive(directory: DataFrame) -> DataFrame:
-    """Read every record that the index names.
+def tasks_for(directory: DataFrame) -> int:
+    """Tasks for work on captures. Adaptive execution would join such short rows into one task if none were named."""
+    return -(-(directory.agg(F.sum("captures")).first()[0] or 1) // TASK_RECORDS)
 
-    Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
-    ``payload_digest``, ``payload_bytes`` and ``payload`` (null for revisits).
-    Fails if the payload of a response does not have its digest.
-    """
+
+def all_places(directory: DataFrame) -> DataFrame:
+    """Where the records of all captures lie."""
 
     def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,6 +170,70 @@ def read_archive(directory: DataFrame) -> DataFrame:
                 places = [line for _, line in index_lines(block["file"], block["offset"], block["size"])]
                 yield pa.RecordBatch.from_pylist(places).select(["file", "offset", "size"])
 
+    return directory.mapInArrow(captures, PLACES)
+
+
+def find_places(directory: DataFrame, urls: DataFrame) -> DataFrame:
+    """Where the records of the URLs in column ``url`` lie; each record once, also if its URL is asked for repeatedly.
+
+    Tasks take the URLs in order of their keys. They know the first and last key
+    of each index file (one per task that wrote the index), read the directory
+    at the end of the files that they need, and name the blocks to search. These
+    are dealt anew, so that no task reads all blocks of a very common URL.
+    """
+    ends = directory.groupBy("file").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max(F.col("offset") + F.col("size")).alias("end"))
+    files = sorted((r["first"], r["last"], r["file"], r["end"]) for r in ends.collect())
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(map(url_key, batch.column(0).to_pylist()), pa.string())], ["key"])
+
+    def holding(ranges: list, key: str) -> Iterator[list]:
+        """Those of the sorted ranges, given by their first and last key, that may hold a key."""
+        at = bisect.bisect_left(ranges, key, key=lambda one: one[1])
+        while at < len(ranges) and ranges[at][0] <= key:
+            yield ranges[at]
+            at += 1
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, inside = "", []
+        for batch in batches:
+            found: dict[tuple, list[str]] = {}
+            for key in batch.column("key").to_pylist():
+                for _, _, file, end in holding(files, key):
+                    if file != name:
+                        name, inside = file, json.loads(zlib.decompress(read_range(file, end)))
+                    for _, _, offset, size in holding(inside, key):
+                        found.setdefault((file, offset, size), []).append(key)
+            if found:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found)), pa.array(list(found.values()))], ["file", "offset", "size", "keys"])
+
+    def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                lines, places = index_lines(block["file"], block["offset"], block["size"]), []
+                for key in block["keys"]:
+                    at = bisect.bisect_left(lines, key, key=lambda line: line[0])
+                    while at < len(lines) and lines[at][0] == key:
+                        places.append(lines[at][1])
+                        at += 1
+                if places:
+                    yield pa.RecordBatch.from_pylist(places).select(["file", "offset", "size"])
+
+    tasks = tasks_for(directory)
+    wanted = urls.select("url").mapInArrow(keys, "key string").distinct().repartitionByRange(tasks, "key").sortWithinPartitions("key")
+    return wanted.mapInArrow(blocks, f"{PLACES}, keys array<string>").repartition(tasks, "file", "offset").mapInArrow(captures, PLACES)
+
+
+def read_archive(directory: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Read the records of the URLs in column ``url``, or every record that the index names.
+
+    Returns ``page_id``, ``url``, ``record_type``, ``refers_to``,
+    ``payload_digest``, ``payload_bytes`` and ``payload`` (null for revisits).
+    A null URL asks for records without one; URLs that the archive lacks give no
+    row. Fails if the payload of a response does not have its digest.
+    """
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, source = "", None
         names = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
@@ -192,9 +260,7 @@ def read_archive(directory: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                     rows = []
 
-    places = directory.mapInArrow(captures, "file string, offset long, size long")
+    places = all_places(directory) if urls is None else find_places(directory, urls)
     # Neighbours in a file are read together, and a large file is still shared between tasks.
-    # Their number is given, as adaptive execution would join such short rows into one task.
-    tasks = -(-(directory.agg(F.sum("captures")).first()[0] or 1) // TASK_RECORDS)
-    places = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+    places = places.repartitionByRange(tasks_for(directory), "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary")

@@ -7,6 +7,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from promolift.llm import web_archive
 from promolift.llm.chat import escaped, format_conversations, read_conversations, unescaped
 from promolift.llm.web_archive import find_captures, read_archive, url_key, write_archive
 
@@ -37,6 +38,24 @@ def test_archive_round_trip(spark, tmp_path):
     assert find_captures(directory, "http://example.org/none") == []
 
 
+def test_lookup_of_many_urls(spark, tmp_path, monkeypatch):
+    """Blocks of three captures, so that common URLs fill several; keys around spaces, and URLs that the archive lacks."""
+    monkeypatch.setattr(web_archive, "BLOCK_LINES", 3)
+    urls = ["http://a.org/x y", "http://a.org/x!y", "http://a.org/x%20y", "http://b.org", None, "", "http://é.org/ü", "http://common.org/", "http://common.org/"]
+    pages = [(i, urls[i * i % len(urls)] if i % 3 else "http://www.common.org", f"page {i % 50}") for i in range(120)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    directory = web_archive.write_archive(table.repartition(5), str(tmp_path / "run"))
+    every = {r.page_id: r for r in read_archive(directory).collect()}
+    assert len(every) == 120 and directory.agg(F.max("captures")).first()[0] == 3
+    for asked in (urls, urls[:1], ["http://common.org"], [None], ["http://b.org/none", "http://zz.org", "http://0.org"], []):
+        found = read_archive(directory, spark.createDataFrame([(url, 1) for url in asked * 2], "url string, page_id long")).collect()
+        keys = set(map(url_key, asked))
+        assert sorted(r.page_id for r in found) == [i for i, url, _ in pages if url_key(url) in keys]
+        assert all(r == every[r.page_id] for r in found)
+    nothing = web_archive.write_archive(table.limit(0), str(tmp_path / "empty"))
+    assert read_archive(nothing, table).count() == 0
+
+
 def test_equal_payloads_below_the_limit_are_all_responses(spark, tmp_path):
     pages = spark.createDataFrame([(1, "a", "xy"), (2, "b", "xy")], "page_id long, url string, html string")
     rows = read_archive(write_archive(pages, str(tmp_path / "run"), min_bytes=3)).collect()
