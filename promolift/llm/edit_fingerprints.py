@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from promolift.llm.near_copies import BLOCK_CHARS, BLOCK_SIGNATURES, BLOCK_TEXTS, bridged, connected, first_copies
+from promolift.llm.near_copies import BLOCK_CHARS, BLOCK_SIGNATURES, BLOCK_TEXTS, bridged, connected, first_copies, look_up
 from promolift.llm.words import GOLDEN, mix, slices
 from promolift.session import run_dir
 
@@ -198,9 +198,10 @@ def edited_copies(documents: DataFrame, least: float = 0.8, doc_id: str = "doc_i
     close = bridged(keyed.join(shared, "key"), ["key"], "fingerprint", F.ceil(F.col("texts") / BLOCK_SIGNATURES), close_fingerprints, least - UNSURE)
     family = connected(stored(close.select("id", "centre").distinct(), "close"), f"{home}/families").withColumnRenamed("class", "family")
     family = family.union(family.select("family", "family")).distinct()
-    members = texts.select("id", F.col("id").alias("class"), "text").join(family, "id")
-    sizes = members.groupBy("family").agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars"))
+    lengths = texts.select("id", F.length("text").alias("chars"))
+    sizes = family.join(lengths, "id").groupBy("family").agg(F.count("*").alias("texts"), F.sum("chars").alias("chars"))
+    members = texts.select("id", F.col("id").alias("class"), "text").join(look_up(family, sizes, "family"), "id")
     blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS))
-    links = stored(bridged(members.join(sizes, "family"), ["family"], "text", blocks, close_walks, least).select("id", "centre"), "links")
+    links = stored(bridged(members, ["family"], "text", blocks, close_walks, least).select("id", "centre"), "links")
     classes = connected(links, f"{home}/classes").withColumnRenamed("id", "first")
     return same.join(classes, "first", "left").select(F.col("id").alias(doc_id), F.coalesce("class", "first").alias("class_id"))

@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -42,8 +43,8 @@ AT_MOST = np.array([min(sum(math.exp(-1) / math.factorial(i) for i in range(n +
 REGIONS = 100_000
 #: Signatures of a bucket, and texts and characters of a family, that are one block. Each two blocks meet in one row.
 BLOCK_SIGNATURES, BLOCK_TEXTS, BLOCK_CHARS = 2000, 500, 1_000_000
-#: Parts into which the copies of one text are dealt when they look up the first of them.
-COPY_PARTS = 8
+#: Parts into which rows of one key are dealt when they look up what holds for all of them.
+KEY_PARTS = 8
 #: Rounds after which unfinished classes are an error.
 ROUNDS = 200
 
@@ -115,7 +116,7 @@ def _throw(lowest: np.ndarray, owner: np.ndarray, key: np.ndarray, count: np.nda
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sixteen bits of each coordinate, and the keys of all bands, alone and with the start of the next band."""
+    """Each text's length, sixteen bits of each coordinate, and the keys of all bands, alone and with the start of the next band."""
     for batch in slices(batches, "text"):
         words = Words(batch.column("text"))
         live, lowest = signatures(words)
@@ -132,9 +133,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = pa.array(np.arange(len(live) + 1) * every.shape[1], pa.int32())
         signature = (mix(lowest) & np.uint64(0xFFFF)).astype("<u2")
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id").take(pa.array(live)), pa.array([s.tobytes() for s in signature], pa.binary()),
-             pa.ListArray.from_arrays(offsets, pa.array(every.view(np.int64).ravel()))],
-            ["id", "signature", "keys"],
+            [batch.column("id").take(pa.array(live)), pc.utf8_length(batch.column("text").take(pa.array(live))).cast(pa.int64()),
+             pa.array([s.tobytes() for s in signature], pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(every.view(np.int64).ravel()))],
+            ["id", "chars", "signature", "keys"],
         )
 
 
@@ -205,7 +206,10 @@ def bridged(members: DataFrame, keys: list[str], value: str, blocks: Column, tes
     """The pairs of ``bridges`` in each set of members with equal keys, cut into blocks that all meet."""
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     met = members.withColumn("blocks", blocks).withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    sets = met.groupBy(*keys, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+    keys = [*keys, "low", "high"]
+    met = met.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    # Rows that a join has dealt by the set's keys alone would stay so, and one task would search all blocks of a set.
+    sets = met.repartition(*keys).groupBy(*keys).agg(
         F.collect_list("id").alias("id"), F.collect_list("class").alias("class"), F.collect_list("block").alias("block"), F.collect_list(value).alias("value"),
     ).where("size(array_distinct(class)) > 1").select("id", "class", "block", "value")
 
@@ -239,10 +243,12 @@ def missed_links(signed: DataFrame, texts: DataFrame, links: DataFrame, similari
     family = connected(close, f"{home}/families").select(F.col("id").alias("class"), F.col("class").alias("family"))
     # The smallest class of a family is not among the ids that reach it.
     family = family.union(family.select("family", "family")).distinct()
-    members = texts.join(of.join(family, "class"), "id")
-    sizes = members.groupBy("family").agg(F.count("*").alias("texts"), F.sum(F.length("text")).alias("chars"))
+    members = _stored(look_up(of, family, "class").join(signed.select("id", "chars"), "id"), f"{home}/members")
+    sizes = members.groupBy("family").agg(F.count("*").alias("texts"), F.sum("chars").alias("chars"))
     blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("chars") / BLOCK_CHARS))
-    return bridged(members.join(sizes, "family"), ["family"], "text", blocks, similar_texts, similarity).select("id", "centre")
+    # Texts come last and by id, so that those of a large family never meet in one task.
+    placed = look_up(members.drop("chars"), sizes, "family")
+    return bridged(texts.join(placed, "id"), ["family"], "text", blocks, similar_texts, similarity).select("id", "centre")
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -250,13 +256,17 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def look_up(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows that have an ``id`` with the one fact about their key; the rows of a frequent key are dealt over several tasks."""
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(KEY_PARTS - 1).cast("long")))
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(KEY_PARTS)))
+    return dealt.join(facts.withColumn("part", parts), [key, "part"], how).drop("part")
+
+
 def first_copies(hashed: DataFrame) -> DataFrame:
     """For each ``id``, the smallest one with an equal ``digest``; a null digest equals no other."""
-    part = F.pmod(F.xxhash64("id"), F.lit(COPY_PARTS))
-    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPY_PARTS - 1).cast("long")))
     copied = hashed.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    found = hashed.withColumn("part", part).join(copied.select("digest", "first", parts.alias("part")), ["digest", "part"], "left")
-    return found.select("id", F.coalesce("first", "id").alias("first"))
+    return look_up(hashed, copied.select("digest", "first"), "digest", "left").select("id", F.coalesce("first", "id").alias("first"))
 
 
 def near_copy_classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -280,7 +290,7 @@ def near_copy_classes(documents: DataFrame, doc_id: str = "doc_id", text: str =
     hashed = rows.groupBy("id").agg(F.min(digest).alias("digest"))
     same = _stored(first_copies(hashed), f"{home}/same")
     alone = rows.join(same.where("id = first").select("id"), "id").groupBy("id").agg(F.min_by("text", digest).alias("text"))
-    schema = StructType([rows.schema["id"]]).add("signature", "binary").add("keys", ArrayType(LongType()))
+    schema = StructType([rows.schema["id"]]).add("chars", "long").add("signature", "binary").add("keys", ArrayType(LongType()))
     signed = _stored(alone.mapInArrow(_sign, schema), f"{home}/signed")
 
     keyed = signed.select("id", F.explode("keys").alias("key"))

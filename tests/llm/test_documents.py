@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -177,6 +178,25 @@ def test_near_copies_within_a_family_of_texts_on_one_template(spark, monkeypatch
     assert [found[i] for i in range(len(runs))] == parent
 
 
+def test_blocks_of_a_set_are_searched_by_several_tasks(spark):
+    """Also where the rows come dealt by the set's key alone, as after a join on it."""
+    rows = [(i, i, "one", b"\0" * 2 * near_copies.COORDINATES) for i in range(40)]
+    members = spark.createDataFrame(rows, "id long, class long, key string, signature binary").repartition(4, "key")
+    asked = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = near_copies.bridged(members, ["key"], "signature", F.lit(4).cast("long"), near_copies.close_signatures, 0.5)
+        tasks = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", asked)
+    assert len({r.task for r in tasks}) > 1
+    parent = {i: i for i in range(40)}
+    for r in tasks:
+        low, high = sorted((parent[r.id], parent[r.centre]))
+        parent = {i: low if p == high else p for i, p in parent.items()}
+    assert set(parent.values()) == {0}
+
+
 def test_copies_and_leaks_are_dropped_whatever_their_ids(spark, tmp_path):
     """Null and repeated ids; a leak takes no other row of the same id with it."""
     rng = random.Random(13)
