@@ -108,6 +108,34 @@ def matched_product_lift(purchases: DataFrame, campaigns: DataFrame, products: D
     )
 
 
+def discount_response(purchases: DataFrame, campaigns: DataFrame, products: DataFrame, window_len: int = WINDOW_LEN) -> DataFrame:
+    """What products sold in stores at each discount of a campaign, and whether the extra sales paid for it.
+
+    One row per campaign and discount, 0 where the plan names none; a product
+    that a plan lists twice has its highest discount. Units and margins are per
+    day, over the baseline at list price and over the campaign at the discounted
+    price. Products without a price or cost count as units only, and products
+    missing from the catalogue not at all. ``extra_share`` is null if nothing was
+    sold before.
+    """
+    windows = campaign_windows(campaigns, window_len).select("campaign_id", "campaign_length", "baseline_start", "campaign_start", "campaign_end", "post_end")
+    offers = _promoted(campaigns).join(products.select("product_id", "retail_price", "cost"), "product_id").join(windows, "campaign_id")
+    lines = _in_store(purchases, windows).join(offers.select("product_id").distinct(), "product_id", "left_semi").dropDuplicates()
+    daily = lines.groupBy("product_id", "sale_date").agg(F.sum("number_of_items").alias("units"))
+    during = F.col("sale_date") >= F.col("campaign_start")
+    sold = daily.join(offers, "product_id").where("sale_date BETWEEN baseline_start AND campaign_end").groupBy("campaign_id", "product_id").agg(
+        F.sum(F.when(~during, F.col("units"))).alias("before"), F.sum(F.when(during, F.col("units"))).alias("during"),
+    )
+    rows = offers.join(sold, ["campaign_id", "product_id"], "left").fillna(0, ["before", "during"])
+    before, during = F.col("before") / (F.col("campaign_length") + window_len), F.col("during") / F.col("campaign_length")
+    return rows.groupBy("campaign_id", "discount").agg(
+        F.count("*").alias("products"), F.sum(before).alias("units_before"), F.sum(during).alias("units_during"),
+        F.when(F.sum("before") > 0, F.sum(during) / F.sum(before) - 1).alias("extra_share"),
+        F.coalesce(F.sum(before * (F.col("retail_price") - F.col("cost"))), F.lit(0.0)).alias("margin_before"),
+        F.coalesce(F.sum(during * (F.col("retail_price") * (1 - F.col("discount")) - F.col("cost"))), F.lit(0.0)).alias("margin_during"),
+    )
+
+
 def campaign_lift_interval(purchases: DataFrame, campaigns: DataFrame, products: DataFrame, window_len: int = WINDOW_LEN) -> DataFrame:
     """Daily in-store revenue that each campaign's products gained, with a 95 % interval over its baskets.
 

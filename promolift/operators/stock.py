@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["store_id", "product_id"]
+# Deliveries come once a week; four weeks of sales tell the rate.
+COVER_DAYS, RECENT_DAYS = 7, 28
 
 
 def stock_ledger(purchases: DataFrame, stock_snapshots: DataFrame) -> DataFrame:
@@ -31,6 +35,27 @@ def stock_ledger(purchases: DataFrame, stock_snapshots: DataFrame) -> DataFrame:
     return days.select(*KEY, "date", "counted", "restock", "sold", closing.alias("closing"), "until")
 
 
+def reorder_needs(ledger: DataFrame, as_of: _dt.date, cover_days: int = COVER_DAYS, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """Units that each store should order of a product to last ``cover_days`` after ``as_of``.
+
+    Sales of the last ``recent_days`` give the daily rate. Days that began with
+    an empty shelf are left out of it unless something moved on them, as they say
+    nothing about demand. Returns the products to order: ``stock`` left, units
+    ``sold_recently``, ``days_in_stock`` and ``order_units``. Products whose stock
+    was never counted are left out.
+    """
+    now, since = F.lit(as_of), F.date_sub(F.lit(as_of), recent_days)
+    # A ledger row holds until the next one, so an empty one stands for the idle days after it.
+    idle = F.datediff(F.least(F.coalesce("until", now), now), F.greatest("date", since))
+    latest = ledger.where(F.col("date") <= now).groupBy(*KEY).agg(
+        F.max_by("closing", "date").alias("stock"),
+        F.greatest(F.coalesce(F.sum(F.when(F.col("date") > since, F.col("sold"))), F.lit(0)), F.lit(0)).alias("sold_recently"),
+        (recent_days - F.coalesce(F.sum(F.when(F.col("closing") == 0, F.greatest(idle, F.lit(0)))), F.lit(0))).alias("days_in_stock"),
+    )
+    need = F.ceil(F.col("sold_recently") * cover_days / F.greatest("days_in_stock", F.lit(1)))
+    return latest.where("stock IS NOT NULL").withColumn("order_units", need - F.col("stock")).where("order_units > 0")
+
+
 def campaign_stockouts(ledger: DataFrame, campaigns: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Per campaign and promoted product: days with known and with no stock over all stores, and units sold.
 

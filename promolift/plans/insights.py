@@ -37,6 +37,12 @@ def calendar_adjusted_lift(spark: SparkSession, root: str) -> DataFrame:
     return lift.calendar_adjusted_lift(t.purchases, t.campaigns, t.holidays)
 
 
+def discount_response(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and margin at each discount of a campaign against the days before, to choose the next one's discounts."""
+    t = Inputs(spark, root).t
+    return lift.discount_response(t.purchases, t.campaigns, t.products)
+
+
 def forecast_product_demand(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
     """Four weeks of forecast demand per product beside what was then sold."""
     t = Inputs(spark, root).t
@@ -55,6 +61,14 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_ledger(t.purchases, t.stock_snapshots)
 
 
+def reorder_needs(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    """What each store should order to last until the next weekly delivery; ``as_of`` defaults to the last sale day."""
+    inp = Inputs(spark, root)
+    as_of = as_of or inp.sales_span()[1] or _dt.date.today()
+    known = [table.join(inp.t.products.select("product_id"), "product_id", "left_semi") for table in (inp.t.purchases, inp.t.stock_snapshots)]
+    return stock.reorder_needs(stock.stock_ledger(*known), as_of)
+
+
 def campaign_stockouts(spark: SparkSession, root: str) -> DataFrame:
     """Promoted products that ran out in stores during their campaign, to tell weak demand from empty shelves."""
     t = Inputs(spark, root).t
@@ -155,6 +169,24 @@ SELECT p.campaign_id, p.product_id, coalesce(g.control_ids, []) AS control_ids,
 FROM promoted p JOIN sums s ON s.campaign_id = p.campaign_id AND s.product_id = p.product_id
 LEFT JOIN grouped g ON g.campaign_id = p.campaign_id AND g.product_id = p.product_id"""
 
+DISCOUNT_RESPONSE_SQL = "WITH" + _WINDOWS_CTE + """,
+offers AS (
+  SELECT campaign_id, product_id, coalesce(max(discount), 0) AS discount
+  FROM (SELECT campaign_id, unnest(product_ids) AS product_id, unnest(discounts) AS discount FROM campaigns)
+  WHERE product_id IS NOT NULL GROUP BY ALL
+),
+sold AS (
+  SELECT o.campaign_id, o.discount, p.retail_price, p.cost, w.end_date - w.start_date + 1 AS days,
+         (SELECT coalesce(sum(number_of_items), 0) FROM lines l WHERE l.product_id = o.product_id AND l.sale_date >= w.baseline_start AND l.sale_date < w.start_date) AS before,
+         (SELECT coalesce(sum(number_of_items), 0) FROM lines l WHERE l.product_id = o.product_id AND l.sale_date BETWEEN w.start_date AND w.end_date) AS during
+  FROM offers o JOIN products p ON p.product_id = o.product_id JOIN w ON w.campaign_id = o.campaign_id
+)
+SELECT campaign_id, discount, count(*) AS products, sum(before / (days + 7)) AS units_before, sum(during / days) AS units_during,
+       CASE WHEN sum(before) > 0 THEN sum(during / days) / sum(before / (days + 7)) - 1 END AS extra_share,
+       coalesce(sum(before / (days + 7) * (retail_price - cost)), 0) AS margin_before,
+       coalesce(sum(during / days * (retail_price * (1 - discount) - cost)), 0) AS margin_during
+FROM sold GROUP BY campaign_id, discount"""
+
 ABANDONED_CARTS_SQL = """
 WITH cart AS (
   SELECT session_id, max((sequence_number, id)) AS last FROM web_events WHERE event_type = 'cart' GROUP BY session_id

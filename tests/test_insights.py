@@ -26,7 +26,7 @@ def catalogue(spark, ids, price=2.0):
     return table(spark, "products", [{"product_id": i, "product_name": f"p{i}", "retail_price": price, "brand": "b", "category": None} for i in ids])
 
 
-@pytest.mark.parametrize("name", ["promoted_basket_pairs", "matched_product_lift"])
+@pytest.mark.parametrize("name", ["promoted_basket_pairs", "matched_product_lift", "discount_response"])
 def test_job_matches_reference_sql(spark, name):
     root = data_root("odd")
     assert_same_rows(getattr(insights, name)(spark, root), root, getattr(insights, name.upper() + "_SQL"))
@@ -247,6 +247,45 @@ def test_ledger_matches_a_day_by_day_loop(spark):
         assert r.sold == sum(x[5] or 0 for x in unique_lines if x[0] in days and x[4] == r.product_id and x[3] == 10 and x[6] == "instore")
 
 
+def test_discounts_are_weighed_against_the_days_before(spark):
+    """A two-day campaign has a baseline of nine days. Product 3 has no cost, 9 is unknown, and 1 keeps its better discount."""
+    plans = table(spark, "campaigns", [plan(7, "2024-03-11", "2024-03-12", [1, 2, 3, 1, 9], [0.1, 0.5, 0.5, 0.2])])
+    goods = table(spark, "products", [{"product_id": i, "product_name": "p", "retail_price": 10.0, "cost": None if i == 3 else 6.0} for i in (1, 2, 3)])
+    lines = [purchase("2024-03-02", 1, 9), purchase("2024-03-01", 1, 50), purchase("2024-03-11", 1, 4), purchase("2024-03-11", 1, 4), purchase("2024-03-13", 1, 50),
+             purchase("2024-03-10", 2, 18), purchase("2024-03-12", 2, 6), purchase("2024-03-12", 3, 2), purchase("2024-03-12", 2, 70, channel="online")]
+    rows = lift.discount_response(table(spark, "purchases", lines), plans, goods).orderBy("discount").collect()
+    expected = [(7, 0.2, 1, 1.0, 2.0, 1.0, 4.0, 4.0), (7, 0.5, 2, 2.0, 4.0, 1.0, 8.0, -3.0)]
+    assert len(rows) == 2 and all(tuple(r) == pytest.approx(e) for r, e in zip(rows, expected))
+
+
+def test_orders_cover_a_week_of_sales_while_in_stock(spark):
+    """Against a day-by-day count, with shelves that stay empty for a while, late counts and returned goods."""
+    rng, first, last = random.Random(21), d("2024-01-01"), d("2024-02-20")
+    lines, counts = [], []
+    for product in range(1, 13):
+        for k in range(60):
+            day = first + k * DAY
+            if rng.random() < 0.4:
+                lines.append(purchase(day.isoformat(), product, rng.choice([1, 2, 5, -1]), order=len(lines)))
+            if rng.random() < 0.08 or (k == 3 and product != 12):
+                counts.append({"date": day, "store_id": 10, "product_id": product, "opening_stock": None if product == 12 else rng.choice([0, 3, 9, 30]), "restock": None})
+    ledger = stock.stock_ledger(table(spark, "purchases", lines), table(spark, "stock_snapshots", counts)).persist()
+    found = {r.product_id: tuple(r)[2:] for r in stock.reorder_needs(ledger, last).collect()}
+    rows, expected = {(r.product_id, r.date): r for r in ledger.collect()}, {}
+    for product in range(1, 13):
+        left, sold, in_stock = None, 0, 0
+        for day in (first + k * DAY for k in range((last - first).days + 1)):
+            row, recent = rows.get((product, day)), day > last - 28 * DAY
+            in_stock += recent and (row is not None or left != 0)
+            sold += row.sold if row and recent else 0
+            left = row.closing if row else left
+        sold = max(sold, 0)
+        order = -(-sold * 7 // max(in_stock, 1)) - (left or 0)
+        if left is not None and order > 0:
+            expected[product] = (left, sold, in_stock, order)
+    assert found == expected and 12 not in found and any(e[2] < 28 for e in expected.values())
+
+
 def test_audiences_match_segments_with_nulls(spark):
     people = [{"customer_id": 1, "age": 30, "is_vip_membership": 1, "family_size": None, "occupation": "Chef"}, {"customer_id": 2, "age": None},
               {"customer_id": 3, "age": 30, "is_vip_membership": 1, "family_size": 2, "occupation": "chef"}]
