@@ -40,9 +40,11 @@ def reorder_needs(ledger: DataFrame, as_of: _dt.date, cover_days: int = COVER_DA
 
     Sales of the last ``recent_days`` give the daily rate. Days that began with
     an empty shelf are left out of it unless something moved on them, as they say
-    nothing about demand. Returns the products to order: ``stock`` left, units
-    ``sold_recently``, ``days_in_stock`` and ``order_units``. Products whose stock
-    was never counted are left out.
+    nothing about demand; with fewer than ``cover_days`` left, their sales are
+    taken as those of ``cover_days``, so that one good day is not multiplied.
+    Returns the products to order: ``stock`` left, units ``sold_recently``,
+    ``days_in_stock`` and ``order_units``. Products whose stock was never counted
+    are left out.
     """
     now, since = F.lit(as_of), F.date_sub(F.lit(as_of), recent_days)
     # A ledger row holds until the next one, so an empty one stands for the idle days after it.
@@ -52,7 +54,7 @@ def reorder_needs(ledger: DataFrame, as_of: _dt.date, cover_days: int = COVER_DA
         F.greatest(F.coalesce(F.sum(F.when(F.col("date") > since, F.col("sold"))), F.lit(0)), F.lit(0)).alias("sold_recently"),
         (recent_days - F.coalesce(F.sum(F.when(F.col("closing") == 0, F.greatest(idle, F.lit(0)))), F.lit(0))).alias("days_in_stock"),
     )
-    need = F.ceil(F.col("sold_recently") * cover_days / F.greatest("days_in_stock", F.lit(1)))
+    need = F.ceil(F.col("sold_recently") * cover_days / F.greatest("days_in_stock", F.lit(cover_days)))
     return latest.where("stock IS NOT NULL").withColumn("order_units", need - F.col("stock")).where("order_units > 0")
 
 

@@ -280,7 +280,7 @@ def test_orders_cover_a_week_of_sales_while_in_stock(spark):
             sold += row.sold if row and recent else 0
             left = row.closing if row else left
         sold = max(sold, 0)
-        order = -(-sold * 7 // max(in_stock, 1)) - (left or 0)
+        order = -(-sold * 7 // max(in_stock, 7)) - (left or 0)
         if left is not None and order > 0:
             expected[product] = (left, sold, in_stock, order)
     assert found == expected and 12 not in found and any(e[2] < 28 for e in expected.values())
