@@ -91,13 +91,22 @@ def in_range(col: str, start=None, end=None) -> Column:
 # --------------------------------------------------------------------------- sales
 
 
+# A task keeps its till lines in memory several times, in about 1 kB a line.
+LINES_PER_TASK = 200_000
+
+
 def summed_lines(purchases: DataFrame, start=None, end=None) -> DataFrame:
-    """Distinct till lines with quantities summed per (day, product, shopper, store, order, channel)."""
+    """Distinct till lines with quantities summed per (day, product, shopper, store, order, channel).
+
+    The lines are counted first, so that the number of tasks grows with them and
+    the memory of one task does not.
+    """
     lines = purchases.where(in_range("sale_date", start, end)).select(*PURCHASE_COLUMNS)
+    tasks = 1 + lines.count() // LINES_PER_TASK
     # One shuffle on the six grouping keys serves both the duplicate removal
     # (a finer key) and the quantity sum.
     return (
-        lines.repartition(*SALES_KEYS)
+        lines.repartition(tasks, *SALES_KEYS)
         .dropDuplicates(PURCHASE_COLUMNS)
         .groupBy(*SALES_KEYS)
         .agg(F.sum("number_of_items").alias("number_of_items"))
