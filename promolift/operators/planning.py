@@ -81,28 +81,35 @@ def active_discount(purchases: DataFrame, campaign_products: DataFrame) -> DataF
 def inventory_position(purchases: DataFrame, store_ids: list, products: DataFrame, start, end) -> DataFrame:
     """Closing stock per (day, store, product): built opening stock plus restock, less in-store units sold.
 
-    ``store_ids`` is the store list (a bounded dimension); each product row
-    explodes the stores and days, so the grid is generated without a join.
-    Days do not carry stock over.
+    ``store_ids`` is the store list (a bounded dimension). Sales join the pairs
+    of store and product, as one list of days each; only then does a pair get its
+    days, so the grid itself is never moved. Days do not carry stock over.
     """
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    grid = spread(products.select("product_id")).select(
-        "product_id",
-        F.explode(F.array(*[F.lit(s).cast("long") for s in store_ids])).alias("store_id"),
-    ).select("product_id", "store_id", F.explode(F.sequence(lo, hi)).alias("date"))
+    pairs = spread(products.select("product_id")).select(
+        "product_id", F.explode(F.array(*[F.lit(s).cast("long") for s in store_ids])).alias("store_id")
+    )
     sold = (
         purchases.where((F.col("purchase_type") == "instore") & F.col("sale_date").between(lo, hi))
         .dropDuplicates()
         .groupBy(F.col("sale_date").alias("date"), "store_id", "product_id")
-        .agg(F.sum("number_of_items").alias("_sold"))
+        .agg(F.sum("number_of_items").alias("sold"))
+        .groupBy("store_id", "product_id")
+        .agg(F.collect_list(F.struct("date", "sold")).alias("_sold"))
+    )
+    no_sales = F.array().cast("array<struct<date:date,sold:bigint>>")
+    sales = F.coalesce("_sold", no_sales)
+    # Days with sales come first; the others get null as their units.
+    days = F.concat(sales["date"], F.array_except(F.sequence(lo, hi), sales["date"]))
+    grid = pairs.join(sold, ["store_id", "product_id"], "left").select(
+        "store_id", "product_id", F.inline(F.arrays_zip(days, sales["sold"])).alias("date", "sold")
     )
     opening = (F.lit(OPENING_BASE) + F.pmod(F.col("product_id") + F.col("store_id"), F.lit(OPENING_MODULUS))).cast("long")
     restock = F.when(F.dayofweek("date") == RESTOCK_WEEKDAY, F.lit(RESTOCK_UNITS)).otherwise(F.lit(0)).cast("long")
     return (
-        grid.join(sold, ["date", "store_id", "product_id"], "left")
-        .select(
+        grid.select(
             "date", "store_id", "product_id", opening.alias("opening"), restock.alias("restock"),
-            F.coalesce("_sold", F.lit(0)).cast("long").alias("sold"),
+            F.coalesce("sold", F.lit(0)).cast("long").alias("sold"),
         )
         .withColumn("closing", F.greatest(F.lit(0), F.col("opening") + F.col("restock") - F.col("sold")).cast("long"))
     )

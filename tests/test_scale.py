@@ -1,9 +1,17 @@
-"""Jobs deal their rows over more tasks when there are more of them."""
+"""How jobs deal out their rows, so that time and memory of a task keep within bounds on large tables."""
 
 from __future__ import annotations
 
-from promolift.operators import warehouse
+from builders import table
+from promolift.operators import planning, warehouse
 from promolift.sources.tables import SCHEMAS
+from promolift.streaming.jobs import daily_traffic_counts
+
+
+def plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
 
 
 def till_lines(spark, n):
@@ -19,3 +27,26 @@ def test_more_till_lines_get_more_tasks(spark, monkeypatch):
     summed = warehouse.summed_lines(till_lines(spark, 300))
     assert summed.rdd.getNumPartitions() == 31
     assert summed.count() == 300
+
+
+def test_stock_grid_gets_its_days_after_the_join(spark, capsys):
+    lines, products = till_lines(spark, 60), table(spark, "products", [{"product_id": k} for k in (1, 1, 2, None)])
+    stock = planning.inventory_position(lines, [0, 1, None], products, "2024-01-01", "2024-01-05")
+    text = plan(stock, capsys)
+    assert text.index("inline(") < text.index("Join")
+    assert stock.count() == 4 * 3 * 5
+    units = lines.where("purchase_type = 'instore' AND product_id = 2 AND store_id < 2").groupBy().sum("number_of_items").first()[0]
+    assert units > 0 and stock.where("product_id = 2").groupBy().sum("sold").first()[0] == units
+
+
+def test_sessions_are_counted_before_rows_are_copied_for_distinct_counts(spark, capsys):
+    events = table(spark, "web_events", []).selectExpr("*", "DATE'2024-01-01' + cast(id AS int) AS day")
+    assert "Aggregate" in plan(daily_traffic_counts(events), capsys).split("Expand")[1]
+
+
+def test_store_columns_join_after_rows_are_dealt_by_day(spark, capsys):
+    empty = [table(spark, name, []) for name in ("products", "shoppers", "stores", "cities")]
+    detail = warehouse.sales_detail(till_lines(spark, 60), *empty, by_day=True)
+    # The first exchange in the plan is the last to run: what stands below it has moved.
+    above, _ = plan(detail, capsys).split("rangepartitioning")
+    assert "Join" in above
