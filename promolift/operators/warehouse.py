@@ -95,14 +95,15 @@ def in_range(col: str, start=None, end=None) -> Column:
 LINES_PER_TASK = 200_000
 
 
-def summed_lines(purchases: DataFrame, start=None, end=None) -> DataFrame:
-    """Distinct till lines with quantities summed per (day, product, shopper, store, order, channel).
+def line_tasks(purchases: DataFrame, start=None, end=None) -> int:
+    """Number of tasks for the till lines of a range. It grows with them, so that the memory of one task does not."""
+    return 1 + purchases.where(in_range("sale_date", start, end)).count() // LINES_PER_TASK
 
-    The lines are counted first, so that the number of tasks grows with them and
-    the memory of one task does not.
-    """
+
+def summed_lines(purchases: DataFrame, start=None, end=None, tasks: int | None = None) -> DataFrame:
+    """Distinct till lines with quantities summed per (day, product, shopper, store, order, channel)."""
     lines = purchases.where(in_range("sale_date", start, end)).select(*PURCHASE_COLUMNS)
-    tasks = 1 + lines.count() // LINES_PER_TASK
+    tasks = tasks or line_tasks(purchases, start, end)
     # One shuffle on the six grouping keys serves both the duplicate removal
     # (a finer key) and the quantity sum.
     return (
@@ -150,6 +151,7 @@ def sales_detail(
     cities: DataFrame,
     start=None,
     end=None,
+    by_day: bool = False,
 ) -> DataFrame:
     """Till quantities per (day, product, shopper, store, order, channel) with dimension attributes.
 
@@ -158,10 +160,15 @@ def sales_detail(
     the product, store and city catalogues are small and fall under Spark's
     size-checked broadcast threshold, while the shopper table grows with the
     data and is joined by shuffle beyond it (adaptive execution splits a hot
-    key such as guest lines). Unmatched keys keep the row with null
-    attributes.
+    key such as guest lines). Shoppers come first, while the rows are short.
+    Unmatched keys keep the row with null attributes.
+
+    ``by_day`` deals the rows out by ranges of day and product, ready to be
+    written by day. The store list is then sent to every task, so that its
+    columns are added after the rows have moved for the last time.
     """
-    summed = summed_lines(purchases, start, end)
+    tasks = line_tasks(purchases, start, end)
+    summed = summed_lines(purchases, start, end, tasks)
     prod = products.select(
         F.col("product_id").alias("_pid"), "product_name", "category", "brand", "retail_price",
         F.col("cost").alias("retail_cost"),
@@ -176,22 +183,21 @@ def sales_detail(
             F.col("c.lat").alias("city_lat"), F.col("c.long").alias("city_long"),
         )
     )
-    joined = (
-        summed.join(prod, summed.product_id == prod._pid, "left")
-        .join(store_dim, summed.store_id == store_dim._sid, "left")
-    )
     if shoppers is not None:
         shop = shoppers.select(
             F.col("customer_id").alias("_cid"), "home_address", F.col("longitude").alias("customer_long"),
             F.col("latitude").alias("customer_lat"), "email", "age", "gender", "account_created_date",
             "is_vip_membership", "family_size", "occupation", "annual_salary_estimate", "ad_group",
         )
-        joined = joined.join(shop, summed.customer_id == shop._cid, "left")
+        joined = summed.join(shop, summed.customer_id == shop._cid, "left").drop("_cid")
     else:
         # Rollups that never read shopper attributes skip the shopper join.
-        joined = joined.select(
-            "*", *[F.lit(None).cast(t).alias(c) for c, t in SHOPPER_ATTRIBUTES.items()]
-        )
+        joined = summed.select("*", *[F.lit(None).cast(t).alias(c) for c, t in SHOPPER_ATTRIBUTES.items()])
+    joined = joined.join(prod, joined.product_id == prod._pid, "left").drop("_pid")
+    if by_day:
+        joined = joined.repartitionByRange(tasks, "sale_date", "product_id")
+        store_dim = F.broadcast(store_dim)
+    joined = joined.join(store_dim, joined.store_id == store_dim._sid, "left")
     return joined.select(
         F.col("sale_date").alias("date"), "product_id", "purchase_type", "product_name", "category",
         "brand", "order_id", "number_of_items", "retail_price", "retail_cost",

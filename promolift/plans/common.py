@@ -25,9 +25,9 @@ class Inputs:
     def budget_rows(self) -> DataFrame:
         return ingest.budget_rows(self.t.budget_log)
 
-    def sales_detail(self, start=None, end=None) -> DataFrame:
+    def sales_detail(self, start=None, end=None, by_day: bool = False) -> DataFrame:
         t = self.t
-        return warehouse.sales_detail(t.purchases, t.products, t.shoppers, t.stores, t.cities, start, end)
+        return warehouse.sales_detail(t.purchases, t.products, t.shoppers, t.stores, t.cities, start, end, by_day)
 
     def store_sales(self, start=None, end=None) -> DataFrame:
         """Sales detail rows without shopper attributes (no shopper join), for store and product rollups."""

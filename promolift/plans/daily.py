@@ -19,8 +19,8 @@ from promolift.sources.sinks import Written, day_list, partition_row_counts, rep
 
 
 def build_sales_detail(inp: Inputs, path: str, start, end) -> Written:
-    df = inp.sales_detail(start, end).select(*warehouse.SALES_DETAIL_COLUMNS)
-    return replace_partitions(df, path, "date", day_list(start, end), cluster_by=["product_id"])
+    df = inp.sales_detail(start, end, by_day=True).select(*warehouse.SALES_DETAIL_COLUMNS)
+    return replace_partitions(df, path, "date", day_list(start, end), dealt=True)
 
 
 def build_campaign_cost(inp: Inputs, path: str, start, end) -> Written:

@@ -58,6 +58,7 @@ def replace_partitions(
     partition_col: str,
     requested: list | None = None,
     cluster_by: list[str] | None = None,
+    dealt: bool = False,
 ) -> Written:
     """Write ``df`` partitioned by ``partition_col``, replacing the partitions it holds.
 
@@ -65,7 +66,8 @@ def replace_partitions(
     those that received no rows are cleared too. Rows are range-partitioned on
     the partition column and ``cluster_by`` before writing, so each task writes
     a contiguous slice and a large partition is spread over several tasks
-    instead of landing in one. Returns the table as written and the
+    instead of landing in one. ``dealt`` says that the rows come in such ranges
+    already, so they are not moved again. Returns the table as written and the
     rows-written log, one row per requested value (0 for an empty one).
     """
     spark = df.sparkSession
@@ -75,7 +77,7 @@ def replace_partitions(
     keyed = df.observe(seen, F.collect_set(partition_col).alias("values"))
     order = [partition_col, *(cluster_by or [])]
     (
-        keyed.repartitionByRange(*order)
+        (keyed if dealt else keyed.repartitionByRange(*order))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -44,7 +44,8 @@ def test_sessions_are_counted_before_rows_are_copied_for_distinct_counts(spark,
     assert "Aggregate" in plan(daily_traffic_counts(events), capsys).split("Expand")[1]
 
 
-def test_store_columns_join_after_rows_are_dealt_by_day(spark, capsys):
+def test_store_columns_join_after_rows_are_dealt_by_day(spark, capsys, monkeypatch):
+    monkeypatch.setattr(warehouse, "LINES_PER_TASK", 10)
     empty = [table(spark, name, []) for name in ("products", "shoppers", "stores", "cities")]
     detail = warehouse.sales_detail(till_lines(spark, 60), *empty, by_day=True)
     # The first exchange in the plan is the last to run: what stands below it has moved.
