@@ -48,10 +48,10 @@ def refresh_late_days(
     days = touched_days(known, watermark)
     if days:
         lines = known.where(F.col("sale_date").isin(days))
-        rebuilt = warehouse.sales_detail(lines, t.products, t.shoppers, t.stores, t.cities).select(
+        rebuilt = warehouse.sales_detail(lines, t.products, t.shoppers, t.stores, t.cities, by_day=True).select(
             *warehouse.SALES_DETAIL_COLUMNS
         )
-        table = replace_partitions(rebuilt, table_path, "date", requested=days, cluster_by=["product_id"]).table
+        table = replace_partitions(rebuilt, table_path, "date", requested=days, dealt=True).table
     else:
         table = spark.read.parquet(table_path).select(*warehouse.SALES_DETAIL_COLUMNS)
     if limit is not None and limit != last_watermark(spark, state_path):
