@@ -38,13 +38,14 @@ def stream_sales_detail(
     products, shoppers, stores, cities = t.products, t.shoppers, t.stores, t.cities
 
     def rebuild(lines: DataFrame) -> DataFrame:
-        return warehouse.sales_detail(lines, products, shoppers, stores, cities).select(
+        return warehouse.sales_detail(lines, products, shoppers, stores, cities, by_day=True).select(
             *warehouse.SALES_DETAIL_COLUMNS
         )
 
     return upsert_stream(
         _stream(spark, source, SCHEMAS["purchases"], files_per_batch), SCHEMAS["purchases"], "sale_date",
         f"{work_dir}/purchase_lines", f"{work_dir}/sales_detail", "date", rebuild, f"{work_dir}/_checkpoint",
+        dealt=True,
     )
 
 

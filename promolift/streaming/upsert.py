@@ -57,11 +57,13 @@ def upsert_stream(
     out_key: str,
     rebuild: Callable[[DataFrame], DataFrame],
     checkpoint: str,
+    dealt: bool = False,
 ) -> StreamingQuery:
     """Run ``source`` to the end of its available input, keeping ``out_path`` equal to ``rebuild(all rows)``.
 
     ``rebuild`` maps the stored rows of the touched keys to output rows
-    partitioned by ``out_key`` (which must equal the touched key values).
+    partitioned by ``out_key`` (which must equal the touched key values);
+    ``dealt`` says that it has dealt them out by ranges of that key already.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +73,7 @@ def upsert_stream(
             if touched:
                 rows = read_stored(batch, raw_path, schema, key, touched)
                 out = rebuild(rows)
-                replace_partitions(out, out_path, out_key, touched, cluster_by=[c for c in out.columns if c != out_key][:2])
+                replace_partitions(out, out_path, out_key, touched, cluster_by=[c for c in out.columns if c != out_key][:2], dealt=dealt)
         finally:
             batch.unpersist()
 
