@@ -59,12 +59,20 @@ def _event_schema() -> T.StructType:
 
 
 def daily_traffic_counts(events: DataFrame) -> DataFrame:
-    """Events, visitors, sessions and product views per (UTC day, traffic source)."""
-    return events.groupBy("day", "traffic_source").agg(
+    """Events, visitors, sessions and product views per (UTC day, traffic source).
+
+    The events of a session are counted first: Spark copies each row for every
+    distinct count, and there are far fewer sessions than events.
+    """
+    sessions = events.groupBy("day", "traffic_source", "user_id", "session_id").agg(
         F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("event_type") == "product", F.lit(1))).alias("product_views"),
+    )
+    return sessions.groupBy("day", "traffic_source").agg(
+        F.sum("events").alias("events"),
         F.count_distinct("user_id").alias("visitors"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count(F.when(F.col("event_type") == "product", F.lit(1))).alias("product_views"),
+        F.sum("product_views").alias("product_views"),
     ).select(*TRAFFIC_COLUMNS)
 
 
