@@ -33,6 +33,8 @@ BLANK = "\t-\r \x85\xa0  -     　"
 RUN = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 #: Runs that a worker remembers before it keeps only those of the texts at hand; longer runs than LONG characters are not kept.
 REMEMBERED, LONG = 250_000, 64
+#: Bytes of text, or of ids, that a worker handles at once. A worker's memory grows with them while new words are merged.
+PIECE = 3 << 20
 
 
 def byte_symbols() -> dict[str, int]:
@@ -212,7 +214,7 @@ def _mapped(rows: DataFrame, vocabulary: str, column: str, dropped: list[str], *
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(source.value)
-        for batch in slices(batches, "value", 6 << 20):
+        for batch in slices(batches, "value", PIECE):
             made = [pa.array(values, kinds[kind]) for values, (_, kind) in zip(run(bpe, batch), new)]
             yield pa.RecordBatch.from_arrays([batch.column("rest"), *made], schema.names)
 

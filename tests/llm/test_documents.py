@@ -300,6 +300,13 @@ def test_byte_bpe_is_the_same_when_few_runs_are_remembered(monkeypatch):
     assert " four" not in own.known
 
 
+def test_texts_are_encoded_in_small_pieces(spark):
+    many = documents(spark, ["word " * 20_000] * 80).coalesce(1)
+    sizes = bpe._mapped(many, vocabulary("byte_bpe_50k.json"), "text", [], ("bytes", "long"), lambda _, piece: ([piece.column(0).nbytes] * piece.num_rows,))
+    found = [r.bytes for r in sizes.collect()]
+    assert len(found) == 80 and max(found) < 3_500_000
+
+
 def test_encoding_can_leave_the_texts_behind(spark):
     rows = encode_texts(documents(spark, ["a b", None]), vocabulary("byte_bpe_50k.json"), keep_text=False)
     assert "text" not in rows.columns
