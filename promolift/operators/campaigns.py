@@ -112,18 +112,32 @@ def period_sales(product_daily: DataFrame, windows: DataFrame, own_campaign_only
     )
 
 
+def cost_days(product_daily: DataFrame, windows: DataFrame, period: str) -> DataFrame:
+    """Distinct days of each product's campaign attributes and costs over each campaign's window, without the sales channel.
+
+    Days without any cost add nothing to a sum or an average. They lose their
+    date and become one row, so that only days with costs are moved one by one.
+    """
+    days = window_days(windows, period).drop("period")
+    measures = ["count_product", *SIX_COSTS]
+    has_costs = F.coalesce(*[F.col(c).cast("double") for c in measures]).isNotNull()
+    return (
+        product_daily.join(days, "date")
+        .select(
+            RC, F.when(has_costs, F.col("date")).alias("date"), "product_id", "product_name", "brand", "category",
+            *CAMPAIGN_GROUP, *measures,
+        )
+        .distinct()
+    )
+
+
 def product_campaign_cost(product_daily: DataFrame, windows: DataFrame, period: str = "campaign") -> DataFrame:
     """Marketing cost per product and campaign attributes over each campaign's window.
 
     Rows are first made distinct without the sales channel, so a product sold
     both online and in store does not repeat its costs.
     """
-    days = window_days(windows, period).drop("period")
-    distinct_cols = [
-        RC, "date", "product_id", "product_name", "brand", "category", *CAMPAIGN_GROUP,
-        "count_product", *SIX_COSTS,
-    ]
-    rows = product_daily.join(days, "date").select(*distinct_cols).distinct()
+    rows = cost_days(product_daily, windows, period)
     keys = [RC, "product_id", "product_name", "brand", "category", *CAMPAIGN_GROUP]
     return (
         rows.groupBy(*keys)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from builders import table
-from promolift.operators import planning, warehouse
+from builders import d, table
+from promolift.operators import campaigns, planning, warehouse
 from promolift.sources.tables import SCHEMAS
 from promolift.streaming.jobs import daily_traffic_counts
 
@@ -51,3 +51,19 @@ def test_store_columns_join_after_rows_are_dealt_by_day(spark, capsys, monkeypat
     # The first exchange in the plan is the last to run: what stands below it has moved.
     above, _ = plan(detail, capsys).split("rangepartitioning")
     assert "Join" in above
+
+
+def test_product_days_without_costs_become_one_row(spark):
+    plans = table(spark, "campaigns", [{"campaign_id": 1, "start_date": d("2024-01-11"), "end_date": d("2024-01-20")}])
+    # Product 1 is promoted and costs 2 a day, product 2 is not; both sell in two channels.
+    costs = [f"if(product_id = 1, 2D, NULL) AS {c}" for c in campaigns.SIX_COSTS]
+    others = [f"CAST(NULL AS string) AS {c}" for c in campaigns.CAMPAIGN_GROUP if c != "campaign_id"]
+    daily = spark.range(120).selectExpr("DATE'2024-01-01' + cast(id % 30 AS int) AS date", "1 + id % 60 div 30 AS product_id").selectExpr(
+        "*", "'p' AS product_name", "'b' AS brand", "'c' AS category", "if(product_id = 1, 1L, NULL) AS campaign_id", *others,
+        "if(product_id = 1, 1L, NULL) AS count_product", *costs,
+    )
+    windows = campaigns.campaign_windows(plans)
+    days = campaigns.cost_days(daily, windows, "campaign").groupBy("product_id").count()
+    assert sorted(map(tuple, days.collect())) == [(1, 10), (2, 1)]
+    cost = campaigns.product_campaign_cost(daily, windows).select("product_id", "is_included_in_campaign", "count_product", "cost_flyer")
+    assert sorted(map(tuple, cost.collect())) == [(1, 1, 1, 20.0), (2, 0, None, None)]
