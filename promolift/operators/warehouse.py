@@ -438,7 +438,9 @@ def product_daily(
         .withColumn("_sold", F.lit(True))
     )
     costs = product_day_costs(campaign_cost_df.where(in_days))
-    spine = day_spine(products, days)
+    # The grid grows with catalogue and days, and its tasks with it, so that the memory of one task does not.
+    cells = products.count() * sum((hi - lo).days + 1 for lo, hi in days)
+    spine = day_spine(products, days).repartition(1 + cells // LINES_PER_TASK, "date", "product_id")
     joined = spine.join(sales, ["date", "product_id"], "left").join(costs, ["date", "product_id"], "left")
     sold = F.col("_sold").isNotNull()
     out = joined.select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from builders import d, table
-from promolift.operators import campaigns, planning, warehouse
+from promolift.operators import campaigns, ingest, planning, warehouse
 from promolift.sources.tables import SCHEMAS
 from promolift.streaming.jobs import daily_traffic_counts
 
@@ -67,3 +67,14 @@ def test_product_days_without_costs_become_one_row(spark):
     assert sorted(map(tuple, days.collect())) == [(1, 10), (2, 1)]
     cost = campaigns.product_campaign_cost(daily, windows).select("product_id", "is_included_in_campaign", "count_product", "cost_flyer")
     assert sorted(map(tuple, cost.collect())) == [(1, 1, 1, 20.0), (2, 0, None, None)]
+
+
+def test_more_product_days_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "LINES_PER_TASK", 10)
+    products = table(spark, "products", [{"product_id": k} for k in range(5)])
+    plans, log, ads = (table(spark, name, []) for name in ("campaigns", "budget_log", "ad_placements"))
+    span = d("2024-01-01"), d("2024-01-20")
+    costs = warehouse.campaign_cost(ingest.campaign_products(plans, log), ingest.budget_rows(log), ads, *span)
+    daily = warehouse.product_daily(products, warehouse.product_sales_lines(till_lines(spark, 60), products), costs, [span])
+    assert daily.rdd.getNumPartitions() == 11
+    assert daily.select("date", "product_id").distinct().count() == 100
