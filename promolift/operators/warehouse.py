@@ -233,7 +233,8 @@ def active_campaigns(campaign_products_df: DataFrame, start, end) -> DataFrame:
     """Campaign-product rows live on each day of ``[start, end]`` with the campaign's product count.
 
     Each row's own interval is clipped to the range and exploded, so only live
-    days are generated (no join against a calendar).
+    days are generated (no join against a calendar). A few plans make many such
+    days, so these are dealt over tasks by their number.
     """
     counts = campaign_products_df.groupBy("campaign_id").agg(
         F.count_distinct("product_id").cast("long").alias("count_product")
@@ -241,9 +242,11 @@ def active_campaigns(campaign_products_df: DataFrame, start, end) -> DataFrame:
     lo = F.greatest(F.col("start_date"), _d(start))
     hi = F.least(F.col("end_date"), _d(end))
     live = campaign_products_df.where((F.col("start_date") <= _d(end)) & (F.col("end_date") >= _d(start)))
+    days = live.agg(F.sum(F.size(F.sequence(lo, hi)))).first()[0] or 0
     return (
         live.join(counts, "campaign_id", "left")
         .select("*", F.explode(F.sequence(lo, hi)).alias("date"))
+        .repartition(1 + days // LINES_PER_TASK, "date", "campaign_id", "product_id")
         .select(
             "date", "campaign_id", "product_id", "campaign_name", "campaign_type", "start_date",
             "end_date", "estimated_budget", "approved_budget", "real_spent_budget", "discount",
@@ -310,20 +313,16 @@ def join_campaign_costs(live: DataFrame, budget: DataFrame, ads: DataFrame, keys
 
     ``keys`` are the shared keys besides campaign and product (``["date"]`` for
     the daily table). Ads join on the agency of the matched budget row with
-    plain equality, so ads attach only where a budget row matched.
+    plain equality, so ads attach only where a budget row matched. They meet the
+    budget rows first, so that the longer campaign rows move only once.
     """
-    b = budget.withColumnRenamed("agency_or_specialist", "_agency")
-    a = ads.withColumnRenamed("agency_or_specialist", "_ad_agency")
-    joined = live.join(b, [*keys, "campaign_id", "product_id"], "left")
-    cond = [joined[k] == a[k] for k in [*keys, "campaign_id", "product_id"]]
-    cond.append(joined["_agency"] == a["_ad_agency"])
-    out = joined.join(a, cond, "left")
+    on = [*keys, "campaign_id", "product_id"]
+    spend = budget.join(ads, [*on, "agency_or_specialist"], "left")
+    out = live.join(spend, on, "left")
     return out.select(
-        *[joined[k] for k in keys], joined["campaign_id"], joined["product_id"],
-        "campaign_name", "campaign_type", "start_date", "end_date", "estimated_budget",
+        *on, "campaign_name", "campaign_type", "start_date", "end_date", "estimated_budget",
         "approved_budget", "real_spent_budget", "discount", "estimated_sales_increase",
-        "count_product", F.col("_agency").alias("agency_or_specialist"), *OFFLINE_COSTS,
-        a["ad_group"], *[a[c] for c in AD_METRIC_COLUMNS],
+        "count_product", "agency_or_specialist", *OFFLINE_COSTS, "ad_group", *AD_METRIC_COLUMNS,
     )
 
 

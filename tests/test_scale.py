@@ -78,3 +78,13 @@ def test_more_product_days_get_more_tasks(spark, monkeypatch):
     daily = warehouse.product_daily(products, warehouse.product_sales_lines(till_lines(spark, 60), products), costs, [span])
     assert daily.rdd.getNumPartitions() == 11
     assert daily.select("date", "product_id").distinct().count() == 100
+
+
+def test_more_campaign_days_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "LINES_PER_TASK", 10)
+    plan_rows = [{"campaign_id": 1, "start_date": d("2024-01-05"), "end_date": d("2024-01-20"), "product_ids": [1, 2, 3], "discounts": [0.1, 0.1, 0.2]}]
+    products = ingest.campaign_products(table(spark, "campaigns", plan_rows), table(spark, "budget_log", []))
+    # Three products on the ten days of the plan that lie in the range.
+    live = warehouse.active_campaigns(products, d("2024-01-11"), d("2024-01-31"))
+    assert live.rdd.getNumPartitions() == 4
+    assert live.select("date", "product_id").distinct().count() == live.count() == 30
